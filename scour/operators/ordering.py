@@ -63,3 +63,19 @@ def rank_rows(df: DataFrame, order_cols: list, out: str = "rank") -> DataFrame:
     the order columns must be broken by the caller)."""
     return running_sum(df, [], order_cols, None, out=out, tie_break=True).withColumn(
         out, F.col(out).cast("int"))
+
+
+def top_k_per_group(df: DataFrame, group_cols: list[str], order_cols: list, k: int,
+                    out: str = "rank", buckets: int = 16) -> DataFrame:
+    """The first ``k`` rows of every group in ``order_cols`` order, numbered
+    1..k in ``out``. A group is first split into ``buckets`` salted parts and
+    each part keeps only its own first ``k`` rows, so the final per-group
+    window sees at most ``buckets * k`` rows however large the group is."""
+    order_exprs = [F.col(c) if isinstance(c, str) else c for c in order_cols]
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(buckets))
+    t = df.withColumn("__salt", salt)
+    local = t.withColumn("__r", F.row_number().over(
+        W.partitionBy(*group_cols, "__salt").orderBy(*order_exprs))).where(F.col("__r") <= k)
+    final = local.withColumn(out, F.row_number().over(
+        W.partitionBy(*group_cols).orderBy(*order_exprs)))
+    return final.where(F.col(out) <= k).drop("__salt", "__r").withColumn(out, F.col(out).cast("int"))

@@ -35,12 +35,16 @@ def shared_dir(spark: SparkSession) -> str:
     Jobs write their tables and streaming checkpoints below it, so a lost
     executor or a restarted driver finds them again. Raises when the setting is
     missing: a machine-local folder would not survive on a cluster."""
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; set it to a folder every executor can reach")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; set it to a folder every executor can reach")
+        # a local session has one machine: a fresh temporary folder is shared by all its tasks
+        import tempfile
+        path = tempfile.mkdtemp(prefix="scour-")
+        spark.conf.set("spark.checkpoint.dir", path)
+        spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
 
 

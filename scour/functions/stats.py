@@ -84,8 +84,11 @@ def with_incomplete_beta(df: DataFrame, out: str, a: Column, b: Column, x: Colum
     res = (F.when(x.isNull() | a.isNull() | b.isNull(), F.lit(None).cast("double"))
            .when(x <= 0, F.lit(0.0)).when(x >= 1, F.lit(1.0))
            .otherwise(F.least(F.greatest(val, F.lit(0.0)), F.lit(1.0))))
-    df = df.withColumn(out, res)
-    return df.drop(*[c for c in df.columns if c.startswith(t)])
+    # Emitting the value from a one-element generator keeps it a plain attribute
+    # for every consumer: a filter on it cannot be pushed below the generator,
+    # so the fold is evaluated once instead of being inlined into predicates.
+    keep = [c for c in df.columns if not c.startswith(t) and c != out]
+    return df.select(*keep, F.inline(F.array(F.struct(res.alias(out)))))
 
 
 def with_t_test_p(df: DataFrame, out: str, r2: Column, n: Column) -> DataFrame:

@@ -146,13 +146,17 @@ _MONTHS = "janfebmaraprmayjunjulaugsepoctnovdec"
 
 
 def _ymd(y: Column, m: Column, d: Column) -> Column:
-    """A DATE from text parts, null unless it is a real calendar date."""
-    txt = F.concat_ws("-", F.lpad(y, 4, "0"), F.lpad(m, 2, "0"), F.lpad(d, 2, "0"))
-    return F.to_date(F.try_to_timestamp(txt, F.lit("yyyy-MM-dd")))
+    """A DATE from text parts, null unless it is a real calendar date. The
+    check is arithmetic (month 1-12, day up to the month's last day), so no
+    value ever goes through a failing parse."""
+    yi, mi, di = y.try_cast("int"), m.try_cast("int"), d.try_cast("int")
+    ok_month = (yi >= 1) & (mi >= 1) & (mi <= 12) & (di >= 1)
+    last = F.dayofmonth(F.last_day(F.make_date(yi, mi, F.lit(1))))
+    return F.when(ok_month, F.when(di <= last, F.make_date(yi, mi, di)))
 
 
 def _time_ok(h: Column, mi: Column, s: Column) -> Column:
-    return (h.cast("int") <= 23) & (mi.cast("int") <= 59) & (s.cast("int") <= 59)
+    return (h.try_cast("int") <= 23) & (mi.try_cast("int") <= 59) & (s.try_cast("int") <= 59)
 
 
 def _rx(s: Column, pattern: str, idx: int) -> Column:

@@ -16,55 +16,61 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scour.functions import text as X
-from scour.operators.profile import column_kinds, present, string_columns
+from scour.operators.profile import long_cells, string_columns
 
 
 def _long(df_one_row: DataFrame, col: str = "a") -> DataFrame:
     return df_one_row.select(F.inline(col))
 
 
+def column_checks(df: DataFrame) -> DataFrame:
+    """Per column, from one grouped aggregate over the long cell table: rows,
+    non-null and missing values (NaN counts as missing), and for string
+    columns the values with edge white space, mis-decoded text, currency text
+    and a leading date. The code for each check exists once, not per column."""
+    cells = long_cells(df)
+    v = F.col("text")
+    is_str = F.col("kind") == "string"
+    s = X.trim_space(v)
+    starts = reduce(lambda a, b: a | b, [s.rlike(p) for p in X.CHECK_DATE_PREFIXES])
+    return cells.groupBy("column_name").agg(
+        F.first("ordinal").alias("ordinal"), F.first("kind").alias("kind"),
+        F.count(F.lit(1)).alias("rows"), F.count(v).alias("non_null"),
+        F.count_if(v.isNull()).alias("missing_count"),
+        F.count_if(is_str & X.has_edge_space(v)).alias("whitespace"),
+        F.count_if(is_str & X.has_mojibake(v)).alias("mojibake"),
+        F.count_if(is_str & X.is_currency_text(v)).alias("currency"),
+        F.count_if(is_str & starts).alias("dated"))
+
+
 def missing_values(df: DataFrame) -> DataFrame:
     """Missing values per column (null, or NaN in floating columns); severity
     critical above 50% of rows, warning above 10%, else info."""
-    structs = [F.struct(F.lit(n).alias("column_name"),
-                        F.count_if(present(df, n).isNull()).alias("missing_count"),
-                        F.count(F.lit(1)).alias("rows"))
-               for n, _, _k in column_kinds(df)]
-    long = _long(df.agg(F.array(*structs).alias("a")))
     pct = F.lit(100.0) * F.col("missing_count") / F.col("rows")
-    return long.where(F.col("missing_count") > 0).select(
+    return column_checks(df).where(F.col("missing_count") > 0).select(
         "column_name", "missing_count", pct.alias("missing_pct"),
         F.when(pct > 50, "critical").when(pct > 10, "warning").otherwise("info").alias("severity"))
 
 
-def _per_string_count(df: DataFrame, predicate, name: str) -> DataFrame:
-    cols = string_columns(df)
-    structs = [F.struct(F.lit(c).alias("column_name"),
-                        F.count_if(F.col(c).isNotNull() & predicate(F.col(c))).alias(name))
-               for c in cols]
-    return _long(df.agg(F.array(*structs).alias("a"))).where(F.col(name) > 0)
-
-
 def whitespace_issues(df: DataFrame) -> DataFrame:
     """Values whose first or last character is Unicode white space, per string column."""
-    return _per_string_count(df, X.has_edge_space, "affected_count")
+    return column_checks(df).where(F.col("whitespace") > 0).select(
+        "column_name", F.col("whitespace").alias("affected_count"))
 
 
 def encoding_issues(df: DataFrame) -> DataFrame:
     """Values showing UTF-8 text mis-read as a single-byte encoding, per string column."""
-    return _per_string_count(df, X.has_mojibake, "affected_count")
+    return column_checks(df).where(F.col("mojibake") > 0).select(
+        "column_name", F.col("mojibake").alias("affected_count"))
 
 
 def currency_values(df: DataFrame) -> DataFrame:
     """Per string column: non-null values, values that look like money with a
     currency symbol, and whether at least half of them do."""
-    cols = string_columns(df)
-    structs = [F.struct(F.lit(c).alias("column_name"), F.count(F.col(c)).alias("non_null_count"),
-                        F.count_if(X.is_currency_text(F.col(c))).alias("matching_count"))
-               for c in cols]
-    long = _long(df.agg(F.array(*structs).alias("a")))
-    return long.withColumn("flagged", (F.col("non_null_count") > 0)
-                           & (F.col("matching_count") >= 0.5 * F.col("non_null_count")))
+    c = column_checks(df).where(F.col("kind") == "string")
+    return c.select("column_name", F.col("non_null").alias("non_null_count"),
+                    F.col("currency").alias("matching_count"),
+                    ((F.col("non_null") > 0) & (F.col("currency") >= 0.5 * F.col("non_null"))).alias("flagged"))
 
 
 def ambiguous_dates(df: DataFrame, key_cols: list[str]) -> DataFrame:
@@ -72,15 +78,8 @@ def ambiguous_dates(df: DataFrame, key_cols: list[str]) -> DataFrame:
     where at least half of the non-null values start like a date. Every such
     row is listed (keys, column, original value)."""
     cols = string_columns(df)
-    gate_structs = []
-    for c in cols:
-        s = X.trim_space(F.col(c))
-        starts = reduce(lambda a, b: a | b, [s.rlike(p) for p in X.CHECK_DATE_PREFIXES])
-        gate_structs.append(F.struct(F.lit(c).alias("column_name"),
-                                     F.count(F.col(c)).alias("n"),
-                                     F.count_if(starts).alias("dated")))
-    gate = _long(df.agg(F.array(*gate_structs).alias("a"))).where(
-        (F.col("n") > 0) & (F.col("dated") >= 0.5 * F.col("n"))).select("column_name")
+    gate = column_checks(df).where((F.col("kind") == "string") & (F.col("non_null") > 0)
+                                   & (F.col("dated") >= 0.5 * F.col("non_null"))).select("column_name")
     long = df.select(*key_cols, F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in cols])).alias("x")
     ).select(*key_cols, "x.*").where(X.is_ambiguous_date(F.col("value")))
@@ -88,73 +87,52 @@ def ambiguous_dates(df: DataFrame, key_cols: list[str]) -> DataFrame:
     return long.join(F.broadcast(gate), "column_name").select(*key_cols, "column_name", "value")
 
 
-def _numeric_values(df: DataFrame) -> list[tuple[str, Column]]:
-    """Checked numeric columns: integer and floating columns (NaN as null) and
-    string columns read as plain decimal numbers after trimming."""
-    out = []
-    for n, _, k in column_kinds(df):
-        if k in ("integer", "floating", "decimal"):
-            out.append((n, present(df, n).cast("double")))
-        elif k == "string":
-            s = X.trim_space(F.col(n))
-            out.append((n, F.when(X.is_decimal_text(s), s.try_cast("double"))))
-    return out
-
-
-def outlier_bounds_iqr(values: list[tuple[str, Column]], df: DataFrame, factor: float) -> DataFrame:
-    structs = []
-    for n, v in values:
-        q = F.percentile(v, [0.25, 0.75])
-        structs.append(F.struct(F.lit(n).alias("column_name"), F.count(v).alias("n"),
-                                q[0].alias("q1"), q[1].alias("q3")))
-    b = _long(df.agg(F.array(*structs).alias("a")))
-    iqr = F.col("q3") - F.col("q1")
-    return b.select("column_name", "n", (F.col("q1") - factor * iqr).alias("lower_bound"),
-                    (F.col("q3") + factor * iqr).alias("upper_bound"))
-
-
-def _count_outside(df: DataFrame, values: list[tuple[str, Column]], bounds: DataFrame,
-                   outside) -> DataFrame:
-    """Count, per column, values for which ``outside(v, lo, hi)`` holds. The
-    bounds (one row per column) are pivoted to one row and broadcast."""
-    names = [n for n, _ in values]
-    wide = bounds.groupBy().pivot("column_name", names).agg(
-        F.first(F.struct("lower_bound", "upper_bound")))
-    wide = wide.toDF(*[f"__b{i}" for i in range(len(names))])
-    j = df.crossJoin(F.broadcast(wide))
-    structs = [F.struct(F.lit(n).alias("column_name"),
-                        F.count_if(outside(v, F.col(f"__b{i}.lower_bound"),
-                                           F.col(f"__b{i}.upper_bound"))).alias("outlier_count"))
-               for i, (n, v) in enumerate(values)]
-    counts = _long(j.agg(F.array(*structs).alias("a")))
-    return bounds.join(counts, "column_name")
+def numeric_cells(df: DataFrame) -> DataFrame:
+    """(column_name, value) for the checked numeric columns: integer and
+    floating columns (NaN as null) and string columns whose trimmed values are
+    plain decimal numbers; other values are dropped."""
+    cells = long_cells(df).where(F.col("kind").isin("integer", "floating", "decimal", "string"))
+    s = X.trim_space(F.col("text"))
+    value = F.when(F.col("kind") == "string",
+                   F.when(X.is_decimal_text(s), s.try_cast("double"))).otherwise(F.col("number"))
+    return cells.select("column_name", value.alias("value")).where(F.col("value").isNotNull())
+
+
+def _outliers(values: DataFrame, bounds: DataFrame) -> DataFrame:
+    """Count values strictly outside each column's bounds (bounds table: one
+    row per column, broadcast)."""
+    j = values.join(F.broadcast(bounds), "column_name")
+    counts = j.groupBy("column_name").agg(F.count_if(
+        (F.col("value") < F.col("lower_bound")) | (F.col("value") > F.col("upper_bound"))).alias("outlier_count"))
+    return bounds.join(counts, "column_name").where(F.col("outlier_count") > 0).select(
+        "column_name", "lower_bound", "upper_bound", "outlier_count")
 
 
 def outliers_iqr(df: DataFrame, factor: float = 1.5, min_values: int = 10) -> DataFrame:
     """Per checked numeric column with at least ``min_values`` values: fences
     q1 - f*IQR and q3 + f*IQR (linear-interpolation quartiles) and the number
     of values strictly outside; only columns with outliers are returned."""
-    values = _numeric_values(df)
-    bounds = outlier_bounds_iqr(values, df, factor).where(F.col("n") >= min_values).drop("n")
-    res = _count_outside(df, values, bounds, lambda v, lo, hi: (v < lo) | (v > hi))
-    return res.where(F.col("outlier_count") > 0).select(
-        "column_name", "lower_bound", "upper_bound", "outlier_count")
+    values = numeric_cells(df)
+    q = F.percentile("value", [0.25, 0.75])
+    b = values.groupBy("column_name").agg(F.count(F.lit(1)).alias("n"), q[0].alias("q1"), q[1].alias("q3"))
+    iqr = F.col("q3") - F.col("q1")
+    bounds = b.where(F.col("n") >= min_values).select(
+        "column_name", (F.col("q1") - factor * iqr).alias("lower_bound"),
+        (F.col("q3") + factor * iqr).alias("upper_bound"))
+    return _outliers(values, bounds)
 
 
 def outliers_zscore(df: DataFrame, threshold: float = 3.0, min_values: int = 10) -> DataFrame:
     """Per checked numeric column: mean +- threshold x sample std and the number
     of values farther than that; columns with a zero std are skipped."""
-    values = _numeric_values(df)
-    structs = [F.struct(F.lit(n).alias("column_name"), F.count(v).alias("n"),
-                        F.avg(v).alias("mean"), F.stddev_samp(v).alias("s")) for n, v in values]
-    b = _long(df.agg(F.array(*structs).alias("a"))).where(
-        (F.col("n") >= min_values) & (F.col("s") > 0))
-    bounds = b.select("column_name", (F.col("mean") - threshold * F.col("s")).alias("lower_bound"),
-                      (F.col("mean") + threshold * F.col("s")).alias("upper_bound"))
+    values = numeric_cells(df)
+    b = values.groupBy("column_name").agg(F.count(F.lit(1)).alias("n"), F.avg("value").alias("mean"),
+                                          F.stddev_samp("value").alias("s"))
+    bounds = b.where((F.col("n") >= min_values) & (F.col("s") > 0)).select(
+        "column_name", (F.col("mean") - threshold * F.col("s")).alias("lower_bound"),
+        (F.col("mean") + threshold * F.col("s")).alias("upper_bound"))
     # |v - mean| / s > t  <=>  v outside (mean - t s, mean + t s)
-    res = _count_outside(df, values, bounds, lambda v, lo, hi: (v < lo) | (v > hi))
-    return res.where(F.col("outlier_count") > 0).select(
-        "column_name", "lower_bound", "upper_bound", "outlier_count")
+    return _outliers(values, bounds)
 
 
 def column_name_issues(df: DataFrame) -> list[str]:

@@ -75,51 +75,62 @@ def _null(t: T.DataType) -> Column:
     return F.lit(None).cast(t)
 
 
-def _facts_struct(df: DataFrame, name: str, ordinal: int, kind: str,
-                  exact_distinct: bool, numbers: bool) -> Column:
-    v = present(df, name)
-    vals: dict[str, Column] = {
-        "column_name": F.lit(name), "ordinal": F.lit(ordinal), "kind": F.lit(kind),
-        "rows": F.count(F.lit(1)), "non_null": F.count(v),
-        "distinct_count": (F.count_distinct(v) if exact_distinct else F.approx_count_distinct(v, 0.02)),
-    }
-    if kind == "string":
-        s = X.trim_space(v)
-        low = F.lower(s)
-        vals.update({
-            "n_bool": F.count_if(low.isin(X.BOOLEAN_WORDS)),
-            "n_dp1": F.count_if(s.rlike(X.CLEANING_DATE_PREFIXES[0])),
-            "n_dp2": F.count_if(s.rlike(X.CLEANING_DATE_PREFIXES[1])),
-            "n_dp3": F.count_if(s.rlike(X.CLEANING_DATE_PREFIXES[2])),
-            "n_float": F.count_if(X.is_float_text(X.strip_number_text(v))),
-            "n_date": F.count_if(X.parse_date_text(v).isNotNull()),
-            "n_anum": F.count_if(X.is_decimal_text(X.strip_number_text(v, percent=True))),
-        })
-        if numbers:
-            stripped = X.strip_number_text(v)
-            num = F.when(X.is_decimal_text(stripped), stripped.try_cast("double"))
-            ln = F.length(v)
-            vals.update({"len_min": F.min(ln).cast("long"), "len_max": F.max(ln).cast("long"),
-                         "len_mean": F.round(F.avg(ln), 1)})
-    elif kind in ("integer", "floating", "decimal"):
-        num = v.cast("double")
-    else:
-        num = None
-    if numbers and num is not None:
-        vals.update({
-            "num_min": F.min(num), "num_max": F.max(num),
-            "num_mean": F.round(F.avg(num), 2), "num_median": F.median(num),
-            "num_std": F.round(F.coalesce(F.stddev_samp(num), F.lit(0.0)), 2),
-            "num_count": F.count(num),
-        })
-    return F.struct(*[(vals[f] if f in vals else _null(t)).cast(t).alias(f) for f, t in _FACT_FIELDS])
+def long_cells(df: DataFrame) -> DataFrame:
+    """Every cell as (column_name, ordinal, kind, text, number): text is the
+    value as a string (NaN read as null), number the value of numeric columns.
+    Evaluating per-column facts on this long form keeps one copy of each
+    expression in the generated code however wide the table is."""
+    cells = []
+    for name, ordinal, kind in column_kinds(df):
+        v = present(df, name)
+        num = v.cast("double") if kind in ("integer", "floating", "decimal") else _null(T.DoubleType())
+        cells.append(F.struct(F.lit(name).alias("column_name"), F.lit(ordinal).alias("ordinal"),
+                              F.lit(kind).alias("kind"), v.cast("string").alias("text"),
+                              num.alias("number")))
+    return df.select(F.explode(F.array(*cells)).alias("c")).select("c.*")
 
 
 def column_facts(df: DataFrame, exact_distinct: bool = True, numbers: bool = False) -> DataFrame:
-    """One row per column with the facts every classifier and the profile need,
-    computed by a single aggregate over ``df``."""
-    structs = [_facts_struct(df, n, i, k, exact_distinct, numbers) for n, i, k in column_kinds(df)]
-    return df.agg(F.array(*structs).alias("facts")).select(F.inline("facts"))
+    """One row per column with the facts every classifier and the profile
+    need: rows, non-null and distinct values, how many values read as
+    booleans, dates or numbers, and (with ``numbers``) numeric and length
+    statistics. One grouped aggregate over the long cell table (partial
+    aggregation leaves one small state per column and task); exact distinct
+    counts come from a (column, value) aggregate on the same long form."""
+    cells = long_cells(df)
+    v = F.col("text")
+    is_str = F.col("kind") == "string"
+    s = X.trim_space(v)
+    low = F.lower(s)
+    aggs = [F.first("ordinal").alias("ordinal"), F.first("kind").alias("kind"),
+            F.count(F.lit(1)).alias("rows"), F.count(v).alias("non_null"),
+            F.count_if(is_str & low.isin(X.BOOLEAN_WORDS)).alias("n_bool"),
+            F.count_if(is_str & s.rlike(X.CLEANING_DATE_PREFIXES[0])).alias("n_dp1"),
+            F.count_if(is_str & s.rlike(X.CLEANING_DATE_PREFIXES[1])).alias("n_dp2"),
+            F.count_if(is_str & s.rlike(X.CLEANING_DATE_PREFIXES[2])).alias("n_dp3"),
+            F.count_if(is_str & X.is_float_text(X.strip_number_text(v))).alias("n_float"),
+            F.count_if(is_str & X.parse_date_text(v).isNotNull()).alias("n_date"),
+            F.count_if(is_str & X.is_decimal_text(X.strip_number_text(v, percent=True))).alias("n_anum")]
+    if not exact_distinct:
+        aggs.append(F.approx_count_distinct(v, 0.02).alias("distinct_count"))
+    if numbers:
+        stripped = X.strip_number_text(v)
+        num = F.when(is_str, F.when(X.is_decimal_text(stripped), stripped.try_cast("double"))).otherwise(
+            F.col("number"))
+        ln = F.when(is_str, F.length(v))
+        aggs += [F.min(num).alias("num_min"), F.max(num).alias("num_max"),
+                 F.round(F.avg(num), 2).alias("num_mean"), F.median(num).alias("num_median"),
+                 F.round(F.coalesce(F.stddev_samp(num), F.lit(0.0)), 2).alias("num_std"),
+                 F.count(num).alias("num_count"), F.min(ln).cast("long").alias("len_min"),
+                 F.max(ln).cast("long").alias("len_max"), F.round(F.avg(ln), 1).alias("len_mean")]
+    facts = cells.groupBy("column_name").agg(*aggs)
+    if exact_distinct:
+        distinct = (cells.where(v.isNotNull()).select("column_name", "text").distinct()
+                    .groupBy("column_name").agg(F.count(F.lit(1)).alias("distinct_count")))
+        facts = facts.join(distinct, "column_name", "left").withColumn(
+            "distinct_count", F.coalesce("distinct_count", F.lit(0)))
+    return facts.select(*[(F.col(f) if f in facts.columns else _null(t)).cast(t).alias(f)
+                          for f, t in _FACT_FIELDS]).orderBy("ordinal")
 
 
 def cleaning_type() -> Column:

@@ -66,15 +66,14 @@ def store_trends(spark, base_dir):
 
 
 def store_seasonality(spark, base_dir):
-    return trend.seasonality(stores(spark, base_dir), ["store_code"], "day", "revenue", STORE_ORDER)
+    return trend.seasonality(stores(spark, base_dir), ["store_code"], "day", "revenue", STORE_ORDER).drop("measure")
 
 
 def trend_findings(spark, base_dir):
     df = stores(spark, base_dir)
     tr = trend.trends(df, [], "day", STORE_MEASURES, STORE_ORDER)
-    seasonal = [trend.seasonality(df, [], "day", m, STORE_ORDER).withColumn("column_name", F.lit(m))
-                for m in STORE_MEASURES]
-    return trend.trend_findings(tr, stats.union_all(seasonal))
+    seasonal = trend.seasonality(df, [], "day", STORE_MEASURES, STORE_ORDER)
+    return trend.trend_findings(tr, seasonal)
 
 
 def segment_stats(spark, base_dir):

@@ -220,3 +220,60 @@ def before_after(spark, base_dir):
     df = export(spark, base_dir)
     return clean.before_after(df, clean.clean_automatic(df, MONEY_COLUMNS)).select(
         "metric", "before", "after", "change")
+
+
+# ------------------------------------------------ store-figure transforms ---
+
+STORE_KEYS = ["store_code", "day", "reported_at"]
+
+
+def _stores(spark, base_dir):
+    return read_table(spark, base_dir, "store_daily")
+
+
+def fill_forward_backward(spark, base_dir):
+    """Revenue gaps of each store filled from the nearest earlier (ffill) or
+    later (bfill) report; blocks of one month carry values across months."""
+    df = _stores(spark, base_dir)
+    month = F.year("day") * 12 + F.month("day")
+    f = clean.fill_gaps(df, "revenue", ["store_code"], ["day", "reported_at"], month,
+                        forward="revenue_ffill", backward="revenue_bfill")
+    return f.select(*STORE_KEYS, "revenue_ffill", "revenue_bfill")
+
+
+def outlier_flag(spark, base_dir):
+    df = _stores(spark, base_dir)
+    return clean.flag_outliers(df, "revenue", clean.iqr_bounds(df, "revenue")).select(
+        *STORE_KEYS, "revenue", "revenue_is_outlier")
+
+
+def outlier_remove(spark, base_dir):
+    df = _stores(spark, base_dir)
+    return clean.remove_outliers(df, "revenue", clean.iqr_bounds(df, "revenue"))
+
+
+def outlier_cap(spark, base_dir):
+    df = _stores(spark, base_dir)
+    return clean.cap_outliers(df, "revenue", clean.iqr_bounds(df, "revenue")).select(*STORE_KEYS, "revenue")
+
+
+def user_change_log(spark, base_dir):
+    """Change-log rows of the user-decision transforms (fills, outlier
+    handling, de-duplication, dropped rows), as the cleaning report lists them."""
+    ex, st = export(spark, base_dir), _stores(spark, base_dir)
+    price = F.nanvl(F.col("unit_price"), F.lit(None).cast("double"))
+    with_bounds = clean.with_bounds(st, clean.iqr_bounds(st, "revenue"))
+    outlier = clean.is_outlier(st, "revenue")
+    parts = [
+        clean.change_record(ex, "fill_missing_mean", "unit_price", price.isNull()),
+        clean.change_record(ex, "fill_missing_median", "unit_price", price.isNull()),
+        clean.change_record(ex, "drop_missing", "customer_ref", F.col("customer_ref").isNull()),
+        clean.change_record(with_bounds, "flag_outliers", "revenue", outlier),
+        clean.change_record(with_bounds, "remove_outliers", "revenue", outlier),
+        clean.change_record(with_bounds, "cap_outliers", "revenue", outlier),
+        flag_duplicates(spark, base_dir).agg(F.count_if("is_duplicate").alias("affected_count")).select(
+            F.lit("remove_duplicates").alias("operation"), F.lit(None).cast("string").alias("column_name"),
+            "affected_count", F.lit("user").alias("decision")),
+    ]
+    from functools import reduce
+    return reduce(DataFrame.unionByName, parts).where(F.col("affected_count") > 0)

@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 
+from scour.session import shared_dir
+
 
 def _partitions(df: DataFrame) -> int:
     return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "8")))
@@ -27,7 +29,8 @@ def running_sum(df: DataFrame, group_cols: list[str], order_cols: list, weight:
     default weight every row gets a distinct position. Works by range
     partitioning on (group, order, id): each range partition computes local
     running sums; the per-(partition, group) totals (at most partitions +
-    groups rows) give every partition its carry-in."""
+    groups rows) give every partition its carry-in. The partition-tagged rows
+    are checkpointed so both uses agree on the partition ids."""
     weight = F.lit(1) if weight is None else weight
     order_exprs = [F.col(c) if isinstance(c, str) else c for c in order_cols]
     t = df.withColumn("__w", weight.cast("long"))
@@ -36,6 +39,11 @@ def running_sum(df: DataFrame, group_cols: list[str], order_cols: list, weight:
         order_exprs = order_exprs + [F.col("__rid")]
     keys = [F.col(c) for c in group_cols] + order_exprs
     r = t.repartitionByRange(_partitions(df), *keys).withColumn("__pid", F.spark_partition_id())
+    # Both the local sums and the per-partition totals must see the same
+    # partition ids; a recomputed range partitioning may sample other bounds,
+    # so the tagged rows are written once to the shared checkpoint folder.
+    shared_dir(df.sparkSession)
+    r = r.checkpoint(eager=True)
     local = r.withColumn("__local", F.sum("__w").over(
         W.partitionBy("__pid", *group_cols).orderBy(*order_exprs)
         .rowsBetween(W.unboundedPreceding, W.currentRow)))

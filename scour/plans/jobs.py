@@ -239,4 +239,4 @@ def full_run(spark, base_dir, depth: str = "standard", style: str = "business"):
             break
     log_df = spark.createDataFrame(log, RUN_LOG)
     log_df.write.mode("append").parquet(f"{out}/run_log")
-    return spark.read.parquet(f"{out}/run_log")
+    return spark.read.parquet(f"{out}/run_log").orderBy("event_id")

@@ -190,25 +190,49 @@ def _issues(df: DataFrame, issue: str, severity, count_col: str, fixable: bool)
                      F.lit(fixable).alias("auto_fixable"))
 
 
+def _local(spark, rows, schema: str) -> DataFrame:
+    return spark.createDataFrame(rows, schema)
+
+
 def all_issues(df: DataFrame, content: list[str], order: list[str], keys: list[str]) -> DataFrame:
     """All checks combined into one issue table (type, column, severity,
-    affected rows, whether the cleaning job fixes it automatically)."""
+    affected rows, whether the cleaning job fixes it automatically).
+
+    The per-column counts are computed once and read on the driver (one row
+    per column, so its size is set by the schema, not the data); the missing,
+    white-space, encoding, currency and date-gate parts are derived from that
+    small table, and the ambiguous-date scan unpivots only the columns that
+    passed the gate."""
     spark = df.sparkSession
-    dups = duplicate_rows(df, content, order, keys).agg(F.count(F.lit(1)).alias("n")).where(
-        F.col("n") > 0).select(F.lit(None).cast("string").alias("column_name"), "n")
-    dates = ambiguous_dates(df, keys).groupBy("column_name").agg(F.count(F.lit(1)).alias("n"))
-    names = spark.createDataFrame([(c, 0) for c in column_name_issues(df)],
-                                  "column_name string, n bigint")
-    parts = [
-        _issues(dups, "duplicate_rows", "warning", "n", False),
-        _issues(missing_values(df), "missing_values", "severity", "missing_count", False),
-        _issues(dates, "inconsistent_dates", "warning", "n", False),
-        _issues(currency_values(df).where("flagged"), "currency_values", "info", "matching_count", True),
-        _issues(whitespace_issues(df), "whitespace", "info", "affected_count", True),
-        _issues(names, "non_snake_case", "info", "n", True),
-        _issues(outliers_iqr(df), "outliers", "warning", "outlier_count", False),
-        _issues(encoding_issues(df), "encoding_issues", "warning", "affected_count", True),
-    ]
+    summary = column_checks(df).collect()
+    rows = []
+    for r in summary:
+        if r.missing_count > 0:
+            p = 100.0 * r.missing_count / r.rows
+            rows.append(("missing_values", r.column_name,
+                         "critical" if p > 50 else "warning" if p > 10 else "info", r.missing_count, False))
+        if r.kind == "string":
+            if r.non_null > 0 and r.currency >= 0.5 * r.non_null:
+                rows.append(("currency_values", r.column_name, "info", r.currency, True))
+            if r.whitespace > 0:
+                rows.append(("whitespace", r.column_name, "info", r.whitespace, True))
+            if r.mojibake > 0:
+                rows.append(("encoding_issues", r.column_name, "warning", r.mojibake, True))
+    rows += [("non_snake_case", c, "info", 0, True) for c in column_name_issues(df)]
+    gated = [r.column_name for r in summary
+             if r.kind == "string" and r.non_null > 0 and r.dated >= 0.5 * r.non_null]
+    schema = "issue_type string, column_name string, severity string, affected_count bigint, auto_fixable boolean"
+    parts = [_local(spark, rows, schema)]
+    dups = duplicate_rows(df, content, order, keys).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 0)
+    parts.append(_issues(dups.select(F.lit(None).cast("string").alias("column_name"), "n"),
+                         "duplicate_rows", "warning", "n", False))
+    if gated:
+        long = df.select(F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value"))
+                                             for c in gated])).alias("x")).select("x.*")
+        dates = long.where(X.is_ambiguous_date(F.col("value"))).groupBy("column_name").agg(
+            F.count(F.lit(1)).alias("n"))
+        parts.append(_issues(dates, "inconsistent_dates", "warning", "n", False))
+    parts.append(_issues(outliers_iqr(df), "outliers", "warning", "outlier_count", False))
     return reduce(DataFrame.unionByName, parts)
 
 

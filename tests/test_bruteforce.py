@@ -293,3 +293,26 @@ def test_profile_counts_match_pandas(spark, root, ds):
         if prof[col].inferred_type == "text":
             lens = s.dropna().map(len)
             assert (prof[col].len_min, prof[col].len_max) == (lens.min(), lens.max()), col
+
+
+@pytest.mark.parametrize("ds", DATASETS)
+def test_issue_table_is_the_union_of_the_checks(spark, root, ds):
+    base = f"{root}/{ds}"
+    got = sorted((r.issue_type, r.column_name or "", r.severity, r.affected_count, r.auto_fixable)
+                 for r in cleaning.check_all(spark, base).collect())
+    exp = [("missing_values", r.column_name, r.severity, r.missing_count, False)
+           for r in cleaning.check_missing(spark, base).collect()]
+    exp += [("currency_values", r.column_name, "info", r.matching_count, True)
+            for r in cleaning.check_currency(spark, base).collect() if r.flagged]
+    exp += [("whitespace", r.column_name, "info", r.affected_count, True)
+            for r in cleaning.check_whitespace(spark, base).collect()]
+    exp += [("encoding_issues", r.column_name, "warning", r.affected_count, True)
+            for r in cleaning.check_encoding(spark, base).collect()]
+    exp += [("outliers", r.column_name, "warning", r.outlier_count, False)
+            for r in cleaning.check_outliers_iqr(spark, base).collect()]
+    dates = cleaning.check_dates(spark, base).groupBy("column_name").count().collect()
+    exp += [("inconsistent_dates", r.column_name, "warning", r["count"], False) for r in dates]
+    dups = cleaning.check_duplicates(spark, base).count()
+    if dups:
+        exp.append(("duplicate_rows", "", "warning", dups, False))
+    assert got == sorted(exp)

@@ -44,7 +44,8 @@ def run_cleaning(spark: SparkSession, export: DataFrame, out: str) -> dict[str,
     cleaned = clean.clean_automatic(export, MONEY_COLUMNS)
     paths["cleaned"] = _write(cleaned, f"{out}/cleaned")
     paths["change_log"] = _write(clean.change_log(export, MONEY_COLUMNS), f"{out}/change_log")
-    paths["before_after"] = _write(clean.before_after(export, spark.read.parquet(paths["cleaned"])),
+    before = clean.metrics_from_profile(spark.read.parquet(paths["profile"]))
+    paths["before_after"] = _write(clean.before_after(export, spark.read.parquet(paths["cleaned"]), before),
                                    f"{out}/before_after")
     return paths
 

@@ -173,6 +173,28 @@ def mark_first_rows(df: DataFrame, content: list[str], order: list[str], keep: l
                     *[F.col(f"r.__first.{k}").alias(f"first_{k}") for k in keep])
 
 
+def dedup(df: DataFrame, content: list[str], order: list[str], keep: str | bool = "first") -> DataFrame:
+    """Remove repeated contents keeping the first or last row by ``order``, or
+    none of a repeated group (``keep`` = 'none' or False). 'first'/'last' are
+    grouped aggregates; 'none' keeps contents seen once."""
+    others = [c for c in df.columns if c not in content]
+    if keep in ("first", "last"):
+        pick = F.min_by if keep == "first" else F.max_by
+        g = df.groupBy(*content).agg(pick(F.struct(*others), F.struct(*order)).alias("__row"))
+        return g.select(*content, "__row.*").select(*df.columns)
+    if keep in ("none", False):
+        counts = df.groupBy(*content).agg(F.count(F.lit(1)).alias("__n"), F.first(F.struct(*others)).alias("__row"))
+        return counts.where(F.col("__n") == 1).select(*content, "__row.*").select(*df.columns)
+    raise ValueError("keep must be 'first', 'last' or 'none'")
+
+
+def require_columns(df: DataFrame, columns: list[str]) -> None:
+    """Raise ``ValueError`` naming the columns ``df`` lacks."""
+    missing = [c for c in columns if c not in df.columns]
+    if missing:
+        raise ValueError(f"columns not found: {missing}")
+
+
 def duplicate_rows(df: DataFrame, content: list[str], order: list[str], keys: list[str]) -> DataFrame:
     """Rows that repeat an earlier row's content (a group of n rows gives n-1),
     with the ``keys`` of the duplicate and of its group's first row."""

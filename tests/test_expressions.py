@@ -124,3 +124,27 @@ def test_date_validity_is_calendar_exact(spark):
     assert got["2024/04/31"] is None and got["2024/12/31"] == dt.date(2024, 12, 31)
     assert got["0000/01/01"] is None
     assert math.isfinite(1.0)
+
+
+def test_dedup_keep_options_and_file_reader(spark, tmp_path):
+    from scour.operators.checks import dedup
+    from scour.sources.files import load_file, output_stamp
+    df = spark.createDataFrame([("a", 1), ("a", 2), ("b", 3), (None, 4), (None, 5), ("c", 6)], "k string, t int")
+    first = [tuple(r) for r in dedup(df, ["k"], ["t"], "first").collect()]
+    last = [tuple(r) for r in dedup(df, ["k"], ["t"], "last").collect()]
+    none = [tuple(r) for r in dedup(df, ["k"], ["t"], "none").collect()]
+
+    def key(r):
+        return ("" if r[0] is None else r[0], r[1])
+
+    assert sorted(first, key=key) == sorted([("a", 1), ("b", 3), (None, 4), ("c", 6)], key=key)
+    assert sorted(last, key=key) == sorted([("a", 2), ("b", 3), (None, 5), ("c", 6)], key=key)
+    assert sorted(none, key=key) == sorted([("b", 3), ("c", 6)], key=key)
+    # a made-up Latin-1 file: the byte E9 is not valid UTF-8
+    p = tmp_path / "people.csv"
+    p.write_bytes("name,city\nRen\xe9,Lyon\n".encode("latin-1"))
+    got, meta = load_file(spark, str(p))
+    assert meta["encoding"] == "ISO-8859-1" and [tuple(r) for r in got.collect()] == [("René", "Lyon")]
+    stamp = spark.createDataFrame([("out/x_20240102_030405_report.md",)], "p string").select(
+        output_stamp(F.col("p")).alias("s")).collect()[0].s
+    assert stamp == dt.datetime(2024, 1, 2, 3, 4, 5)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from scour.functions import text as X
 from scour.operators import checks, clean, profile
+from scour.plans import steps
 from scour.sources.tables import EXPORT_LINEAGE, content_columns, read_table
 
 # First row of a group of equal contents: earliest load, then file, then line.
@@ -110,8 +111,12 @@ def check_duplicates(spark, base_dir):
 
 
 def check_all(spark, base_dir):
+    """All checks in one issue table; the table and its severity totals are written."""
     df = export(spark, base_dir)
-    return checks.all_issues(df, content_columns(df), FIRST_LOADED, KEYS)
+    out = steps.write(spark, "check_all", {"issues": checks.all_issues(df, content_columns(df), FIRST_LOADED, KEYS)})
+    issues = spark.read.parquet(f"{out}/issues")
+    checks.severity_totals(issues).write.parquet(f"{out}/severity_totals")
+    return issues
 
 
 def row_ranges(spark, base_dir):
@@ -148,9 +153,11 @@ def repair_text(spark, base_dir):
 def normalize_dates(spark, base_dir):
     df = export(spark, base_dir)
     out = X.normalize_date_text("order_date")
-    return df.select("source_file", "row_no", F.col("order_date").alias("order_date_raw"),
-                     out.alias("order_date"),
-                     (~out.eqNullSafe(F.col("order_date"))).alias("changed"))
+    res = df.select("source_file", "row_no", F.col("order_date").alias("order_date_raw"),
+                    out.alias("order_date"), (~out.eqNullSafe(F.col("order_date"))).alias("changed"))
+    steps.record_changes(spark, "normalize_dates",
+                         [clean.change_record(res, "normalize_dates", "order_date", F.col("changed"))])
+    return res
 
 
 def parse_currency(spark, base_dir):
@@ -169,8 +176,12 @@ def dedup_orders(spark, base_dir):
     """First loaded copy of every content (whole-row copies appear once)."""
     df = export(spark, base_dir)
     content = content_columns(df)
-    firsts = checks.first_of_groups(df, content, FIRST_LOADED, EXPORT_LINEAGE)
-    return firsts.select(*df.columns)
+    firsts = checks.first_of_groups(df, content, FIRST_LOADED, EXPORT_LINEAGE).select(*df.columns)
+    removed = df.agg(F.count(F.lit(1)).alias("n")).crossJoin(firsts.agg(F.count(F.lit(1)).alias("k")))
+    steps.record_changes(spark, "dedup_orders", [removed.select(
+        F.lit("remove_duplicates").alias("operation"), F.lit(None).cast("string").alias("column_name"),
+        (F.col("n") - F.col("k")).alias("affected_count"), F.lit("user").alias("decision"))])
+    return firsts
 
 
 def flag_duplicates(spark, base_dir):
@@ -180,12 +191,19 @@ def flag_duplicates(spark, base_dir):
 
 
 def drop_missing_customer(spark, base_dir):
-    return export(spark, base_dir).where(F.col("customer_ref").isNotNull())
+    df = export(spark, base_dir)
+    steps.record_changes(spark, "drop_missing_customer",
+                         [clean.change_record(df, "drop_missing", "customer_ref", F.col("customer_ref").isNull())])
+    return df.where(F.col("customer_ref").isNotNull())
 
 
 def fill_mean_median(spark, base_dir):
-    df = clean.fill_with_stats(export(spark, base_dir), "unit_price",
-                               {"unit_price_mean": "mean", "unit_price_median": "median"})
+    src = export(spark, base_dir)
+    df = clean.fill_with_stats(src, "unit_price", {"unit_price_mean": "mean", "unit_price_median": "median"})
+    missing = F.nanvl(F.col("unit_price"), F.lit(None).cast("double")).isNull()
+    steps.record_changes(spark, "fill_mean_median", [
+        clean.change_record(src, "fill_missing_mean", "unit_price", missing),
+        clean.change_record(src, "fill_missing_median", "unit_price", missing)])
     return df.select("source_file", "row_no", "unit_price_mean", "unit_price_median")
 
 
@@ -241,20 +259,29 @@ def fill_forward_backward(spark, base_dir):
     return f.select(*STORE_KEYS, "revenue_ffill", "revenue_bfill")
 
 
+def _record_outliers(spark, df, operation):
+    bounds = clean.iqr_bounds(df, "revenue")
+    marked = clean.with_bounds(df, bounds)
+    steps.record_changes(spark, operation, [
+        clean.change_record(marked, operation, "revenue", clean.is_outlier(df, "revenue"))])
+    return bounds
+
+
 def outlier_flag(spark, base_dir):
     df = _stores(spark, base_dir)
-    return clean.flag_outliers(df, "revenue", clean.iqr_bounds(df, "revenue")).select(
-        *STORE_KEYS, "revenue", "revenue_is_outlier")
+    bounds = _record_outliers(spark, df, "flag_outliers")
+    return clean.flag_outliers(df, "revenue", bounds).select(*STORE_KEYS, "revenue", "revenue_is_outlier")
 
 
 def outlier_remove(spark, base_dir):
     df = _stores(spark, base_dir)
-    return clean.remove_outliers(df, "revenue", clean.iqr_bounds(df, "revenue"))
+    return clean.remove_outliers(df, "revenue", _record_outliers(spark, df, "remove_outliers"))
 
 
 def outlier_cap(spark, base_dir):
     df = _stores(spark, base_dir)
-    return clean.cap_outliers(df, "revenue", clean.iqr_bounds(df, "revenue")).select(*STORE_KEYS, "revenue")
+    bounds = _record_outliers(spark, df, "cap_outliers")
+    return clean.cap_outliers(df, "revenue", bounds).select(*STORE_KEYS, "revenue")
 
 
 def user_change_log(spark, base_dir):

@@ -32,18 +32,33 @@ def header_names(spark, base_dir):
 
 
 def csv_ingest(spark, base_dir):
-    """Cell table of the .csv uploads; the audit's unsupported files are skipped."""
-    return uploads.cells(_lines(spark, base_dir), ["csv"])
+    """Cell table of the .csv uploads (encoding chosen per file, unsupported
+    files skipped), written to the shared folder and returned from there."""
+    from scour.plans import steps
+    out = steps.write(spark, "csv_ingest", {"cells": uploads.cells(_lines(spark, base_dir), ["csv"])})
+    return spark.read.parquet(f"{out}/cells")
 
 
 def late_arrivals(spark, base_dir):
     return upsert.late_arrivals(read_table(spark, base_dir, "order_export"), 30)
 
 
-def store_daily_upsert(spark, base_dir):
-    """One current row per store-day: the latest report wins, late ones included."""
+def store_daily_upsert(spark, base_dir, table: str | None = None):
+    """One current row per store-day, merged into the store-day table
+    (``table`` or a fresh one below the shared folder): a later report
+    replaces an earlier one, an older report never replaces a newer one."""
     df = read_table(spark, base_dir, "store_daily")
-    return upsert.latest_per_key(df, ["store_code", "day"], ["reported_at"])
+    table = table or f"{run_dir(spark, 'store_daily_upsert')}/store_day"
+    try:
+        current = spark.read.parquet(table)
+    except Exception as exc:  # no table yet
+        if "PATH_NOT_FOUND" not in str(exc):
+            raise
+        current = None
+    merged = upsert.merge(current, df, ["store_code", "day"], ["reported_at"])
+    version = f"{table}_next" if current is not None else table
+    merged.write.mode("errorifexists").parquet(version)
+    return spark.read.parquet(version)
 
 
 def _export_stream(spark, base_dir):

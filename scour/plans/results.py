@@ -63,11 +63,20 @@ def audience_view(spark, base_dir):
 
 
 def resume_point(spark, base_dir):
-    return runs.resume_points(read_table(spark, base_dir, "run_log"))
-
-
-def run_manifest(spark, base_dir):
-    return runs.run_manifest(read_table(spark, base_dir, "run_log"))
+    """Resume table per run, written to the shared folder and returned."""
+    from scour.plans import steps
+    out = steps.write(spark, "resume_point", {"resume": runs.resume_points(read_table(spark, base_dir, "run_log"))})
+    return spark.read.parquet(f"{out}/resume")
+
+
+def run_manifest(spark, base_dir, audit_table: str | None = None):
+    """Run records, appended to the run audit table (``audit_table`` or a
+    fresh one below the shared folder) and returned."""
+    from scour.session import run_dir
+    records = runs.run_manifest(read_table(spark, base_dir, "run_log"))
+    table = audit_table or f"{run_dir(spark, 'run_manifest')}/run_audit"
+    records.write.mode("append").parquet(table)
+    return records
 
 
 def latest_run_per_source(spark, base_dir):

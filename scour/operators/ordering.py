@@ -16,10 +16,6 @@ from pyspark.sql import Window as W
 from scour.session import shared_dir
 
 
-def _partitions(df: DataFrame) -> int:
-    return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "8")))
-
-
 def running_sum(df: DataFrame, group_cols: list[str], order_cols: list, weight: Column | None = None,
                 out: str = "running", tie_break: bool = True) -> DataFrame:
     """Add ``out`` = inclusive running sum of ``weight`` (default 1, giving a
@@ -38,7 +34,9 @@ def running_sum(df: DataFrame, group_cols: list[str], order_cols: list, weight:
         t = t.withColumn("__rid", F.monotonically_increasing_id())
         order_exprs = order_exprs + [F.col("__rid")]
     keys = [F.col(c) for c in group_cols] + order_exprs
-    r = t.repartitionByRange(_partitions(df), *keys).withColumn("__pid", F.spark_partition_id())
+    # No fixed partition count: adaptive execution coalesces the range shuffle
+    # into contiguous ranges, few for small inputs and many for large ones.
+    r = t.repartitionByRange(*keys).withColumn("__pid", F.spark_partition_id())
     # Both the local sums and the per-partition totals must see the same
     # partition ids; a recomputed range partitioning may sample other bounds,
     # so the tagged rows are written once to the shared checkpoint folder.

@@ -216,7 +216,8 @@ def _local(spark, rows, schema: str) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
 
-def all_issues(df: DataFrame, content: list[str], order: list[str], keys: list[str]) -> DataFrame:
+def all_issues(df: DataFrame, content: list[str], order: list[str], keys: list[str],
+               duplicate_count: int | None = None) -> DataFrame:
     """All checks combined into one issue table (type, column, severity,
     affected rows, whether the cleaning job fixes it automatically).
 
@@ -224,7 +225,8 @@ def all_issues(df: DataFrame, content: list[str], order: list[str], keys: list[s
     per column, so its size is set by the schema, not the data); the missing,
     white-space, encoding, currency and date-gate parts are derived from that
     small table, and the ambiguous-date scan unpivots only the columns that
-    passed the gate."""
+    passed the gate. ``duplicate_count`` reuses a count of repeated contents
+    already known (the table profile's), saving the duplicate join."""
     spark = df.sparkSession
     summary = column_checks(df).collect()
     rows = []
@@ -245,9 +247,12 @@ def all_issues(df: DataFrame, content: list[str], order: list[str], keys: list[s
              if r.kind == "string" and r.non_null > 0 and r.dated >= 0.5 * r.non_null]
     schema = "issue_type string, column_name string, severity string, affected_count bigint, auto_fixable boolean"
     parts = [_local(spark, rows, schema)]
-    dups = duplicate_rows(df, content, order, keys).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 0)
-    parts.append(_issues(dups.select(F.lit(None).cast("string").alias("column_name"), "n"),
-                         "duplicate_rows", "warning", "n", False))
+    if duplicate_count is None:
+        dups = duplicate_rows(df, content, order, keys).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 0)
+        parts.append(_issues(dups.select(F.lit(None).cast("string").alias("column_name"), "n"),
+                             "duplicate_rows", "warning", "n", False))
+    elif duplicate_count > 0:
+        parts.append(_local(spark, [("duplicate_rows", None, "warning", duplicate_count, False)], schema))
     if gated:
         long = df.select(F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value"))
                                              for c in gated])).alias("x")).select("x.*")

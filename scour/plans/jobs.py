@@ -34,10 +34,13 @@ def _write(df: DataFrame, path: str) -> str:
 
 def run_cleaning(spark: SparkSession, export: DataFrame, out: str) -> dict[str, str]:
     """Profile, check and clean an export; write the cleaned table, the issue
-    table and its severity totals, the change log and before/after metrics."""
+    table and its severity totals, the change log and before/after metrics.
+    The profile's count of repeated contents is reused by the issue table, and
+    the before metrics come from the written profile."""
     content = [c for c in export.columns if c not in EXPORT_LINEAGE]
     paths = {"profile": _write(profile.profile_table(export, EXPORT_LINEAGE), f"{out}/profile_table")}
-    issues = checks.all_issues(export, content, FIRST_LOADED, KEYS)
+    prof = spark.read.parquet(paths["profile"]).collect()[0]
+    issues = checks.all_issues(export, content, FIRST_LOADED, KEYS, duplicate_count=prof.duplicate_content_rows)
     paths["issues"] = _write(issues, f"{out}/issues")
     paths["severity"] = _write(checks.severity_totals(spark.read.parquet(paths["issues"])),
                                f"{out}/severity_totals")

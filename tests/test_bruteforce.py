@@ -316,3 +316,65 @@ def test_issue_table_is_the_union_of_the_checks(spark, root, ds):
     if dups:
         exp.append(("duplicate_rows", "", "warning", dups, False))
     assert got == sorted(exp)
+
+
+_REPAIRS = [("Ã©", "é"), ("Ã¨", "è"), ("Ã ", "à"), ("Ã¢", "â"), ("Ã§", "ç"), ("Ã¼", "ü"), ("Ã¶", "ö"),
+            ("Ã¤", "ä"), ("Ã±", "ñ"), ("â€™", "'"), ("â€œ", '"'), ("â€", "—"), ('â€"', "–"), ("Â ", " "),
+            ("Â", "")]
+
+
+def _money(v: str):
+    s = v.strip(_WS)
+    neg = len(s) >= 2 and s.startswith("(") and s.endswith(")")
+    if neg:
+        s = s[1:-1]
+    s = re.sub("[$€£¥]", "", s)
+    if "," in s and "." in s:
+        s = s.replace(".", "").replace(",", ".") if s.rfind(",") > s.rfind(".") else s.replace(",", "")
+    elif "," in s:
+        s = s.replace(",", ".") if s.count(",") == 1 and len(s) - s.find(",") - 1 == 2 else s.replace(",", "")
+    s = re.sub(r"[^0-9.\-]", "", s)
+    if s.startswith("-"):
+        neg, s = True, s[1:]
+    if not re.fullmatch(r"[0-9]+\.?[0-9]*|\.[0-9]+", s):
+        return None
+    return -float(s) if neg else float(s)
+
+
+@pytest.mark.parametrize("ds", DATASETS)
+def test_change_log_matches_python(spark, root, ds):
+    pdf = pd.read_parquet(f"{root}/{ds}/order_export.parquet")
+    exp = {}
+    for col in pdf.columns:
+        if pdf[col].dtype != object:
+            continue
+        vals = [v for v in pdf[col] if v is not None]
+        trimmed = [v.strip(_WS) for v in vals]
+        repaired = []
+        for t in trimmed:
+            for bad, good in _REPAIRS:
+                t = t.replace(bad, good)
+            repaired.append(t)
+        exp[("trim_whitespace", col)] = sum(a != b for a, b in zip(vals, trimmed))
+        exp[("fix_encoding", col)] = sum(a != b for a, b in zip(trimmed, repaired))
+        if col == "amount":
+            exp[("parse_currency", col)] = sum(1 for t in repaired
+                                               if _money(t) is not None and t != repr(_money(t)))
+    exp = {k: v for k, v in exp.items() if v > 0}
+    got = {(r.operation, r.column_name): r.affected_count for r in cleaning.change_log(spark, f"{root}/{ds}").collect()}
+    assert got == exp
+
+
+@pytest.mark.parametrize("ds", DATASETS)
+def test_before_after_matches_pandas(spark, root, ds):
+    pdf = pd.read_parquet(f"{root}/{ds}/order_export.parquet")
+    after = cleaning.cleaned_export(spark, f"{root}/{ds}").toPandas()
+
+    def metrics(d):
+        missing = int(d.isna().sum().sum())
+        return {"rows": len(d), "columns": d.shape[1], "missing_values": missing,
+                "duplicate_rows": int(d.astype(str).duplicated().sum())}
+
+    b, a = metrics(pdf), metrics(after)
+    got = {r.metric: (r.before, r.after, r.change) for r in cleaning.before_after(spark, f"{root}/{ds}").collect()}
+    assert got == {k: (b[k], a[k], a[k] - b[k]) for k in b}

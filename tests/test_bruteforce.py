@@ -378,3 +378,49 @@ def test_before_after_matches_pandas(spark, root, ds):
     b, a = metrics(pdf), metrics(after)
     got = {r.metric: (r.before, r.after, r.change) for r in cleaning.before_after(spark, f"{root}/{ds}").collect()}
     assert got == {k: (b[k], a[k], a[k] - b[k]) for k in b}
+
+
+@pytest.mark.parametrize("ds", DATASETS)
+def test_distribution_shape_follows_the_rules(spark, root, ds):
+    pdf = _stores(root, ds)
+    base = f"{root}/{ds}"
+    pvals = {r.column_name: r.p_value for r in analysis.normality(spark, base).collect()}
+    got = {r.column_name: r for r in analysis.distribution_shape(spark, base).collect()}
+    for m in STORE_MEASURES:
+        v = pdf[m].astype(float).to_numpy()
+        v = v[~np.isnan(v)]
+        n = len(v)
+        r = got[m]
+        assert r.n == n
+        if n < 10:
+            assert (r.shape, r.confidence) == ("unknown", 0.0)
+            continue
+        d = v - v.mean()
+        m2 = (d ** 2).mean()
+        skew = 0.0 if n <= 2 or m2 == 0 else (d ** 3).mean() / m2 ** 1.5
+        kurt = 0.0 if n <= 3 or m2 == 0 else (d ** 4).mean() / m2 ** 2 - 3
+        q1, q3 = np.quantile(v, 0.25), np.quantile(v, 0.75)
+        rng, iqr = v.max() - v.min(), q3 - q1
+        if rng == 0:
+            bins = 1
+        else:
+            st = rng / (np.log2(n) + 1)
+            width = st if iqr <= 0 else min(st, 2 * iqr / np.cbrt(n))
+            bins = int(np.ceil(rng / width))
+        edges = v.min() + np.arange(bins + 1) * rng / bins
+        counts = np.array([((v >= edges[i]) & ((v < edges[i + 1]) | ((i == bins - 1) & (v <= v.max())))).sum()
+                           for i in range(bins)])
+        peaks = sum(1 for i in range(1, bins - 1) if counts[i] > counts[i - 1] and counts[i] > counts[i + 1]
+                    and counts[i] >= 0.2 * counts.max())
+        p = pvals.get(m)
+        if bins >= 5 and peaks >= 2:
+            exp = ("bimodal", 0.6)
+        elif abs(skew) < 0.5:
+            exp = ("normal", min(0.9, 0.5 + p)) if n >= 20 and p > 0.05 else ("symmetric", 0.5 if n < 20 else 0.6)
+        elif skew > 0.5:
+            exp = ("skewed_right", min(0.9, 0.5 + abs(skew) / 2))
+        else:
+            exp = ("skewed_left", min(0.9, 0.5 + abs(skew) / 2))
+        assert r.shape == exp[0] and r.confidence == pytest.approx(exp[1]), m
+        assert r.heavy_tails == (kurt > 3), m
+        assert r.outlier_count == int(((v < q1 - 1.5 * iqr) | (v > q3 + 1.5 * iqr)).sum()), m

@@ -424,3 +424,31 @@ def test_distribution_shape_follows_the_rules(spark, root, ds):
         assert r.shape == exp[0] and r.confidence == pytest.approx(exp[1]), m
         assert r.heavy_tails == (kurt > 3), m
         assert r.outlier_count == int(((v < q1 - 1.5 * iqr) | (v > q3 + 1.5 * iqr)).sum()), m
+
+
+@pytest.mark.parametrize("ds", DATASETS)
+def test_segment_findings_match_numpy(spark, root, ds):
+    pdf = _stores(root, ds)
+    got = {(r.segment_column, r.metric_column): r for r in analysis.segment_findings(spark, f"{root}/{ds}").collect()}
+    for seg in ("region", "store_format"):
+        if not 2 <= pdf[seg].dropna().nunique() <= 20:
+            assert not any(k[0] == seg for k in got)
+            continue
+        for m in STORE_MEASURES:
+            rows = pdf[pdf[seg].notna() & pdf[m].notna()]
+            rows = rows[~np.isnan(rows[m].astype(float))]
+            groups = {k: g[m].to_numpy(float) for k, g in rows.groupby(seg)}
+            allv = np.concatenate(list(groups.values()))
+            ssb = sum(len(v) * (v.mean() - allv.mean()) ** 2 for v in groups.values())
+            ssw = sum(((v - v.mean()) ** 2).sum() for v in groups.values())
+            eta = 0.0 if ssb + ssw == 0 or len(groups) < 2 else ssb / (ssb + ssw)
+            r = got.get((seg, m))
+            if r is None:
+                continue
+            means = {k: v.mean() for k, v in groups.items()}
+            best = sorted(means, key=lambda s: (-means[s], s))[0]
+            worst = sorted(means, key=lambda s: (means[s], s))[0]
+            assert r.eta_squared == pytest.approx(eta, rel=1e-9) and eta >= 0.05 and r.p_value < 0.05
+            assert (r.best_segment, r.worst_segment) == (best, worst)
+            assert r.difference_pct == pytest.approx(100 * (means[best] - means[worst]) / abs(means[worst]))
+            assert r.importance == ("high" if eta >= 0.25 else "medium" if eta >= 0.10 else "low")

@@ -452,3 +452,70 @@ def test_segment_findings_match_numpy(spark, root, ds):
             assert (r.best_segment, r.worst_segment) == (best, worst)
             assert r.difference_pct == pytest.approx(100 * (means[best] - means[worst]) / abs(means[worst]))
             assert r.importance == ("high" if eta >= 0.25 else "medium" if eta >= 0.10 else "low")
+
+
+def _betainc(a: float, b: float, x: float) -> float:
+    """Regularised incomplete beta by the classic continued fraction (test-side copy)."""
+    import math
+    if x <= 0 or x >= 1:
+        return 0.0 if x <= 0 else 1.0
+    if x >= (a + 1) / (a + b + 2):
+        return 1.0 - _betainc(b, a, 1 - x)
+    front = math.exp(math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b) + a * math.log(x) + b * math.log(1 - x))
+    c, d = 1.0, 1.0 - (a + b) * x / (a + 1)
+    d = 1.0 / (d if abs(d) > 1e-300 else 1e-300)
+    h = d
+    for m in range(1, 5000):
+        for num in (m * (b - m) * x / ((a - 1 + 2 * m) * (a + 2 * m)),
+                    -(a + m) * (a + b + m) * x / ((a + 2 * m) * (a + 1 + 2 * m))):
+            d = 1.0 + num * d
+            d = 1.0 / (d if abs(d) > 1e-300 else 1e-300)
+            c = 1.0 + num / c
+            c = c if abs(c) > 1e-300 else 1e-300
+            h *= d * c
+        if abs(d * c - 1.0) < 1e-15:
+            break
+    return front * h / a
+
+
+@pytest.mark.parametrize("ds", DATASETS)
+def test_trend_findings_match_numpy(spark, root, ds):
+    pdf = _stores(root, ds)
+    got = {(r.column_name, r.kind): r for r in analysis.trend_findings(spark, f"{root}/{ds}").collect()}
+    exp = {}
+    for m in STORE_MEASURES:
+        g = pdf[pdf[m].notna()].copy()
+        g = g[~np.isnan(g[m].astype(float))].sort_values(["day", "reported_at"], kind="stable")
+        x = (pd.to_datetime(g["day"]) - pd.to_datetime(g["day"]).min()).dt.days.to_numpy(float)
+        y = g[m].to_numpy(float)
+        n = len(y)
+        if n >= 5 and not np.all(x == x[0]):
+            slope = np.polyfit(x, y, 1)[0]
+            r2 = 0.0 if y.std() == 0 else np.corrcoef(x, y)[0, 1] ** 2
+            p = 0.0 if r2 >= 1 else _betainc((n - 2) / 2, 0.5, (n - 2) / ((n - 2) + r2 * (n - 2) / (1 - r2)))
+            cv = np.inf if y.mean() == 0 else y.std() / y.mean()
+            if r2 < 0.1 or p > 0.1:
+                if cv > 0.5:
+                    exp[(m, "volatility")] = ("volatile", "medium", 0.7, True, None)
+            else:
+                imp = "high" if r2 >= 0.5 else "medium" if r2 >= 0.25 else "low"
+                exp[(m, "trend")] = ("increasing" if slope > 0 else "decreasing", imp,
+                                     min(0.95, 0.5 + r2 / 2), r2 >= 0.25, None)
+        var, span = y.var(), (pd.to_datetime(g["day"]).max() - pd.to_datetime(g["day"]).min()).days
+        best = None
+        if n >= 30 and var > 0:
+            c = y - y.mean()
+            for lag, name, need in ((7, "weekly", 60), (30, "monthly", 180), (90, "quarterly", 365)):
+                if span >= need and lag < n // 2:
+                    acf = (c[:-lag] * c[lag:]).sum() / (n * var)
+                    if acf > 0.3 and (best is None or acf > best[1]):
+                        best = (name, acf)
+        if best:
+            exp[(m, "seasonality")] = (None, "medium", 0.7, True, best[0])
+    assert set(got) == set(exp)
+    for k, (direction, imp, conf, act, period) in exp.items():
+        r = got[k]
+        assert (r.importance, r.actionable, r.period) == (imp, act, period), k
+        assert r.confidence == pytest.approx(conf), k
+        if direction is not None:
+            assert r.direction == direction, k

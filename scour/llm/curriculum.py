@@ -24,16 +24,16 @@ CELLS = 16384
 
 
 def mix_targets(sizes: DataFrame, weights: tuple = WEIGHTS, max_repeats: int = MAX_REPEATS) -> DataFrame:
-    """Add number and target to ``sizes`` (source, source_size; one row per source).
+    """Add source_number and target to ``sizes`` (source, source_size; one row per source).
 
     Sources in code point order, null last, take the weights in turn and share all words
     by them. No target exceeds ``max_repeats`` times its source; what is above goes to the
     others by weight. A source reaches its limit if, with every source at the level at which
     it does so, the targets don't exceed the whole."""
-    everything, by_level = W.partitionBy(), W.orderBy("level", "number")
+    everything, by_level = W.partitionBy(), W.orderBy("level", "source_number")
     upto, above = by_level.rowsBetween(W.unboundedPreceding, 0), by_level.rowsBetween(1, W.unboundedFollowing)
-    numbered = sizes.withColumn("number", F.row_number().over(W.orderBy(F.asc_nulls_last("source"))) - 1)
-    weight = F.get(F.array(*map(F.lit, weights)), F.col("number") % len(weights)).cast("double")
+    numbered = sizes.withColumn("source_number", F.row_number().over(W.orderBy(F.asc_nulls_last("source"))) - 1)
+    weight = F.get(F.array(*map(F.lit, weights)), F.col("source_number") % len(weights)).cast("double")
     limited = numbered.withColumns({"weight": weight, "limit": F.col("source_size") * float(max_repeats)}).withColumn(
         "level", F.col("limit") / F.col("weight"))
     full = F.sum("limit").over(upto) + F.col("level") * F.coalesce(F.sum("weight").over(above), F.lit(0.0))
@@ -42,38 +42,38 @@ def mix_targets(sizes: DataFrame, weights: tuple = WEIGHTS, max_repeats: int = M
     open_words = F.col("whole") - F.sum(F.when(F.col("is_full"), F.col("limit")).otherwise(0.0)).over(everything)
     open_weight = F.sum(F.when(F.col("is_full"), 0.0).otherwise(F.col("weight"))).over(everything)
     return marked.withColumns({"open_words": open_words, "open_weight": open_weight}).select(
-        "source", "source_size", "number", F.when(F.col("is_full"), F.col("limit")).otherwise(
+        "source", "source_size", "source_number", F.when(F.col("is_full"), F.col("limit")).otherwise(
             F.col("open_words") * F.col("weight") / F.col("open_weight")).alias("target"))
 
 
 def mix_documents(docs: DataFrame, weights: tuple = WEIGHTS, max_repeats: int = MAX_REPEATS) -> DataFrame:
-    """Add size (words of the text, 0 for null), source_size, target, words_before (of the
-    source, in its fixed random order) and taken to every row.
+    """Add size (words of the text, 0 for null), source_size, source_number, target, words_before
+    (of the source, in its fixed random order) and taken to every row.
 
     ``taken`` counts the words that the mix takes from the document, repeats included. In a
     source's last pass, one document at most is taken in part. The order depends on doc_id and
     size only, so that reruns agree; equal rows share what falls to them. Columns of these names
     in the input are replaced."""
     order = F.xxhash64("doc_id", "size")
-    sized = docs.drop("source_size", "target", "words_before", "taken").withColumn(
+    sized = docs.drop("source_size", "source_number", "target", "words_before", "taken").withColumn(
         "size", F.coalesce(F.regexp_count("text", F.lit(r"[^ \t-\r]+")), F.lit(0)).cast("long")).withColumn(
-        "cell", F.pmod(order, F.lit(CELLS)))
-    cells = stored(sized.groupBy("source", "cell").agg(F.sum("size").alias("words")), "mix_cells")
+        "__cell", F.pmod(order, F.lit(CELLS)))
+    cells = stored(sized.groupBy("source", "__cell").agg(F.sum("size").alias("words")), "mix_cells")
     targets = mix_targets(cells.groupBy("source").agg(F.sum("words").alias("source_size")), weights, max_repeats)
-    earlier = F.coalesce(F.sum("words").over(W.partitionBy("source").orderBy("cell").rowsBetween(W.unboundedPreceding, -1)),
+    earlier = F.coalesce(F.sum("words").over(W.partitionBy("source").orderBy("__cell").rowsBetween(W.unboundedPreceding, -1)),
                          F.lit(0))
-    starts = cells.withColumn("earlier", earlier).alias("c").join(
+    starts = cells.withColumn("__earlier", earlier).alias("c").join(
         F.broadcast(targets).alias("t"), F.col("c.source").eqNullSafe(F.col("t.source"))).select(
-        F.col("c.source").alias("of_source"), F.col("cell").alias("of_cell"), "earlier", "source_size", "number", "target")
-    within = F.sum("size").over(W.partitionBy("source", "cell").orderBy(order, "doc_id", "size")
+        F.col("c.source").alias("__source"), F.col("__cell").alias("__of_cell"), "__earlier", "source_size", "source_number", "target")
+    within = F.sum("size").over(W.partitionBy("source", "__cell").orderBy(order, "doc_id", "size")
                                 .rowsBetween(W.unboundedPreceding, W.currentRow)) - F.col("size")
     placed = sized.withColumn("words_before", within).join(
-        lookup(stored(starts, "mix_starts")), F.col("source").eqNullSafe(F.col("of_source")) & (F.col("cell") == F.col("of_cell")))
-    placed = placed.withColumn("words_before", F.col("words_before") + F.col("earlier"))
+        lookup(stored(starts, "mix_starts")), F.col("source").eqNullSafe(F.col("__source")) & (F.col("__cell") == F.col("__of_cell")))
+    placed = placed.withColumn("words_before", F.col("words_before") + F.col("__earlier"))
     due = F.round("target").cast("long")
     passes = F.when(F.col("source_size") > 0, F.floor(due / F.col("source_size"))).otherwise(F.lit(0)).cast("long")
     rest = F.least(F.greatest(due - passes * F.col("source_size") - F.col("words_before"), F.lit(0)), F.col("size"))
-    return placed.withColumn("taken", passes * F.col("size") + rest).drop("cell", "of_source", "of_cell", "earlier")
+    return placed.withColumn("taken", passes * F.col("size") + rest).drop("__cell", "__source", "__of_cell", "__earlier")
 
 
 def position(share: Column, start: Column, end: Column) -> Column:
@@ -88,14 +88,14 @@ def training_order(docs: DataFrame, weights: tuple = WEIGHTS, schedules: tuple =
     copies, and for at most one document per source its first words. Documents without words
     are not taken. Columns are those of ``docs`` with position added."""
     mixed = mix_documents(docs, weights)
-    copies = mixed.where("taken > 0").withColumn("copy", F.explode(F.sequence(
+    copies = mixed.where("taken > 0").withColumn("__copy", F.explode(F.sequence(
         F.lit(0).cast("long"), F.floor((F.col("taken") - 1) / F.col("size")))))
-    words = F.least("size", F.col("taken") - F.col("copy") * F.col("size"))
+    words = F.least("size", F.col("taken") - F.col("__copy") * F.col("size"))
     # pieces of a word and the blanks after it; blanks before the first word are a piece of their own
     pieces = F.split("text", r"(?<=[ \t-\r])(?=[^ \t-\r])")
     begun = F.array_join(F.slice(pieces, F.lit(1), (words + F.when(F.col("text").rlike(r"\A[ \t-\r]"), 1).otherwise(0)).cast("int")), "")
-    chosen = lambda k: F.get(F.array(*[F.lit(float(s[k])) for s in schedules]), F.col("number") % len(schedules))
-    share = (F.col("copy") * F.col("source_size") + F.col("words_before")) / F.col("target")
+    chosen = lambda k: F.get(F.array(*[F.lit(float(s[k])) for s in schedules]), F.col("source_number") % len(schedules))
+    share = (F.col("__copy") * F.col("source_size") + F.col("words_before")) / F.col("target")
     ordered = copies.withColumns({
         "text": F.when(words < F.col("size"), begun).otherwise(F.col("text")),
         "position": position(F.least(share, F.lit(1.0)), chosen(0), chosen(1))})

@@ -93,7 +93,7 @@ def parse_currency(c) -> Column:
     s2 = F.regexp_replace(F.regexp_replace(s0, r"^\((.*)\)$", "$1"), "[$€£¥]", "")
     comma_last = s2.rlike(r",[^.]*$") & F.contains(s2, F.lit("."))
     dot_last = s2.rlike(r"\.[^,]*$") & F.contains(s2, F.lit(","))
-    lone_decimal_comma = s2.rlike(r"^[^,.]*,..$")
+    lone_decimal_comma = s2.rlike(r"^[^,.]*,[^,]{2}$")
     s3 = (F.when(comma_last, F.translate(F.replace(s2, F.lit("."), F.lit("")), ",", "."))
           .when(dot_last | ~lone_decimal_comma, F.replace(s2, F.lit(","), F.lit("")))
           .otherwise(F.translate(s2, ",", ".")))

@@ -13,8 +13,10 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from scour.operators.quantiles import quantiles
 from scour.functions import text as X
 from scour.operators.profile import long_cells, string_columns
 
@@ -113,8 +115,8 @@ def outliers_iqr(df: DataFrame, factor: float = 1.5, min_values: int = 10) -> Da
     q1 - f*IQR and q3 + f*IQR (linear-interpolation quartiles) and the number
     of values strictly outside; only columns with outliers are returned."""
     values = numeric_cells(df)
-    q = F.percentile("value", [0.25, 0.75])
-    b = values.groupBy("column_name").agg(F.count(F.lit(1)).alias("n"), q[0].alias("q1"), q[1].alias("q3"))
+    b = values.groupBy("column_name").agg(F.count(F.lit(1)).alias("n")).join(
+        quantiles(values, ["column_name"], "value", {"q1": 0.25, "q3": 0.75}), "column_name")
     iqr = F.col("q3") - F.col("q1")
     bounds = b.where(F.col("n") >= min_values).select(
         "column_name", (F.col("q1") - factor * iqr).alias("lower_bound"),
@@ -157,20 +159,22 @@ def first_of_groups(df: DataFrame, content: list[str], order: list[str], keep: l
 
 def mark_first_rows(df: DataFrame, content: list[str], order: list[str], keep: list[str]) -> DataFrame:
     """Every row of ``df`` with ``__is_first`` (exactly one row per content
-    group is first: the smallest by ``order``, whole-row copies broken by a row
-    id) and ``first_<k>`` for the ``keep`` columns of its group's first row.
-
-    The first rows are found by a grouped ``min_by`` aggregate and joined back
-    to all rows on the content; adaptive execution splits a hot content group
-    across tasks in that join."""
-    base = df.withColumn("__rid", F.monotonically_increasing_id())
-    firsts = base.groupBy(*content).agg(
-        F.min_by(F.struct(*keep, "__rid"), F.struct(*order, "__rid")).alias("__first"))
+    group is first: the smallest by ``order``; of rows that agree in content and
+    order, any one) and ``first_<k>`` for the ``keep`` columns of its group's first row.
+
+    Only values of the rows decide, so the result does not depend on the order in which
+    rows are read. Copies of one line are numbered among themselves, which are few. The
+    first rows are found by a grouped ``min_by`` aggregate and joined back to all rows on
+    the content; adaptive execution splits a hot content group across tasks in that join."""
+    line = W.partitionBy(*order, F.xxhash64(*content)).orderBy(*order)
+    base = df.withColumn("__copy", F.row_number().over(line))
+    firsts = df.groupBy(*content).agg(
+        F.min_by(F.struct(F.struct(*keep).alias("keep"), F.struct(*order).alias("line")), F.struct(*order)).alias("__first"))
     left, right = base.alias("l"), firsts.alias("r")
     j = left.join(right, _null_safe_on(left, right, content), "inner")
-    return j.select(*[F.col(f"l.{c}") for c in df.columns],
-                    (F.col("l.__rid") == F.col("r.__first.__rid")).alias("__is_first"),
-                    *[F.col(f"r.__first.{k}").alias(f"first_{k}") for k in keep])
+    same_line = F.struct(*[F.col(f"l.{c}") for c in order]).eqNullSafe(F.col("r.__first.line"))
+    return j.select(*[F.col(f"l.{c}") for c in df.columns], (same_line & (F.col("l.__copy") == 1)).alias("__is_first"),
+                    *[F.col(f"r.__first.keep.{k}").alias(f"first_{k}") for k in keep])
 
 
 def dedup(df: DataFrame, content: list[str], order: list[str], keep: str | bool = "first") -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from scour.functions import text as X
+from scour.operators.quantiles import quantiles
 
 _INTEGER = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 _FLOATING = (T.FloatType, T.DoubleType)
@@ -119,11 +120,14 @@ def column_facts(df: DataFrame, exact_distinct: bool = True, numbers: bool = Fal
             F.col("number"))
         ln = F.when(is_str, F.length(v))
         aggs += [F.min(num).alias("num_min"), F.max(num).alias("num_max"),
-                 F.round(F.avg(num), 2).alias("num_mean"), F.median(num).alias("num_median"),
+                 F.round(F.avg(num), 2).alias("num_mean"),
                  F.round(F.coalesce(F.stddev_samp(num), F.lit(0.0)), 2).alias("num_std"),
                  F.count(num).alias("num_count"), F.min(ln).cast("long").alias("len_min"),
                  F.max(ln).cast("long").alias("len_max"), F.round(F.avg(ln), 1).alias("len_mean")]
     facts = cells.groupBy("column_name").agg(*aggs)
+    if numbers:
+        medians = quantiles(cells.select("column_name", num.alias("value")), ["column_name"], "value", {"num_median": 0.5})
+        facts = facts.join(medians, "column_name", "left")
     if exact_distinct:
         distinct = (cells.where(v.isNotNull()).select("column_name", "text").distinct()
                     .groupBy("column_name").agg(F.count(F.lit(1)).alias("distinct_count")))

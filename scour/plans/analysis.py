@@ -82,7 +82,7 @@ def segment_stats(spark, base_dir):
 
 
 def segment_effect(spark, base_dir):
-    seg = segment.segment_table(stores(spark, base_dir), ["store_format"], ["revenue"])
+    seg = segment.segment_table(stores(spark, base_dir), ["store_format"], ["revenue"], with_median=False)
     return segment.effects(seg)
 
 

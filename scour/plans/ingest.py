@@ -5,6 +5,9 @@ of (spark, base_dir)."""
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
+
 from scour.operators import upsert
 from scour.session import run_dir
 from scour.sources import uploads
@@ -46,23 +49,25 @@ def late_arrivals(spark, base_dir):
 def store_daily_upsert(spark, base_dir, table: str | None = None):
     """One current row per store-day, merged into the store-day table
     (``table`` or a fresh one below the shared folder): a later report
-    replaces an earlier one, an older report never replaces a newer one."""
+    replaces an earlier one, an older report never replaces a newer one. Each merge
+    is a new version of the table; the last one is current."""
     df = read_table(spark, base_dir, "store_daily")
     table = table or f"{run_dir(spark, 'store_daily_upsert')}/store_day"
     try:
-        current = spark.read.parquet(table)
-    except Exception as exc:  # no table yet
-        if "PATH_NOT_FOUND" not in str(exc):
+        last = spark.read.parquet(table).agg(F.max("v")).first()[0]
+        current = ST.current_version(spark, table)
+    except AnalysisException as exc:  # no table yet
+        if exc.getCondition() != "PATH_NOT_FOUND":
             raise
-        current = None
+        last, current = -1, None
     merged = upsert.merge(current, df, ["store_code", "day"], ["reported_at"])
-    version = f"{table}_next" if current is not None else table
-    merged.write.mode("errorifexists").parquet(version)
-    return spark.read.parquet(version)
+    merged.withColumn("v", F.lit(last + 1)).write.mode("append").partitionBy("v").parquet(table)
+    return ST.current_version(spark, table)
 
 
 def _export_stream(spark, base_dir):
-    return ST.read_stream(spark, base_dir, ORDER_EXPORT, "order_export.parquet")
+    # a pattern, because a stream reads a plain path only if it is a folder; the table may also be one file
+    return ST.read_stream(spark, f"{base_dir.rstrip('/')}/order_export.parque[t]", ORDER_EXPORT)
 
 
 def orders_upsert(spark, base_dir):

@@ -10,6 +10,7 @@ one wrote rather than recomputing it.
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 import uuid
 from functools import reduce
 
@@ -203,7 +204,7 @@ def full_run(spark, base_dir, depth: str = "standard", style: str = "business"):
     run_id = uuid.uuid4().int % (1 << 62)
     out = run_dir(spark, "full_run")
     source = f"{base_dir.rstrip('/')}/order_export.parquet"
-    log: list[tuple] = []
+    event = itertools.count()
     state: dict[str, str] = {}
 
     def stage(name, fn):
@@ -212,9 +213,10 @@ def full_run(spark, base_dir, depth: str = "standard", style: str = "business"):
             output = fn()
             status, error = "completed", None
         except Exception as exc:  # recorded in the run log; critical stages stop the run
-            output, status, error = None, "failed", f"{type(exc).__name__}: {exc}"[:1000]
+            output, status, error = None, "failed", f"{type(exc).__name__}: {exc}"
         finished = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        log.append((len(log), run_id, source, name, 1, status, started, finished, output, error, style, depth))
+        row = (next(event), run_id, source, name, 1, status, started, finished, output, error, style, depth)
+        spark.createDataFrame([row], RUN_LOG).write.mode("append").parquet(f"{out}/run_log")
         return status == "completed"
 
     def cleaning():
@@ -241,6 +243,4 @@ def full_run(spark, base_dir, depth: str = "standard", style: str = "business"):
         ok = stage(name, steps[name])
         if not ok and name in CRITICAL_STAGES:
             break
-    log_df = spark.createDataFrame(log, RUN_LOG)
-    log_df.write.mode("append").parquet(f"{out}/run_log")
     return spark.read.parquet(f"{out}/run_log").orderBy("event_id")

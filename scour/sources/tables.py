@@ -85,43 +85,14 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
-# Inputs larger than this that arrive in fewer splits than the cluster has
-# cores are spread over all cores before the CPU-heavy text work.
-SPREAD_MIN_BYTES = 1 << 20
-
-
-def _input_bytes(spark: SparkSession, path: str) -> int:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return int(fs.getContentSummary(hpath).getLength())
-
-
-def spread(df: DataFrame, size_bytes: int | None = None) -> DataFrame:
-    """Round-robin ``df`` over the default parallelism when its scan has
-    fewer partitions than that (a large file with few row groups). Inputs
-    already split finer, as any large table is, are returned unchanged, so no
-    shuffle is added at scale."""
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if size_bytes is not None and size_bytes < SPREAD_MIN_BYTES:
-        return df
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
-
-
-def read_table(spark: SparkSession, base_dir: str, name: str, spread_small_splits: bool = True) -> DataFrame:
+def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read table ``name`` below ``base_dir``; known tables get their declared
     schema, others are read with the schema stored in the parquet footer."""
     path = table_path(base_dir, name)
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
-    df = reader.parquet(path)
-    if spread_small_splits:
-        df = spread(df, _input_bytes(spark, path))
-    return df
+    return reader.parquet(path)
 
 
 def content_columns(df: DataFrame, lineage=EXPORT_LINEAGE) -> list[str]:

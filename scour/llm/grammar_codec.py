@@ -28,7 +28,8 @@ from scour.llm.storage import stored
 from scour.llm.tokens import encoder, slices
 
 END_ID = 0
-SHARD_IDS = 1_000_000
+# Small enough for a shard's tables to stay in a processor's cache.
+SHARD_IDS = 250_000
 SHARDS = ("file_no int, ids_before long, doc_ids array<long>, counts array<long>, first_rule long, "
           "rules binary, lengths binary, symbols binary")
 
@@ -39,8 +40,9 @@ def _frequent_pairs(seq: np.ndarray, least: int, salt: int) -> tuple[np.ndarray,
     counted in a hash table with one pair per slot; a pair that another one hides has
     its chance in the next pass, under another ``salt``."""
     pair = seq[:-1].astype(np.uint64) << np.uint64(32) | seq[1:]
-    slot = (pair * np.uint64(0x9E3779B97F4A7C15 + 2 * salt) >> np.uint64(44)).astype(np.int32)
-    table = np.zeros(1 << 20, np.uint64)
+    bits = len(seq).bit_length()
+    slot = (pair * np.uint64(0x9E3779B97F4A7C15 + 2 * salt) >> np.uint64(64 - bits)).astype(np.int32)
+    table = np.zeros(1 << bits, np.uint64)
     table[slot] = pair
     held = table[slot] == pair
     counts = np.bincount(slot[held], minlength=len(table))
@@ -51,7 +53,7 @@ def _frequent_pairs(seq: np.ndarray, least: int, salt: int) -> tuple[np.ndarray,
     return table[often], np.where(held, rank_of[slot], np.int32(len(seq)))
 
 
-def compress(ids: np.ndarray, least: int = 12, passes: int = 5) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
+def compress(ids: np.ndarray, least: int = 12, passes: int = 3) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
     """first_rule, rules (n x 2), expansion lengths of the rules, and the symbols
     left after replacing pairs that occur at least ``least`` times."""
     seq = ids.astype(np.uint32)

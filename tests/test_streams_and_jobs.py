@@ -58,8 +58,9 @@ def test_cleaning_job_is_idempotent_and_keeps_rows(spark, odd):
     assert jobs.clean_export_job(spark, odd).count() == df.count()
 
 
-def test_full_run_records_every_stage(spark, odd):
-    log = jobs.full_run(spark, odd, depth="deep_dive").collect()
+@pytest.mark.parametrize("depth", ["quick_scan", "deep_dive"])
+def test_full_run_records_every_stage(spark, odd, depth):
+    log = jobs.full_run(spark, odd, depth=depth).collect()
     assert [r.stage for r in log] == ["cleaning", "analysis", "visualization", "report", "summary"]
     assert all(r.status == "completed" for r in log), [(r.stage, r.error_message) for r in log]
 
@@ -71,3 +72,15 @@ def test_chart_recommendation_puts_one_of_each_type_first(spark, odd):
     assert [r.chart_type for r in rec][:len(types)] == types[:8]
     assert len(rec) == min(8, len(cands))
     assert all(len(set(r.columns_used)) == len(r.columns_used) for r in rec)
+
+
+def test_streams_read_tables_of_many_files(spark, odd, tmp_path):
+    cleaning.export(spark, odd).repartition(4).write.parquet(str(tmp_path / "order_export.parquet"))
+    assert_same_rows(ingest.stream_daily_revenue(spark, str(tmp_path)).toPandas(),
+                     ingest.stream_daily_revenue(spark, odd).toPandas())
+
+
+def test_store_days_can_be_merged_again_and_again(spark, odd):
+    table = f"{run_dir(spark, 'test')}/store_day"
+    counts = [ingest.store_daily_upsert(spark, odd, table).count() for _ in range(3)]
+    assert counts[0] == counts[1] == counts[2] > 0

@@ -8,6 +8,8 @@ DataFrames and never leaves the JVM.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -204,6 +206,20 @@ def normalize_date_text(c, dayfirst: bool = False, output_format: str = "yyyy-MM
         F.coalesce(F.date_format(parsed, output_format), _col(c)))
 
 
+def date_in_format(c, input_format: str = "day/month/year") -> Column:
+    """Read text as a DATE in one format only: the words day and month stand for one or
+    two digits, year for four, anything else for itself. Null unless the whole trimmed
+    text is a real calendar date in that format."""
+    digits = {"day": "([0-9]{1,2})", "month": "([0-9]{1,2})", "year": "([0-9]{4})"}
+    parts = re.split("(day|month|year)", input_format)
+    if sorted(parts[1::2]) != sorted(digits):
+        raise ValueError("a date format names day, month and year once each")
+    pattern = r"\A" + "".join(digits.get(p) or re.escape(p) for p in parts) + r"\z"
+    s = trim_space(c)
+    group = lambda word: _rx(s, pattern, parts[1::2].index(word) + 1)
+    return F.when(s.rlike(pattern), _ymd(group("year"), group("month"), group("day")))
+
+
 # Date formats recognised by the format report, in the order they are tested.
 DATE_FORMAT_PATTERNS = [
     (r"^\d{4}-\d{2}-\d{2}$", "YYYY-MM-DD"),

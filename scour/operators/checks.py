@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from scour.operators.quantiles import quantiles
 from scour.functions import text as X
-from scour.operators.profile import long_cells, string_columns
+from scour.operators.profile import long_cells, present, string_columns
 
 
 def _long(df_one_row: DataFrame, col: str = "a") -> DataFrame:
@@ -192,6 +192,35 @@ def dedup(df: DataFrame, content: list[str], order: list[str], keep: str | bool
     raise ValueError("keep must be 'first', 'last' or 'none'")
 
 
+def duplicate_groups(df: DataFrame, content: list[str], order: list[str]) -> DataFrame:
+    """Contents found in two rows or more: file and line of the first row by ``order``,
+    number of rows, first and last load, and the files involved in name order."""
+    g = df.groupBy(*content).agg(
+        F.min_by(F.struct("source_file", "row_no"), F.struct(*order)).alias("first"),
+        F.count(F.lit(1)).alias("group_size"), F.min("loaded_at").alias("first_loaded_at"),
+        F.max("loaded_at").alias("last_loaded_at"), F.array_sort(F.collect_set("source_file")).alias("source_files"))
+    return g.where(F.col("group_size") > 1).select(
+        F.col("first.source_file").alias("first_source_file"), F.col("first.row_no").alias("first_row_no"), "group_size",
+        "first_loaded_at", "last_loaded_at", F.size("source_files").cast("long").alias("file_count"), "source_files")
+
+
+def file_quality(export: DataFrame) -> DataFrame:
+    """Per export file: lines, missing cells, text cells with edge white space or
+    mis-decoded text, amounts that are no money and order dates that are no date. Counts
+    only, so that it also runs on a stream."""
+    cells = F.array(*[present(export, c).cast("string") for c in export.columns])
+    texts = F.array(*string_columns(export))
+    among = lambda values, test: F.size(F.filter(values, lambda v: F.coalesce(test(v), F.lit(False))))
+    unread = lambda c, parse: (F.col(c).isNotNull() & parse(c).isNull()).cast("int")
+    marked = export.select(
+        "source_file", among(cells, lambda v: v.isNull()).alias("missing_values"),
+        among(texts, X.has_edge_space).alias("padded_values"), among(texts, X.has_mojibake).alias("misread_values"),
+        unread("amount", X.parse_currency).alias("unread_amounts"),
+        unread("order_date", X.parse_date_text).alias("unread_dates"))
+    return marked.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("lines"), *[F.sum(c).alias(c) for c in marked.columns[1:]])
+
+
 def require_columns(df: DataFrame, columns: list[str]) -> None:
     """Raise ``ValueError`` naming the columns ``df`` lacks."""
     missing = [c for c in columns if c not in df.columns]

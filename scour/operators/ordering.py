@@ -16,20 +16,19 @@ from pyspark.sql import Window as W
 from scour.session import shared_dir
 
 
-def running_sum(df: DataFrame, group_cols: list[str], order_cols: list, weight: Column | None = None,
-                out: str = "running", tie_break: bool = True) -> DataFrame:
-    """Add ``out`` = inclusive running sum of ``weight`` (default 1, giving a
-    1-based row position) within each group, in ``order_cols`` order.
+def running_sums(df: DataFrame, group_cols: list[str], order_cols: list, weights: dict[str, Column],
+                 tie_break: bool = True) -> DataFrame:
+    """Add, per entry of ``weights`` (output name -> whole number), the inclusive running
+    sum within each group, in ``order_cols`` order.
 
-    Rows that tie on the order columns are ordered by a per-row id, so with the
-    default weight every row gets a distinct position. Works by range
-    partitioning on (group, order, id): each range partition computes local
-    running sums; the per-(partition, group) totals (at most partitions +
-    groups rows) give every partition its carry-in. The partition-tagged rows
-    are checkpointed so both uses agree on the partition ids."""
-    weight = F.lit(1) if weight is None else weight
+    Rows that tie on the order columns are ordered by a per-row id, unless ``tie_break`` is
+    off. Works by range partitioning on (group, order, id): each range partition computes
+    local running sums; the per-(partition, group) totals (at most partitions + groups rows)
+    give every partition its carry-in. The partition-tagged rows are checkpointed so both
+    uses agree on the partition ids."""
     order_exprs = [F.col(c) if isinstance(c, str) else c for c in order_cols]
-    t = df.withColumn("__w", weight.cast("long"))
+    number = {out: f"__w{i}" for i, out in enumerate(weights)}
+    t = df.withColumns({number[out]: w.cast("long") for out, w in weights.items()})
     if tie_break:
         t = t.withColumn("__rid", F.monotonically_increasing_id())
         order_exprs = order_exprs + [F.col("__rid")]
@@ -42,16 +41,22 @@ def running_sum(df: DataFrame, group_cols: list[str], order_cols: list, weight:
     # so the tagged rows are written once to the shared checkpoint folder.
     shared_dir(df.sparkSession)
     r = r.checkpoint(eager=True)
-    local = r.withColumn("__local", F.sum("__w").over(
-        W.partitionBy("__pid", *group_cols).orderBy(*order_exprs)
-        .rowsBetween(W.unboundedPreceding, W.currentRow)))
-    totals = r.groupBy("__pid", *group_cols).agg(F.sum("__w").alias("__total"))
-    carry = totals.withColumn("__carry", F.coalesce(F.sum("__total").over(
-        W.partitionBy(*group_cols).orderBy("__pid")
-        .rowsBetween(W.unboundedPreceding, -1)), F.lit(0))).drop("__total")
+    upto = W.partitionBy("__pid", *group_cols).orderBy(*order_exprs).rowsBetween(W.unboundedPreceding, W.currentRow)
+    local = r.withColumns({f"__local{w}": F.sum(w).over(upto) for w in number.values()})
+    totals = r.groupBy("__pid", *group_cols).agg(*[F.sum(w).alias(f"__total{w}") for w in number.values()])
+    earlier = W.partitionBy(*group_cols).orderBy("__pid").rowsBetween(W.unboundedPreceding, -1)
+    carry = totals.select("__pid", *group_cols, *[
+        F.coalesce(F.sum(f"__total{w}").over(earlier), F.lit(0)).alias(f"__carry{w}") for w in number.values()])
     joined = local.join(carry, on=["__pid", *group_cols], how="inner")
-    res = joined.withColumn(out, F.col("__carry") + F.col("__local"))
-    return res.drop("__w", "__rid", "__pid", "__local", "__carry")
+    return joined.select(*[c for c in df.columns if c not in weights],
+                         *[(F.col(f"__carry{w}") + F.col(f"__local{w}")).alias(out) for out, w in number.items()])
+
+
+def running_sum(df: DataFrame, group_cols: list[str], order_cols: list, weight: Column | None = None,
+                out: str = "running", tie_break: bool = True) -> DataFrame:
+    """One running sum, see ``running_sums``. With the default weight of 1 it is the
+    1-based position of each row in its group."""
+    return running_sums(df, group_cols, order_cols, {out: F.lit(1) if weight is None else weight}, tie_break)
 
 
 def average_ranks(df: DataFrame, group_cols: list[str], value_col: str, out: str = "rank") -> DataFrame:

@@ -137,6 +137,22 @@ def column_facts(df: DataFrame, exact_distinct: bool = True, numbers: bool = Fal
                           for f, t in _FACT_FIELDS]).orderBy("ordinal")
 
 
+def text_facts(cells: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """The facts that the classifiers need for many text columns at once, one per group of
+    ``keys`` in a table of cells. Each distinct value is tested once and weighted by how
+    often it occurs."""
+    counted = cells.groupBy(*keys, F.col(value).alias("__v")).agg(F.count(F.lit(1)).alias("__n"))
+    v, n = F.col("__v"), F.col("__n")
+    s = X.trim_space(v)
+    tests = {"non_null": v.isNotNull(), "n_bool": F.lower(s).isin(X.BOOLEAN_WORDS),
+             **{f"n_dp{i}": s.rlike(p) for i, p in enumerate(X.CLEANING_DATE_PREFIXES, start=1)},
+             "n_float": X.is_float_text(X.strip_number_text(v)), "n_date": X.parse_date_text(v).isNotNull(),
+             "n_anum": X.is_decimal_text(X.strip_number_text(v, percent=True))}
+    return counted.groupBy(*keys).agg(
+        F.sum(n).alias("rows"), F.count(v).alias("distinct_count"),
+        *[F.sum(F.when(test, n).otherwise(0)).alias(name) for name, test in tests.items()]).withColumn("kind", F.lit("string"))
+
+
 def cleaning_type() -> Column:
     """Cleaning-stage type over a facts row: numeric, text, date, boolean or mixed."""
     k = F.col("kind")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scour.operators import correlate, segment, stats, trend
+from scour.session import shared_dir
 from scour.sources.tables import STORE_MEASURES, read_table
 
 STORE_ORDER = ["day", "reported_at"]
@@ -57,7 +58,14 @@ def multicollinearity(spark, base_dir):
 def correlation_findings(spark, base_dir):
     notable = corr_pairs(spark, base_dir)
     return correlate.correlation_findings(
-        notable, correlate.multicollinearity(notable, STORE_MEASURES))
+        notable, correlate.multicollinearity(notable, STORE_MEASURES)).drop("coefficient")
+
+
+def spearman_findings(spark, base_dir):
+    """Correlation findings from ranks, which outliers don't sway."""
+    shared_dir(spark)
+    notable = correlate.notable_pairs(corr_spearman(spark, base_dir), STORE_MEASURES).checkpoint()
+    return correlate.correlation_findings(notable, correlate.multicollinearity(notable, STORE_MEASURES))
 
 
 def store_trends(spark, base_dir):

@@ -10,13 +10,11 @@ from pyspark.sql import functions as F
 from scour.functions import text as X
 from scour.operators import checks, clean, profile
 from scour.plans import steps
-from scour.sources.tables import EXPORT_LINEAGE, content_columns, read_table
+from scour.sources.tables import EXPORT_LINEAGE, MONEY_COLUMNS, content_columns, read_table
 
 # First row of a group of equal contents: earliest load, then file, then line.
 FIRST_LOADED = ["loaded_at", "source_file", "row_no"]
 KEYS = ["source_file", "row_no"]
-# Money columns of the export that the cleaning job parses.
-MONEY_COLUMNS = ["amount"]
 
 
 def export(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -110,6 +108,12 @@ def check_duplicates(spark, base_dir):
         "source_file", "row_no", "loaded_at", "first_source_file", "first_row_no")
 
 
+def duplicate_groups(spark, base_dir):
+    """Groups of export lines with the same content, to judge how files are exported again."""
+    df = export(spark, base_dir)
+    return checks.duplicate_groups(df, content_columns(df), FIRST_LOADED)
+
+
 def check_all(spark, base_dir):
     """All checks in one issue table; the table and its severity totals are written."""
     df = export(spark, base_dir)
@@ -151,8 +155,18 @@ def repair_text(spark, base_dir):
 
 
 def normalize_dates(spark, base_dir):
+    """Free-form order dates as ISO dates, month first where ambiguous."""
+    return _rewrite_dates(spark, base_dir, X.normalize_date_text("order_date"))
+
+
+def dates_given_format(spark, base_dir, input_format: str = "day/month/year"):
+    """Order dates that follow ``input_format`` as ISO dates; all other text stays."""
+    iso = X.date_in_format("order_date", input_format).cast("string")
+    return _rewrite_dates(spark, base_dir, F.coalesce(iso, "order_date"))
+
+
+def _rewrite_dates(spark, base_dir, out):
     df = export(spark, base_dir)
-    out = X.normalize_date_text("order_date")
     res = df.select("source_file", "row_no", F.col("order_date").alias("order_date_raw"),
                     out.alias("order_date"), (~out.eqNullSafe(F.col("order_date"))).alias("changed"))
     steps.record_changes(spark, "normalize_dates",
@@ -259,8 +273,8 @@ def fill_forward_backward(spark, base_dir):
     return f.select(*STORE_KEYS, "revenue_ffill", "revenue_bfill")
 
 
-def _record_outliers(spark, df, operation):
-    bounds = clean.iqr_bounds(df, "revenue")
+def _record_outliers(spark, df, operation, bounds_of=clean.iqr_bounds):
+    bounds = bounds_of(df, "revenue")
     marked = clean.with_bounds(df, bounds)
     steps.record_changes(spark, operation, [
         clean.change_record(marked, operation, "revenue", clean.is_outlier(df, "revenue"))])
@@ -273,6 +287,13 @@ def outlier_flag(spark, base_dir):
     return clean.flag_outliers(df, "revenue", bounds).select(*STORE_KEYS, "revenue", "revenue_is_outlier")
 
 
+def store_zscore_flag(spark, base_dir):
+    """Store revenue more than three standard deviations from its mean, flagged."""
+    df = _stores(spark, base_dir)
+    bounds = _record_outliers(spark, df, "flag_outliers", clean.zscore_bounds)
+    return clean.flag_outliers(df, "revenue", bounds).select(*STORE_KEYS, "revenue", "revenue_is_outlier")
+
+
 def outlier_remove(spark, base_dir):
     df = _stores(spark, base_dir)
     return clean.remove_outliers(df, "revenue", _record_outliers(spark, df, "remove_outliers"))

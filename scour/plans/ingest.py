@@ -8,10 +8,10 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from scour.operators import upsert
+from scour.operators import checks, upsert
 from scour.session import run_dir
 from scour.sources import uploads
-from scour.sources.tables import EXPORT_LINEAGE, ORDER_EXPORT, read_table
+from scour.sources.tables import EXPORT_LINEAGE, MONEY_COLUMNS, ORDER_EXPORT, read_table
 from scour.streaming import export_stream as ST
 
 ORDER_VERSION = ["loaded_at", "source_file", "row_no"]
@@ -42,6 +42,20 @@ def csv_ingest(spark, base_dir):
     return spark.read.parquet(f"{out}/cells")
 
 
+def file_cells_typed(spark, base_dir):
+    """Cell table of the uploads with every file's columns classified, numbers and dates
+    read; written to the shared folder and returned from there."""
+    from scour.plans import steps
+    out = steps.write(spark, "file_cells_typed", {"typed_cells": uploads.typed_cells(csv_ingest(spark, base_dir))})
+    return spark.read.parquet(f"{out}/typed_cells")
+
+
+def upload_profile(spark, base_dir):
+    """First look at every column of every uploaded file."""
+    header = uploads.column_names(uploads.decoded_lines(uploads.with_extension(_lines(spark, base_dir), ["csv"])))
+    return uploads.profile_uploads(header.select("file_name", "position", "column_name"), csv_ingest(spark, base_dir))
+
+
 def late_arrivals(spark, base_dir):
     return upsert.late_arrivals(read_table(spark, base_dir, "order_export"), 30)
 
@@ -79,7 +93,6 @@ def orders_upsert(spark, base_dir):
 
 
 def stream_clean_orders(spark, base_dir):
-    from scour.plans.cleaning import MONEY_COLUMNS
     out = run_dir(spark, "stream_clean_orders")
     table = ST.clean_stream(_export_stream(spark, base_dir), out, MONEY_COLUMNS)
     return spark.read.parquet(table).select(*ORDER_EXPORT.fieldNames())
@@ -95,5 +108,12 @@ def stream_dedup_orders(spark, base_dir):
 
 def stream_daily_revenue(spark, base_dir):
     out = run_dir(spark, "stream_daily_revenue")
-    updates = ST.daily_totals_stream(_export_stream(spark, base_dir), out)
-    return ST.current_totals(spark, updates).select("order_day", "lines", "amount_lines", "total_amount")
+    updates = ST.totals_stream(upsert.daily_totals(_export_stream(spark, base_dir)), out)
+    return ST.current_totals(spark, updates, ["order_day"]).select("order_day", "lines", "amount_lines", "total_amount")
+
+
+def stream_file_quality(spark, base_dir):
+    """Running quality counts per export file while its lines arrive."""
+    out = run_dir(spark, "stream_file_quality")
+    updates = ST.totals_stream(checks.file_quality(_export_stream(spark, base_dir)), out)
+    return ST.current_totals(spark, updates, ["source_file"])

@@ -17,13 +17,14 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scour.functions import text as X
 from scour.operators import analyze as AZ
-from scour.operators import chartdata, checks, clean, correlate, findings as FD, profile
+from scour.operators import chartdata, checks, clean, correlate, findings as FD, profile, segment, stats, trend
 from scour.operators.runs import CRITICAL_STAGES, STAGES
-from scour.plans.cleaning import FIRST_LOADED, KEYS, MONEY_COLUMNS
-from scour.session import run_dir
+from scour.plans.cleaning import FIRST_LOADED, KEYS
+from scour.session import run_dir, shared_dir
 from scour.sources import results as R
-from scour.sources.tables import EXPORT_LINEAGE, RUN_LOG, read_table
+from scour.sources.tables import EXPORT_CATEGORIES, EXPORT_LINEAGE, EXPORT_MEASURES, MONEY_COLUMNS, RUN_LOG, read_table
 
 
 def _write(df: DataFrame, path: str) -> str:
@@ -61,6 +62,30 @@ def clean_export_job(spark, base_dir):
     return spark.read.parquet(paths["cleaned"])
 
 
+def fix_all_job(spark, base_dir):
+    """Cleaning stage with every issue fixed: automatic fixes, ISO dates, missing categories
+    named, repeated content removed, unusual amounts flagged. Writes the table, one change log
+    and before/after metrics; returns the table as written."""
+    out = run_dir(spark, "fix_all_job")
+    export = read_table(spark, base_dir, "order_export")
+    cleaned = clean.clean_automatic(export, MONEY_COLUMNS)
+    iso = X.normalize_date_text("order_date")
+    filled = clean.fill_constant(cleaned.withColumn("order_date", iso), dict.fromkeys(EXPORT_CATEGORIES, "Unknown"))
+    content = [c for c in filled.columns if c not in EXPORT_LINEAGE]
+    kept = spark.read.parquet(_write(checks.first_of_groups(filled, content, FIRST_LOADED, EXPORT_LINEAGE).select(filled.columns),
+                                     f"{out}/without_duplicates"))
+    fixed = spark.read.parquet(_write(clean.flag_outliers(kept, "amount", clean.iqr_bounds(kept, "amount")), f"{out}/cleaned"))
+    decided = clean.change_records(cleaned, [
+        ("normalize_dates", "order_date", ~iso.eqNullSafe(F.col("order_date"))),
+        *[("fill_missing_custom", c, F.col(c).isNull()) for c in EXPORT_CATEGORIES]])
+    removed = spark.createDataFrame([("remove_duplicates", None, export.count() - kept.count(), "user")], clean.CHANGE_LOG_COLUMNS)
+    flagged = clean.change_record(fixed, "flag_outliers", "amount", F.col("amount_is_outlier"))
+    log = reduce(DataFrame.unionByName, [clean.change_log(export, MONEY_COLUMNS), decided, removed, flagged])
+    _write(log.where(F.col("affected_count") > 0), f"{out}/change_log")
+    _write(clean.before_after(export, fixed), f"{out}/before_after")
+    return fixed
+
+
 # ------------------------------------------------------------- analysis ---
 
 def run_analysis(spark: SparkSession, df: DataFrame, out: str, run_id: int, source_file: str,
@@ -82,9 +107,53 @@ def analyze_job(spark, base_dir):
     return R.findings(spark, out)
 
 
+def analyze_export(spark, base_dir):
+    """Analysis stage on the cleaned order export. Saves findings, statistics, correlations,
+    trends and segments as one result set; returns the findings, one row each."""
+    out = run_dir(spark, "analyze_export")
+    cleaned = clean.clean_automatic(read_table(spark, base_dir, "order_export"), MONEY_COLUMNS)
+    measures = EXPORT_MEASURES
+    shared_dir(spark)
+    data = spark.read.parquet(_write(cleaned.select(
+        *FIRST_LOADED, *measures, *[F.lower(c).alias(c) for c in EXPORT_CATEGORIES]), f"{out}/input"))
+    # days count from the first load that has the measure
+    starts = data.agg(*[F.min(F.when(profile.present(data, m).isNotNull(), F.col("loaded_at"))).alias(f"start_{m}") for m in measures])
+    dated = data.crossJoin(F.broadcast(starts))
+    days = {m: F.timestamp_diff("DAY", F.col(f"start_{m}"), F.col("loaded_at")) for m in measures}
+
+    notable = correlate.notable_pairs(correlate.pearson_matrix(data, measures), measures).checkpoint()
+    trends = trend.trends(dated, [], "loaded_at", measures, FIRST_LOADED, days).checkpoint()
+    seasonal = trend.seasonality(dated, [], "loaded_at", measures, FIRST_LOADED, days=days).checkpoint()
+    segments = segment.segment_table(data, EXPORT_CATEGORIES, measures)
+
+    r2, none = F.col("r_squared"), F.lit(None).cast("string")
+    row = lambda df, category, kind, column1, column2, value, confidence, actionable: df.select(
+        category.alias("category"), kind.alias("kind"), column1.alias("column1"), column2.alias("column2"), "importance",
+        value.cast("double").alias("value"), confidence.alias("confidence"), actionable.alias("actionable"))
+    col = F.col
+    found = reduce(DataFrame.union, [
+        row(stats.anomalies(data, measures), F.when(col("finding") == "extreme_values", "anomaly").otherwise("statistic"),
+            col("finding"), col("column_name"), none, col("value"), col("confidence"), F.lit(True)),
+        row(correlate.correlation_findings(notable, correlate.multicollinearity(notable, measures)), F.lit("correlation"),
+            col("kind"), col("column1"), col("column2"), col("coefficient"), col("confidence"), col("actionable")),
+        row(trend.trend_findings(trends, seasonal).join(trends.select(col("measure").alias("column_name"), "r_squared"), "column_name"),
+            F.lit("trend"), col("kind"), col("column_name"), F.lit("loaded_at"), F.when(col("kind") == "trend", r2),
+            col("confidence"), col("actionable")),
+        row(segment.segment_findings(data, EXPORT_CATEGORIES, measures), F.lit("segment"), F.lit("segment"),
+            col("segment_column"), col("metric_column"), col("eta_squared"), F.least(F.lit(0.95), 0.5 + col("eta_squared")),
+            col("importance") != "low")])
+    found = spark.read.parquet(_write(found, f"{out}/findings"))
+    result = {"findings": AZ.described(found), "stats": stats.describe(data, measures), "correlations": notable,
+              "trends": AZ.trend_table(trends, seasonal, "loaded_at"), "segments": AZ.effect_table(segments, segment.effects(segments))}
+    for name, table in AZ.saved_tables(result, 1, "order_export", "deep_dive", data.count(), len(cleaned.columns),
+                                       f"{out}/saved_findings.parquet").items():
+        _write(table, f"{out}/{name}.parquet")
+    return found.select("category", "kind", "column1", "column2", "importance", "value")
+
+
 # -------------------------------------------------------- visualization ---
 
-def chart_data(df: DataFrame, rec) -> DataFrame | None:
+def chart_data(df: DataFrame, rec) -> DataFrame:
     """The data behind one recommended chart."""
     kind, x, y, color, cols = rec.chart_type, rec.x_column, rec.y_column, rec.color_column, rec.columns
     if kind == "line":
@@ -104,25 +173,15 @@ def chart_data(df: DataFrame, rec) -> DataFrame | None:
         return chartdata.histogram(df, x)
     if kind == "pie":
         return chartdata.pie_shares(df, x)
-    return None
+    raise ValueError(f"unknown chart type {kind}")
 
 
 def run_charts(spark: SparkSession, df: DataFrame, out: str, limit: int = 8) -> str:
     """Recommend charts for ``df``, write each chart's data and the chart
     metadata table; returns the metadata path."""
-    cands = chartdata.chart_candidates(spark, chartdata.column_classes(df))
-    rec = chartdata.recommend(cands, limit)
-    picked = cands.join(rec.select("ord", "rank", "columns_used"), "ord").orderBy("rank").collect()
-    rows = []
-    for r in picked:
-        data = chart_data(df, r)
-        path = f"{out}/charts/{r['rank']:02d}_{r.chart_type}"
-        if data is not None:
-            _write(data, path)
-        rows.append((r["rank"], r.chart_type, list(r.columns_used), path if data is not None else None))
-    meta = spark.createDataFrame(rows, "rank int, chart_type string, columns_used array<string>, file string")
-    meta = chartdata.chart_metadata(meta).join(meta.select("rank", "file"), "rank")
-    return _write(meta, f"{out}/chart_metadata")
+    picked = chartdata.picked_charts(chartdata.chart_candidates(spark, chartdata.column_classes(df)), limit)
+    files = {r["rank"]: _write(chart_data(df, r), f"{out}/charts/{r['rank']:02d}_{r.chart_type}") for r in picked}
+    return _write(chartdata.chart_metadata(spark, picked, files), f"{out}/chart_metadata")
 
 
 def chart_job(spark, base_dir):
@@ -130,15 +189,23 @@ def chart_job(spark, base_dir):
     return spark.read.parquet(run_charts(spark, read_table(spark, base_dir, "store_daily"), out))
 
 
+def report_charts(spark, base_dir):
+    """The report's section on the charts of the store figures, from the metadata that the
+    visualization stage wrote."""
+    return chartdata.report_charts(chart_job(spark, base_dir))
+
+
 # --------------------------------------------------------------- report ---
 
 REPORT_SCHEMA = "run_id bigint, style string, section string, rank int, title string, text string"
 
 
-def report_sections(spark: SparkSession, saved_dir: str, styles: DataFrame | None = None) -> DataFrame:
+def report_sections(spark: SparkSession, saved_dir: str, styles: DataFrame | None = None,
+                    charts: DataFrame | None = None) -> DataFrame:
     """Report content per run and audience style, as rows (run, style,
     section, rank, title, text): headline, styled findings, recommendations,
-    data-quality notes and the section counts."""
+    data-quality notes, the section counts and, from the section rows of
+    ``charts`` (with run_id), the charts that were made."""
     f = R.findings(spark, saved_dir)
     st = R.stats(spark, saved_dir)
     trends = R.saved(spark, saved_dir, "saved_trends")
@@ -155,7 +222,14 @@ def report_sections(spark: SparkSession, saved_dir: str, styles: DataFrame | Non
     notes = FD.report_quality_notes(st).join(styles, "run_id").select(
         "run_id", "style", F.lit("data_quality").alias("section"), "rank", "column_name",
         F.concat(F.format_number("missing_pct", 1), F.lit("% missing")))
-    parts = [head, view, recs, notes]
+    counts = FD.report_sections(f, R.saved(spark, saved_dir, "saved_correlations"), trends, R.saved(spark, saved_dir, "saved_segments"))
+    listed = F.array(*[F.struct(F.lit(c).alias("title"), F.col(c).cast("string").alias("text")) for c in counts.columns[1:]])
+    contents = counts.join(styles, "run_id").select("run_id", "style", F.posexplode(listed).alias("p", "c")).select(
+        "run_id", "style", F.lit("contents").alias("section"), (F.col("p") + 1).alias("rank"), "c.title", "c.text")
+    parts = [head, view, recs, notes, contents]
+    if charts is not None:
+        parts.append(charts.join(styles, "run_id").select("run_id", "style", F.lit("charts").alias("section"), "position",
+                                                          "title", "description"))
     cols = ["run_id", "style", "section", "rank", "title", "text"]
     return reduce(DataFrame.union, [p.toDF(*cols) for p in parts])
 
@@ -229,11 +303,15 @@ def full_run(spark, base_dir, depth: str = "standard", style: str = "business"):
         return state["analysis"]
 
     def visualization():
-        return run_charts(spark, spark.read.parquet(state["cleaning"]), f"{out}/visualization")
+        state["charts"] = run_charts(spark, spark.read.parquet(state["cleaning"]), f"{out}/visualization")
+        return state["charts"]
 
     def report():
         styles = spark.createDataFrame([(run_id, style)], "run_id bigint, style string")
-        return _write(report_sections(spark, state["analysis"], styles), f"{out}/report")
+        charts = None
+        if "charts" in state:
+            charts = chartdata.report_charts(spark.read.parquet(state["charts"])).withColumn("run_id", F.lit(run_id))
+        return _write(report_sections(spark, state["analysis"], styles, charts), f"{out}/report")
 
     def summary():
         return _write(summary_rows(spark, state["analysis"]), f"{out}/summary")

@@ -79,5 +79,10 @@ def run_manifest(spark, base_dir, audit_table: str | None = None):
     return records
 
 
+def run_comparison(spark, base_dir):
+    """How each column's mean changed since the file's last analysis."""
+    return runs.compare_runs(R.saved(spark, base_dir, "saved_results"), R.saved(spark, base_dir, "saved_stats"))
+
+
 def latest_run_per_source(spark, base_dir):
     return runs.latest_run_per_source(read_table(spark, base_dir, "run_log"))

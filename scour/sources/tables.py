@@ -76,6 +76,12 @@ SCHEMAS: dict[str, T.StructType] = {
 STORE_MEASURES = ["revenue", "visitors", "transactions", "returns_amount",
                   "marketing_spend", "staff_hours", "temperature_c"]
 
+# Money columns of the order export that cleaning parses, and, once cleaned, its measures
+# and category columns.
+MONEY_COLUMNS = ["amount"]
+EXPORT_MEASURES = ["amount", "quantity", "unit_price", "discount"]
+EXPORT_CATEGORIES = ["status", "region", "category"]
+
 # Columns of an export line that describe where and when it was loaded, not
 # what it says; everything else is "content".
 EXPORT_LINEAGE = ["source_file", "row_no", "loaded_at"]

@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scour.functions import text as X
+from scour.operators.ordering import top_k_per_group
+from scour.operators.profile import analysis_type, cleaning_type, text_facts
 
 SUPPORTED_EXTENSIONS = ["csv", "xlsx", "xls"]
 # Field texts read as missing when a file is parsed (pandas' default NA strings).
@@ -103,13 +105,21 @@ def header_names(lines: DataFrame) -> DataFrame:
                         (F.col("final_name") != F.col("original")).alias("changed"))
 
 
+def column_names(decoded: DataFrame) -> DataFrame:
+    """Header of each file as column names: repeats get '.1', '.2'."""
+    return _suffix_repeats(header_cells(decoded), "original", "column_name", ".%d")
+
+
+def with_extension(lines: DataFrame, extensions: list[str]) -> DataFrame:
+    return lines.where(X.file_extension(F.col("file_name")).isin(list(extensions)))
+
+
 def cells(lines: DataFrame, extensions: list[str] = ("csv",)) -> DataFrame:
     """Long cell table of the readable files: one row per data line and header
     position, named by the header (repeats get '.1', '.2'); missing trailing
     fields and the NA texts give null."""
-    ext = X.file_extension(F.col("file_name"))
-    dec = decoded_lines(lines.where(ext.isin(list(extensions))))
-    header = _suffix_repeats(header_cells(dec), "original", "column_name", ".%d")
+    dec = decoded_lines(with_extension(lines, extensions))
+    header = column_names(dec)
     names = header.groupBy("file_name").agg(
         F.array_sort(F.collect_list(F.struct("position", "column_name"))).alias("header"))
     data = dec.where((F.col("line_no") > 1) & (F.col("bytes") > 0)).select(
@@ -121,3 +131,30 @@ def cells(lines: DataFrame, extensions: list[str] = ("csv",)) -> DataFrame:
     value = F.when((value == "") | value.isin(NA_VALUES), F.lit(None).cast("string")).otherwise(value)
     return long.select("file_name", "row_no", F.col("h.position").alias("position"),
                        F.col("h.column_name").alias("column_name"), value.alias("value"))
+
+
+COLUMN = ["file_name", "position"]
+
+
+def profile_uploads(header: DataFrame, cells: DataFrame, samples: int = 5) -> DataFrame:
+    """Per file and header position: cells, missing and distinct values, inferred type and
+    the first ``samples`` values in line order. Columns without data lines are listed too."""
+    facts = text_facts(cells, COLUMN, "value").withColumn("inferred_type", cleaning_type())
+    first = top_k_per_group(cells.where(F.col("value").isNotNull()).select(*COLUMN, "row_no", "value"), COLUMN, ["row_no"], samples)
+    shown = first.groupBy(*COLUMN).agg(F.array_sort(F.collect_list(F.struct("rank", "value"))).alias("first"))
+    count = lambda c: F.coalesce(c, F.lit(0)).cast("long")
+    return header.join(facts, COLUMN, "left").join(shown, COLUMN, "left").select(
+        *COLUMN, "column_name", count(F.col("rows")).alias("total_count"),
+        count(F.col("rows") - F.col("non_null")).alias("missing_count"), count(F.col("distinct_count")).alias("distinct_count"),
+        F.coalesce("inferred_type", F.lit("text")).alias("inferred_type"),
+        F.coalesce(F.transform("first", lambda x: x["value"]), F.array().cast("array<string>")).alias("sample_values"))
+
+
+def typed_cells(cells: DataFrame) -> DataFrame:
+    """The cell table with each file's columns classified, and the numbers of numeric and
+    the dates of date columns read."""
+    types = text_facts(cells, COLUMN, "value").select(*COLUMN, analysis_type().alias("column_type"))
+    is_a = lambda kind, value: F.when(F.col("column_type") == kind, value)
+    return cells.join(types, COLUMN).select(
+        "file_name", "row_no", "position", "column_name", "value", "column_type",
+        is_a("numeric", X.to_number("value")).alias("number_value"), is_a("date", X.parse_date_text("value")).alias("date_value"))

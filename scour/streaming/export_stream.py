@@ -11,9 +11,9 @@ or repeating a file:
   its own first copies, drops contents already kept by earlier batches (the
   kept table is the set of seen contents) and writes its partition of the
   table idempotently (a replayed batch overwrites its own partition).
-* ``daily_totals_stream``: running totals per order day in the state store,
-  late lines included; each batch's updated days are appended as a new version
-  and the table view takes the latest version of every day.
+* ``totals_stream``: running totals per key (an order day, an export file) in the
+  state store, late lines included; each batch's updated keys are appended as a new
+  version and the table view takes the latest version of every key.
 * ``upsert_stream``: latest version of every order merged batch by batch into a
   versioned current-state table; lines without a key go to a quarantine table.
 """
@@ -83,11 +83,10 @@ def dedup_stream(stream: DataFrame, out_dir: str, content: list[str], order: lis
     return table
 
 
-def daily_totals_stream(stream: DataFrame, out_dir: str, available_now: bool = True) -> str:
-    """Maintain lines, lines with an amount and total amount per order day;
-    returns the path of the versioned updates table."""
+def totals_stream(totals: DataFrame, out_dir: str, available_now: bool = True) -> str:
+    """Maintain ``totals``, an aggregate over a stream; returns the path of the versioned
+    updates table."""
     updates = f"{out_dir}/updates"
-    totals = upsert.daily_totals(stream)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         (batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
@@ -98,10 +97,9 @@ def daily_totals_stream(stream: DataFrame, out_dir: str, available_now: bool = T
     return updates
 
 
-def current_totals(spark: SparkSession, updates: str) -> DataFrame:
-    """Latest version of every day's totals."""
-    u = spark.read.parquet(updates)
-    return upsert.latest_per_key(u, ["order_day"], ["batch_id"]).drop("batch_id")
+def current_totals(spark: SparkSession, updates: str, key: list[str]) -> DataFrame:
+    """Latest version of every key's totals."""
+    return upsert.latest_per_key(spark.read.parquet(updates), key, ["batch_id"]).drop("batch_id")
 
 
 def upsert_stream(stream: DataFrame, out_dir: str, key: list[str], version: list[str],

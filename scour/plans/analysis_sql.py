@@ -241,6 +241,22 @@ SELECT s.store_code, s.n, best.name IS NOT NULL AS detected, best.name AS period
 FROM s LEFT JOIN best USING (store_code)
 """
 
+REVENUE_FAR_FROM_MEAN_SQL = f"""
+SELECT store_code, day, reported_at, revenue,
+       coalesce(n >= 10 AND s > 0 AND (v < m - 3 * s OR v > m + 3 * s), false) AS revenue_is_outlier
+FROM (SELECT *, {_v("revenue")} AS v FROM store_daily),
+     (SELECT avg(v) AS m, stddev_samp(v) AS s, count(v) AS n FROM (SELECT {_v("revenue")} AS v FROM store_daily))
+"""
+
+REVENUE_VISITORS_GRID_SQL = f"""
+WITH p AS (SELECT * FROM (SELECT {_v("visitors")} AS x, {_v("revenue")} AS y FROM store_daily) WHERE x IS NOT NULL AND y IS NOT NULL),
+e AS (SELECT min(x) AS x0, max(x) AS x1, min(y) AS y0, max(y) AS y1 FROM p)
+SELECT CASE WHEN x1 = x0 THEN 0 WHEN x = x1 THEN 49 ELSE floor(50 * (x - x0) / (x1 - x0)) END::INT AS x_bin,
+       CASE WHEN y1 = y0 THEN 0 WHEN y = y1 THEN 49 ELSE floor(50 * (y - y0) / (y1 - y0)) END::INT AS y_bin,
+       count(*) AS points, avg(x) AS x_mean, avg(y) AS y_mean
+FROM p, e GROUP BY 1, 2
+"""
+
 REFERENCE_SQL = {
     "describe_numeric": DESCRIPTIVE_STATS_SQL,
     "normality": NORMALITY_TEST_SQL,
@@ -264,4 +280,6 @@ REFERENCE_SQL = {
     "late_arrivals": LATE_LINES_SQL,
     "stream_daily_revenue": DAY_TOTALS_SQL,
     "store_seasonality": STORE_SEASONALITY_SQL,
+    "store_zscore_flag": REVENUE_FAR_FROM_MEAN_SQL,
+    "chart_scatter_points": REVENUE_VISITORS_GRID_SQL,
 }

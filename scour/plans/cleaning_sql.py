@@ -300,6 +300,55 @@ SELECT source_file, sum(n) AS row_count,
 FROM i GROUP BY source_file
 """
 
+REPEATED_CONTENTS_SQL = f"""
+SELECT first.source_file AS first_source_file, first.row_no AS first_row_no, group_size, first_loaded_at, last_loaded_at,
+       len(source_files) AS file_count, source_files
+FROM (SELECT min({{'loaded_at': loaded_at, 'source_file': source_file, 'row_no': row_no}}) AS first, count(*) AS group_size,
+             min(loaded_at) AS first_loaded_at, max(loaded_at) AS last_loaded_at,
+             list_sort(list(DISTINCT source_file)) AS source_files
+      FROM order_export GROUP BY {_PART} HAVING count(*) > 1)
+"""
+
+DAY_FIRST_DATES_SQL = f"""
+SELECT source_file, row_no, order_date AS order_date_raw, coalesce(iso, order_date) AS order_date,
+       coalesce(iso <> order_date, false) AS changed
+FROM (SELECT *, CASE WHEN regexp_full_match({_trim("order_date")}, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}')
+                     THEN strftime(try_strptime({_trim("order_date")}, '%d/%m/%Y'), '%Y-%m-%d') END AS iso FROM order_export)
+"""
+
+# The export after the automatic fixes.
+_CLEANED = f"""(SELECT * REPLACE ({money_sql("amount")} AS amount) FROM (SELECT {", ".join(
+    f"{_repair(_trim(c))} AS {c}" if c in _STRINGS else c for c in _ALL)} FROM order_export))"""
+
+CLEANED_CATEGORY_DATA_SQL = f"""
+WITH c AS {_CLEANED},
+l AS ({" UNION ALL ".join(f"SELECT '{g}' AS category_column, {g} AS category_value, '{m}' AS measure, CASE WHEN NOT isnan({m}::DOUBLE) THEN {m}::DOUBLE END AS v FROM c WHERE {g} IS NOT NULL"
+                           for g in ("status", "region", "category") for m in ("amount", "quantity", "unit_price", "discount"))}),
+g AS (SELECT category_column, category_value, measure, count(v) AS value_count, coalesce(sum(v), 0) AS total, avg(v) AS mean
+      FROM l GROUP BY ALL)
+SELECT *, total / nullif(sum(total) OVER (PARTITION BY category_column, measure), 0) AS share FROM g
+"""
+
+ALL_FIXES_SQL = f"""
+WITH f AS (SELECT * REPLACE (coalesce(strftime({date_sql("order_date")}, '%Y-%m-%d'), order_date) AS order_date,
+                             coalesce(status, 'Unknown') AS status, coalesce(region, 'Unknown') AS region,
+                             coalesce(category, 'Unknown') AS category) FROM {_CLEANED}),
+k AS (SELECT * FROM f QUALIFY row_number() OVER (PARTITION BY {_PART} ORDER BY loaded_at, source_file, row_no) = 1),
+q AS (SELECT quantile_cont(amount, 0.25) AS q1, quantile_cont(amount, 0.75) AS q3, count(amount) AS n FROM k)
+SELECT {", ".join(_ALL)},
+       coalesce(n >= 10 AND (amount < q1 - 1.5 * (q3 - q1) OR amount > q3 + 1.5 * (q3 - q1)), false) AS amount_is_outlier
+FROM k, q
+"""
+
+FILE_QUALITY_SQL = f"""
+SELECT source_file, count(*) AS lines, sum({" + ".join(f"({_missing(c)})::INT" for c in _ALL)}) AS missing_values,
+       sum({" + ".join(f"coalesce(regexp_matches({c}, '^{_WS}|{_WS}$'), false)::INT" for c in _STRINGS)}) AS padded_values,
+       sum({" + ".join(f"coalesce({_has_mojibake(c)}, false)::INT" for c in _STRINGS)}) AS misread_values,
+       count(*) FILTER (WHERE amount IS NOT NULL AND {money_sql("amount")} IS NULL) AS unread_amounts,
+       count(*) FILTER (WHERE order_date IS NOT NULL AND {date_sql("order_date")} IS NULL) AS unread_dates
+FROM order_export GROUP BY source_file
+"""
+
 REFERENCE_SQL = {
     "check_missing": MISSING_VALUES_SQL,
     "check_whitespace": EDGE_WHITESPACE_SQL,
@@ -323,4 +372,9 @@ REFERENCE_SQL = {
     "fill_mode_zero_custom": CONSTANT_FILLS_SQL,
     "fill_down_region": REGION_FILL_DOWN_SQL,
     "row_ranges": AMBIGUOUS_DATE_RANGES_SQL,
+    "duplicate_groups": REPEATED_CONTENTS_SQL,
+    "dates_given_format": DAY_FIRST_DATES_SQL,
+    "chart_category_data": CLEANED_CATEGORY_DATA_SQL,
+    "fix_all_job": ALL_FIXES_SQL,
+    "stream_file_quality": FILE_QUALITY_SQL,
 }

@@ -243,6 +243,19 @@ SELECT file_name, extension, line_count, byte_count, data_lines,
 FROM e
 """
 
+MEAN_CHANGES_SQL = """
+WITH m AS (SELECT run_id, column_name, source_file, created_at, CASE WHEN NOT isnan(mean) THEN mean END AS mean
+           FROM (SELECT DISTINCT * FROM saved_stats) JOIN (SELECT DISTINCT * FROM saved_results) USING (run_id)),
+p AS (SELECT *, last_value(CASE WHEN mean IS NOT NULL THEN {'id': run_id, 'mean': mean} END IGNORE NULLS) OVER (
+                    PARTITION BY source_file, column_name ORDER BY created_at, run_id
+                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS previous FROM m),
+c AS (SELECT *, 100 * (mean - previous.mean) / nullif(abs(previous.mean), 0) AS change_pct FROM p)
+SELECT run_id, column_name, source_file, mean, previous.id AS previous_run_id, previous.mean AS previous_mean, change_pct,
+       CASE WHEN change_pct > 10 THEN 'good' WHEN change_pct < -10 THEN 'critical' WHEN change_pct < 0 THEN 'warning'
+            ELSE 'neutral' END AS status
+FROM c
+"""
+
 REFERENCE_SQL = {
     "results_load": FINDINGS_WITH_DEFAULTS_SQL,
     "stats_load": STATS_AS_NUMBERS_SQL,
@@ -260,4 +273,5 @@ REFERENCE_SQL = {
     "latest_run_per_source": LATEST_RUNS_SQL,
     "encoding_pick": FILE_ENCODINGS_SQL,
     "file_audit": FILE_AUDIT_SQL,
+    "run_comparison": MEAN_CHANGES_SQL,
 }

@@ -11,6 +11,7 @@ directly.
 from __future__ import annotations
 
 import os
+import re
 from functools import lru_cache
 from itertools import islice
 
@@ -19,6 +20,10 @@ import numpy as np
 SEPARATOR = "<|endoftext|>"
 # Distinct units kept per Python worker, at about 250 bytes each.
 MAX_UNITS = 1_000_000
+# Units tokenized in one text; the library's time per unit grows with longer texts.
+JOINED_UNITS = 50
+# A space with white space, or an end of the text, on both sides.
+LONGER_BLANK = re.compile(r" (?!\S)(?<!\S )")
 
 
 class _Numbers(dict):
@@ -52,7 +57,6 @@ class TextEncoder:
         self.numbers = _Numbers()
         self.ids = np.empty(0, np.uint32)
         self.starts = self.lengths = np.empty(0, np.int64)
-        self.blank_start = self.blank_end = np.empty(0, bool)
 
     def _direct(self, text: str) -> np.ndarray:
         return np.array(self.plain.encode(text, add_special_tokens=False).ids, np.uint32)
@@ -62,8 +66,8 @@ class TextEncoder:
         unit, which has no space before it."""
         texts = [u[0] if isinstance(u, tuple) else " " + u for u in new]
         ids, lengths = [np.empty(0, np.uint32)], [np.empty(0, np.int64)]
-        for i in range(0, len(texts), 500):
-            part = texts[i:i + 500]
+        for i in range(0, len(texts), JOINED_UNITS):
+            part = texts[i:i + JOINED_UNITS]
             if any(SEPARATOR in t for t in part):
                 each = [self._direct(t) for t in part]
                 ids += each
@@ -78,9 +82,6 @@ class TextEncoder:
         self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(lengths) - lengths])
         self.lengths = np.concatenate([self.lengths, lengths])
         self.ids = np.concatenate([self.ids, *ids])
-        bare = [u[0] if isinstance(u, tuple) else u for u in new]
-        self.blank_start = np.concatenate([self.blank_start, [not u or u[0].isspace() for u in bare]])
-        self.blank_end = np.concatenate([self.blank_end, [not u or u[-1].isspace() for u in bare]])
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of each text, without special tokens."""
@@ -94,7 +95,7 @@ class TextEncoder:
             self._add(list(islice(self.numbers, known, None)))
         out = []
         for text, u in zip(texts, units, strict=True):
-            if self.spaces_count and (self.blank_end[u[:-1]] & self.blank_start[u[1:]]).any():
+            if self.spaces_count and LONGER_BLANK.search(text):
                 out.append(self._direct(text))
             else:
                 out.append(self.ids[ranges(self.starts[u], self.lengths[u])])

@@ -69,14 +69,11 @@ def resume_point(spark, base_dir):
     return spark.read.parquet(f"{out}/resume")
 
 
-def run_manifest(spark, base_dir, audit_table: str | None = None):
-    """Run records, appended to the run audit table (``audit_table`` or a
-    fresh one below the shared folder) and returned."""
-    from scour.session import run_dir
+def run_manifest(spark, base_dir):
+    """Run records, appended to the run audit log in the shared folder and returned."""
+    from scour.plans import steps
     records = runs.run_manifest(read_table(spark, base_dir, "run_log"))
-    table = audit_table or f"{run_dir(spark, 'run_manifest')}/run_audit"
-    records.write.mode("append").parquet(table)
-    return records
+    return spark.read.schema(records.schema).parquet(steps.append(spark, "run_audit", "run_manifest", records))
 
 
 def run_comparison(spark, base_dir):

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from scour.operators import upsert
-from scour.plans import charts, cleaning, ingest, jobs
+from scour.plans import charts, cleaning, ingest, jobs, results, steps
 from scour.session import run_dir
 from scour.sources.tables import ORDER_EXPORT
 from scour.streaming import export_stream as ST
@@ -84,3 +84,25 @@ def test_store_days_can_be_merged_again_and_again(spark, odd):
     table = f"{run_dir(spark, 'test')}/store_day"
     counts = [ingest.store_daily_upsert(spark, odd, table).count() for _ in range(3)]
     assert counts[0] == counts[1] == counts[2] > 0
+
+
+def test_runs_append_to_one_log(spark, root):
+    def runs(log, job):
+        table = spark.read.parquet(steps.log_table(spark, log)).where(F.col("job") == job)
+        return [(r.run, r["count"]) for r in table.groupBy("run").count().collect()]
+
+    base_dir = f"{root}/sf0.001"
+    missing = cleaning.export(spark, base_dir).where("customer_ref is null").count()
+    cleaning.drop_missing_customer(spark, base_dir)
+    earlier = len(runs("change_log", "drop_missing_customer"))
+    cleaning.drop_missing_customer(spark, base_dir)
+    cleaning.dedup_orders(spark, base_dir)
+    assert len(runs("change_log", "drop_missing_customer")) == earlier + 1
+    assert runs("change_log", "dedup_orders")
+    logged = spark.read.parquet(steps.log_table(spark, "change_log")).where("operation = 'drop_missing'")
+    assert {r.affected_count for r in logged.where("job = 'drop_missing_customer'").collect()} >= {missing}
+
+    records = results.run_manifest(spark, base_dir).count()
+    results.run_manifest(spark, base_dir)
+    assert {n for _, n in runs("run_audit", "run_manifest")} >= {records}
+    assert len(runs("run_audit", "run_manifest")) >= 2

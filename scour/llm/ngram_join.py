@@ -44,7 +44,7 @@ def _size_classes() -> np.ndarray:
 
 def signatures(sets: list[np.ndarray], percent: int) -> list[np.ndarray]:
     """Hashes by which sets meet: any two different sets that share at least
-    ``percent`` (81 or more) of their union have one in common.
+    ``percent`` (80 or more) of their union have one in common.
 
     In a class with sizes below u, such sets differ in at most h = (100 - percent) /
     (100 + percent) * 2 (u - 1) shingles. With h + 1 + s parts, 1 + s parts are equal.

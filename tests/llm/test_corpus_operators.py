@@ -66,13 +66,22 @@ def test_near_copies_match_all_pairs(docs, rows, block_shingles):
     assert found == {i: (len(s), least[i]) for i, s in sets.items()}
 
 
-def test_similar_sets_always_meet():
+@pytest.mark.parametrize("percent", [90, 80])
+def test_similar_sets_always_meet(percent):
     rng = np.random.default_rng(1)
     for n in [*range(1, 60), *range(60, 900, 40)] * 12:
         a = np.unique(rng.integers(0, 2 ** 63, n, dtype=np.uint64))
-        b = np.unique(np.concatenate([a[rng.integers(0, n // 10 + 1):], rng.integers(0, 2 ** 63, n // 40, dtype=np.uint64)]))
-        if 100 * len(np.intersect1d(a, b)) >= 90 * len(np.union1d(a, b)):
-            assert len(np.intersect1d(*ngram_join.signatures([a, b], 90))), n
+        most = n * (100 - percent) // 100
+        b = np.unique(np.concatenate([a[rng.integers(0, most + 1):], rng.integers(0, 2 ** 63, n // 40, dtype=np.uint64)]))
+        if 100 * len(np.intersect1d(a, b)) >= percent * len(np.union1d(a, b)):
+            assert len(np.intersect1d(*ngram_join.signatures([a, b], percent))), n
+
+
+def test_pipeline_drops_copies_with_text_appended(spark):
+    words = [f"word{i}" for i in range(200)]
+    texts = [" ".join(words), " ".join([*words, *(f"more{i}" for i in range(30))]), " ".join(reversed(words))]
+    docs = spark.createDataFrame([(i, t, None, None, None) for i, t in enumerate(texts)], SCHEMA)
+    assert {r.doc_id for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()} == {0, 2}
 
 
 def test_components_of_long_chains_and_stars(spark):

@@ -83,20 +83,25 @@ def position(share: Column, start: Column, end: Column) -> Column:
     return F.when(start == end, share).otherwise((level - start) / (end - start))
 
 
+def mix_schedule(docs: DataFrame, weights: tuple = WEIGHTS, schedules: tuple = SCHEDULES) -> DataFrame:
+    """The columns of ``mix_documents`` and positions: where in the training run each copy of the
+    document that the mix takes has its place, rising; empty if none is taken."""
+    chosen = lambda k: F.get(F.array(*[F.lit(float(s[k])) for s in schedules]), F.col("source_number") % len(schedules))
+    share = lambda copy: F.least((copy * F.col("source_size") + F.col("words_before")) / F.col("target"), F.lit(1.0))
+    copies = F.sequence(F.lit(0).cast("long"), F.floor((F.col("taken") - 1) / F.col("size")))
+    return mix_documents(docs, weights).withColumn("positions", F.when(F.col("taken") > 0, F.transform(
+        copies, lambda copy: position(share(copy), chosen(0), chosen(1)))).otherwise(F.array().cast("array<double>")))
+
+
 def training_order(docs: DataFrame, weights: tuple = WEIGHTS, schedules: tuple = SCHEDULES) -> DataFrame:
     """The documents as the mix takes them, sorted by position in the training run: whole
     copies, and for at most one document per source its first words. Documents without words
     are not taken. Columns are those of ``docs`` with position added."""
-    mixed = mix_documents(docs, weights)
-    copies = mixed.where("taken > 0").withColumn("__copy", F.explode(F.sequence(
-        F.lit(0).cast("long"), F.floor((F.col("taken") - 1) / F.col("size")))))
+    copies = mix_schedule(docs, weights, schedules).select("*", F.posexplode("positions").alias("__copy", "__position"))
     words = F.least("size", F.col("taken") - F.col("__copy") * F.col("size"))
     # pieces of a word and the blanks after it; blanks before the first word are a piece of their own
     pieces = F.split("text", r"(?<=[ \t-\r])(?=[^ \t-\r])")
     begun = F.array_join(F.slice(pieces, F.lit(1), (words + F.when(F.col("text").rlike(r"\A[ \t-\r]"), 1).otherwise(0)).cast("int")), "")
-    chosen = lambda k: F.get(F.array(*[F.lit(float(s[k])) for s in schedules]), F.col("source_number") % len(schedules))
-    share = (F.col("__copy") * F.col("source_size") + F.col("words_before")) / F.col("target")
     ordered = copies.withColumns({
-        "text": F.when(words < F.col("size"), begun).otherwise(F.col("text")),
-        "position": position(F.least(share, F.lit(1.0)), chosen(0), chosen(1))})
+        "text": F.when(words < F.col("size"), begun).otherwise(F.col("text")), "position": F.col("__position")})
     return ordered.select(*[c for c in docs.columns if c != "position"], "position").orderBy("position")

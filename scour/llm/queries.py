@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from scour.llm import (curriculum, feature_digest, grammar_codec, licence_scan, ngram_join, packing, quality_rules,
                        secret_scan, site_tree, url_filter)
-from scour.llm.storage import read_corpus
+from scour.llm.storage import read_corpus, stored
 from scour.llm.tokens import tokenizer_file
 
 URL_RULES = [
@@ -32,9 +33,12 @@ def quality_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
-    """How many words of every document a mix of the sources to target weights takes."""
-    return curriculum.mix_documents(read_corpus(spark, base_dir, "documents")).select(
-        "doc_id", "size", "source_size", "target", "taken")
+    """How many words of every document a mix of the sources to target weights takes, and where in
+    the training run: position is that of the first copy, positions has all. Sorted by position;
+    documents that are not taken have none and come last."""
+    planned = curriculum.mix_schedule(read_corpus(spark, base_dir, "documents")).select(
+        "doc_id", "size", "source_size", "target", "taken", F.get("positions", F.lit(0)).alias("position"), "positions")
+    return stored(planned, "mix_schedule").orderBy(F.asc_nulls_last("position"))
 
 
 def document_digests(spark: SparkSession, base_dir: str) -> DataFrame:

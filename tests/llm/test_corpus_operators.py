@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
-from scour.llm import components, curriculum, feature_digest, grammar_codec, ngram_join, packing
+from scour.llm import components, curriculum, feature_digest, grammar_codec, ngram_join, packing, queries
 from scour.llm.tokens import TextEncoder, tokenizer_file
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -181,6 +181,18 @@ def test_training_order_takes_what_the_mix_says(spark, docs, rows):
     assert curriculum.mix_documents(docs.limit(0)).count() == 0
 
 
+def test_source_mix_gives_the_place_of_every_copy_in_the_run(spark):
+    base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    found = queries.source_mix(spark, base).toPandas()
+    taken = found[found["taken"] > 0]
+    assert taken["position"].is_monotonic_increasing and taken["position"].between(0, 1).all()
+    assert found["position"].isna().sum() == len(found) - len(taken)
+    assert (taken["positions"].map(len) == -(-taken["taken"] // taken["size"])).all()
+    ordered = curriculum.training_order(spark.read.parquet(f"{base}/documents.parquet")).toPandas()
+    assert ordered.groupby("doc_id")["position"].apply(sorted).to_dict() == {
+        r.doc_id: list(r.positions) for r in taken.itertuples()}
+
+
 def test_operators_take_empty_tables_and_null_ids(spark):
     for data in ([], [(None, "some words here", None, None, None)] * 2 + [(None, None, None, None, None)]):
         docs, n = spark.createDataFrame(data, SCHEMA), len(data)

@@ -2,8 +2,8 @@
 
 Documents are written in ascending doc_id order, cut into shards of whole
 documents. Within a shard frequent pairs of neighbouring ids are repeatedly replaced
-by new symbols (Re-Pair). Each pass replaces every frequent pair found in it, the more
-frequent one where two overlap, instead of one pair at a time. A shard stores its rules
+by new symbols (Re-Pair) until none is left. Each pass replaces every frequent pair found in
+it, the more frequent one where two overlap, instead of one pair at a time. A shard stores its rules
 and how many ids each symbol stands for, so that any range of ids can be read without
 expanding the rest.
 
@@ -15,6 +15,7 @@ integers.
 
 from __future__ import annotations
 
+import itertools
 import zlib
 
 import numpy as np
@@ -28,8 +29,8 @@ from scour.llm.storage import stored
 from scour.llm.tokens import encoder, slices
 
 END_ID = 0
-# Small enough for a shard's tables to stay in a processor's cache.
-SHARD_IDS = 250_000
+# Larger shards repeat more of their pairs; a shard's tables take some tens of bytes an id.
+SHARD_IDS = 1_000_000
 SHARDS = ("file_no int, ids_before long, doc_ids array<long>, counts array<long>, first_rule long, "
           "rules binary, lengths binary, symbols binary")
 
@@ -47,19 +48,26 @@ def _frequent_pairs(seq: np.ndarray, least: int, salt: int) -> tuple[np.ndarray,
     held = table[slot] == pair
     counts = np.bincount(slot[held], minlength=len(table))
     often = np.flatnonzero(counts >= least)
+    if not len(often):  # a frequent pair may still be hidden
+        kinds, each, counts = np.unique(pair, return_inverse=True, return_counts=True)
+        often = np.flatnonzero(counts >= least)
+        often = often[np.argsort(-counts[often], kind="stable")]
+        rank_of = np.full(len(kinds), len(seq), np.int32)
+        rank_of[often] = np.arange(len(often))
+        return kinds[often], rank_of[each]
     often = often[np.argsort(-counts[often], kind="stable")]
     rank_of = np.full(len(table), len(seq), np.int32)
     rank_of[often] = np.arange(len(often))
     return table[often], np.where(held, rank_of[slot], np.int32(len(seq)))
 
 
-def compress(ids: np.ndarray, least: int = 12, passes: int = 3) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
+def compress(ids: np.ndarray, least: int = 12) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
     """first_rule, rules (n x 2), expansion lengths of the rules, and the symbols
-    left after replacing pairs that occur at least ``least`` times."""
+    left when no pair of neighbours occurs ``least`` times any more."""
     seq = ids.astype(np.uint32)
     first = int(seq.max(initial=0)) + 1
     rules, size = np.empty((0, 2), np.uint32), np.ones(first, np.int64)
-    for salt in range(passes):
+    for salt in itertools.count():
         if len(seq) < 2:
             break
         pairs, rank = _frequent_pairs(seq, least, salt)

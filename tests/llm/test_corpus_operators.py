@@ -124,6 +124,13 @@ def test_any_range_of_a_shard_can_be_read(size, kinds):
         assert (grammar_codec.read_ids(shard, start, 7) == ids[start:start + 7]).all()
 
 
+@pytest.mark.parametrize("ids", [np.tile(np.arange(500), 40), np.random.default_rng(5).zipf(1.3, 20_000) % 3000, np.zeros(999)])
+def test_no_frequent_pair_is_left(ids):
+    first, rules, _, symbols = grammar_codec.compress(ids.astype(np.uint32), least=12)
+    assert np.unique(np.stack([symbols[:-1], symbols[1:]]), axis=1, return_counts=True)[1].max(initial=0) < 12
+    assert (grammar_codec.expand(symbols, first, rules) == ids).all()
+
+
 def test_packing_places_every_piece_once_within_capacity(docs, rows):
     path = tokenizer_file("word_bpe_49k.json")
     pieces = packing.stored(packing.token_pieces(docs, path, 256), "test_pieces")

@@ -36,13 +36,16 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFra
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Repeat and drop documents so that the sources reach their shares, in training order."""
-    return curriculum.training_order(docs).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    """Repeat and drop documents so that the sources reach their shares, in training order;
+    position says where in the run each has its place."""
+    return curriculum.training_order(docs).withColumn("n_chars", F.length("text").cast("long")).select(
+        *[c for c in docs.columns if c != "position"], "position")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Tokenize and pack the texts into sequences of at most 2048 tokens."""
-    return packing.pack_documents(docs, tokenizer_file("word_bpe_49k.json"))
+    """Tokenize and pack the texts into sequences of at most 2048 tokens, numbered in training
+    order if the documents have positions."""
+    return packing.pack_documents(docs, tokenizer_file("word_bpe_49k.json"), in_order="position" in docs.columns)
 
 
 STAGES = [

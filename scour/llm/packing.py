@@ -13,9 +13,10 @@ import zlib
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from scour.llm.storage import stored
+from scour.llm.storage import lookup, stored
 from scour.llm.tokens import encoder, slices
 
 END_ID = 0
@@ -26,31 +27,36 @@ SHARE_PIECES = 4000
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
-def token_pieces(docs: DataFrame, tokenizer: str, max_tokens: int = 2048) -> DataFrame:
+def token_pieces(docs: DataFrame, tokenizer: str, max_tokens: int = 2048, in_order: bool = False) -> DataFrame:
     """Tokenize ``text`` of every row, append the end id 0 and cut what is
     longer than ``max_tokens`` into pieces of that length; the last piece of a
     document may be shorter.
 
     One row per piece: doc_id, piece (from 0), start (ids of the document before
     it), length, ids_crc32 (checksum of the ids as little-endian 32-bit
-    integers). A null text counts as empty and gives one piece with the end id."""
+    integers), and with ``in_order`` the position of the document. A null text counts as
+    empty and gives one piece with the end id."""
+    carried = ["position"] if in_order else []
 
     def cut(batches):
         for batch in batches:
             texts = batch.column("text").to_pylist()
             for a, b in slices(texts):
-                rows = []
+                rows, cuts = [], []
                 for doc_id, ids in zip(batch.column("doc_id").slice(a, b - a).to_pylist(),
                                        encoder(tokenizer).encode(texts[a:b]), strict=True):
                     ids = np.append(ids, np.uint32(END_ID)).astype("<u4")
                     rows += [(doc_id, k, s, len(x), zlib.crc32(x.tobytes()))
                              for k, s in enumerate(range(0, len(ids), max_tokens))
                              for x in [ids[s:s + max_tokens]]]
+                    cuts.append(-(-len(ids) // max_tokens))
+                of_row = pa.array(np.repeat(np.arange(a, b), cuts))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), _PIECE_TYPES, strict=True)],
-                    names=_PIECE_NAMES)
+                    [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), _PIECE_TYPES, strict=True)]
+                    + [batch.column(c).take(of_row) for c in carried], names=_PIECE_NAMES + carried)
 
-    return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInArrow(cut, PIECES)
+    return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), *carried).mapInArrow(
+        cut, PIECES + "".join(f", {c} double" for c in carried))
 
 
 _PIECE_NAMES = ["doc_id", "piece", "start", "length", "ids_crc32"]
@@ -86,15 +92,32 @@ def best_fit(lengths: np.ndarray, capacity: np.ndarray, rule: str = "dot") -> np
     return chosen
 
 
+def _deal_in_order(pieces: DataFrame, shares: int, share: int) -> DataFrame:
+    """Add share_no to ``pieces``, so that earlier positions are in earlier shares. Pieces are
+    counted in narrow cells of the run; within a cell they are dealt by hash, also if most
+    pieces have the same position."""
+    cells = 16 * shares
+    celled = pieces.withColumn("__cell", F.least(F.floor(F.coalesce("position", F.lit(1.0)) * cells), F.lit(cells - 1)))
+    before = F.coalesce(F.sum("held").over(W.orderBy("__of_cell").rowsBetween(W.unboundedPreceding, -1)), F.lit(0))
+    starts = stored(celled.groupBy(F.col("__cell").alias("__of_cell")).agg(F.count("*").alias("held"))
+                    .withColumn("before", before), "pack_starts")
+    place = F.col("before") + F.pmod(F.xxhash64("doc_id", "piece", "position"), F.col("held"))
+    return celled.join(lookup(starts), F.col("__cell") == F.col("__of_cell")).select(
+        *pieces.columns, F.floor(place / share).alias("share_no"))
+
+
 def pack(pieces: DataFrame, max_tokens: int = 2048, max_pieces: int | None = None,
-         max_attention: int | None = None, rule: str = "dot", share: int = SHARE_PIECES) -> DataFrame:
+         max_attention: int | None = None, rule: str = "dot", share: int = SHARE_PIECES,
+         in_order: bool = False) -> DataFrame:
     """Add sequence_id and offset to the rows of ``pieces`` (doc_id, piece,
     length and further columns), so that each sequence stays within
     ``max_tokens``, ``max_pieces`` and ``max_attention`` and is gapless from 0.
     Without the last two, only tokens limit a sequence.
 
     Pieces are dealt by hash into shares of about ``share`` rows, and each share
-    is packed by itself in one task. Equal rows are packed as often as they
+    is packed by itself in one task. With ``in_order`` they are dealt by their column
+    position (0 to 1), and sequence_id rises with it from share to share and, by the mean
+    of a sequence, within a share. Equal rows are packed as often as they
     occur. A piece over a capacity gets a sequence of its own. ``pieces`` is
     counted, so pass a stored table."""
     capacity = np.array([max_tokens, max_pieces or max_tokens, max_attention or max_tokens ** 2], float)
@@ -103,15 +126,23 @@ def pack(pieces: DataFrame, max_tokens: int = 2048, max_pieces: int | None = Non
     def fill(pdf):
         pdf = pdf.sort_values(["length", "doc_id", "piece"], ascending=[False, True, True], kind="stable")
         bins = best_fit(pdf["length"].to_numpy(), capacity, rule)
-        pdf["sequence_id"] = bins * shares + pdf["share_no"]
+        if in_order:
+            mean = pdf["position"].groupby(bins).mean().to_numpy()
+            pdf["sequence_id"] = pdf["share_no"] * 2 ** 32 + np.argsort(np.argsort(mean, kind="stable"))[bins]
+        else:
+            pdf["sequence_id"] = bins * shares + pdf["share_no"]
         pdf["offset"] = pdf.groupby("sequence_id")["length"].cumsum() - pdf["length"]
         return pdf.drop(columns="share_no")
 
-    dealt = pieces.withColumn("share_no", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(shares)))
+    dealt = _deal_in_order(pieces, shares, share) if in_order else pieces.withColumn(
+        "share_no", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(shares)))
     schema = pieces.withColumn("sequence_id", F.lit(0).cast("long")).withColumn("offset", F.lit(0).cast("long")).schema
     return dealt.groupBy("share_no").applyInPandas(fill, schema)
 
 
-def pack_documents(docs: DataFrame, tokenizer: str, max_tokens: int = 2048) -> DataFrame:
-    """Tokenize, cut and pack whole documents; one row per piece."""
-    return pack(stored(token_pieces(docs, tokenizer, max_tokens), "token_pieces"), max_tokens)
+def pack_documents(docs: DataFrame, tokenizer: str, max_tokens: int = 2048, max_pieces: int | None = None,
+                   max_attention: int | None = None, in_order: bool = False) -> DataFrame:
+    """Tokenize, cut and pack whole documents; one row per piece. With ``in_order`` the
+    sequences follow the column position of ``docs``."""
+    pieces = stored(token_pieces(docs, tokenizer, max_tokens, in_order), "token_pieces")
+    return pack(pieces, max_tokens, max_pieces, max_attention, in_order=in_order).drop("position")

@@ -147,6 +147,18 @@ def test_packing_places_every_piece_once_within_capacity(docs, rows):
     assert all(lengths[i] == len(plain.encode(t or "", add_special_tokens=False).ids) + 1 for i, t, *_ in rows)
 
 
+def test_sequences_follow_the_training_order(spark):
+    docs = spark.createDataFrame([(i, "some words " * (i % 50 + 1), i / 3000) for i in range(3000)],
+                                 "doc_id long, text string, position double").repartition(4)
+    pieces = packing.stored(packing.token_pieces(docs, tokenizer_file("word_bpe_49k.json"), 256, in_order=True), "test_pieces")
+    packed = packing.pack(pieces, 256, share=300, in_order=True).toPandas()
+    assert len(packed) == 3000 and packed.groupby("sequence_id")["length"].sum().max() <= 256
+    spread = packed.groupby(packed["sequence_id"] // 2 ** 32)["position"].agg(["min", "max"])
+    assert len(spread) == 10 and (spread["max"] - spread["min"]).max() < 0.13 and spread["min"].is_monotonic_increasing
+    mixed = corpus_pipeline.mix_sources(spark, docs.selectExpr("doc_id", "text", "string(doc_id % 3) source"), "")
+    assert "position" in mixed.columns and "position" not in corpus_pipeline.pack_sequences(spark, mixed, "").columns
+
+
 def test_digests_compare_with_the_edited_text_and_the_next_document(docs, rows):
     found = {r.doc_id: r for r in feature_digest.compare_with_edited(docs).collect()}
     down = sorted(rows, reverse=True)

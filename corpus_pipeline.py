@@ -22,11 +22,9 @@ def reject_low_quality(spark: SparkSession, docs: DataFrame, base_dir: str) -> D
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each group of near copies, linked by at
+    """Keep one document, with the smallest doc_id, of each group of near copies, linked by at
     least 80% of their five-word shingles. Documents without words are in no group and stay."""
-    groups = ngram_join.ngram_components(docs, percent=80, size=5)
-    copies = stored(groups.where("doc_id != component_id").select("doc_id").distinct(), "near_copies")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    return ngram_join.one_of_each(docs, percent=80, size=5)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scour.llm.components import connected
@@ -107,15 +107,10 @@ def _sets_of(batch, a: int, b: int, size: int) -> list[np.ndarray]:
     return shingle_sets([(t or "").encode() for t in batch.column("text").slice(a, b - a).to_pylist()], size)
 
 
-def ngram_components(docs: DataFrame, percent: int = 90, size: int = 3,
-                     block_shingles: int = BLOCK_SHINGLES) -> DataFrame:
-    """One row per row of ``docs``: doc_id, n_shingles, component_id.
-
-    Two documents are linked if their sets of ``size``-word shingles share at least
-    ``percent`` of their union; component_id is the smallest doc_id that links lead
-    to. Documents without words (also null texts) are linked with nothing. Equal
-    rows give equal rows; a null doc_id counts only where its component has no other.
-    Sets are compared by 64-bit hashes of their shingles."""
+def _members(docs: DataFrame, percent: int, size: int, block_shingles: int) -> tuple[DataFrame, DataFrame]:
+    """doc_id, text_hash, n_shingles and key of every row of ``docs``; and for each key the
+    root of its component, with the smallest doc_id of the key and the text_hash of a row
+    that has it."""
 
     def summarize(batches):
         for batch in batches:
@@ -124,34 +119,37 @@ def ngram_components(docs: DataFrame, percent: int = 90, size: int = 3,
                 sets = _sets_of(batch, a, b, size)
                 keys = np.array([mix(np.atleast_1d(mix(h).sum() + np.uint64(len(h))))[0] for h in sets], np.uint64)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").slice(a, b - a), pa.array([len(h) for h in sets], pa.int64()),
+                    [batch.column("doc_id").slice(a, b - a), batch.column("text_hash").slice(a, b - a), pa.array([len(h) for h in sets], pa.int64()),
                      pa.array(keys.view(np.int64)),
                      pa.array([x.view(np.int64) for x in signatures(sets, percent)], pa.list_(pa.int64()))],
-                    names=["doc_id", "n_shingles", "key", "signatures"])
+                    names=["doc_id", "text_hash", "n_shingles", "key", "signatures"])
 
-    docs = docs.select(F.col("doc_id").cast("long"), "text")
-    known = stored(docs.mapInArrow(summarize, "doc_id long, n_shingles long, key long, signatures array<long>"),
-                   "shingle_keys")
+    docs = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_hash"))
+    known = stored(docs.mapInArrow(summarize, "doc_id long, text_hash long, n_shingles long, key long, "
+                                              "signatures array<long>"), "shingle_keys")
     # equal sets share a key and are one node from here on
     groups = stored(known.where("n_shingles > 0").groupBy("key").agg(
-        F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n_shingles")), "shingle_groups")
+        F.min("doc_id").alias("first_id"), _hash_of_lowest("doc_id"), F.first("n_shingles").alias("n_shingles")), "shingle_groups")
 
     met = known.select(F.explode("signatures").alias("signature"), "key")
     shared = met.groupBy("signature").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low < high")
     candidates = connected(met.join(shared, "signature").where("key > low").select(F.col("key").alias("a"),
                                                                                    F.col("low").alias("b")))
-    wanted = candidates.join(groups, F.col("node") == F.col("key")).select("first_id", "key", "root", "n_shingles")
+    wanted = candidates.join(groups, F.col("node") == F.col("key")).select("first_id", "text_hash", "key", "root", "n_shingles")
     mass = wanted.groupBy("root").agg(F.ceil(F.sum("n_shingles") / block_shingles).alias("parts"))
     # a large candidate group is cut into parts, and every two parts meet in one block
     part = F.pmod(F.xxhash64("key"), F.col("parts"))
     blocks = stored(wanted.join(mass, "root").withColumn("part", part).withColumn("other", F.explode(
         F.when(F.col("parts") == 1, F.array(F.lit(0).cast("long"))).otherwise(
             F.array_except(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1), F.array("part")))))
-        .select("first_id", "key", "root", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j")),
+        .select("first_id", F.col("text_hash").alias("first_hash"), "key", "root", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j")),
         "shingle_blocks")
 
     def load(batches):
         for batch in batches:
+            # equal rows bring the same set to the same block: one of them will do
+            rows = zip(*(batch.column(c).to_pylist() for c in ("key", "i", "j")), strict=True)
+            batch = batch.take(pa.array({row: n for n, row in enumerate(rows)}.values(), pa.int64()))
             texts = [t or "" for t in batch.column("text").to_pylist()]
             for a, b in slices(texts):
                 yield pa.RecordBatch.from_arrays(
@@ -164,14 +162,51 @@ def ngram_components(docs: DataFrame, percent: int = 90, size: int = 3,
         a, b = links_in_block(pdf["key"].to_numpy(), [np.frombuffer(x, np.uint64) for x in pdf["shingles"]], percent)
         return pd.DataFrame({"a": a, "b": b})
 
-    rows = docs.join(lookup(blocks), F.col("doc_id") == F.col("first_id")).select("text", "key", "root", "i", "j")
+    rows = docs.join(lookup(blocks), F.col("doc_id").eqNullSafe(F.col("first_id")) & (
+        F.col("text_hash") == F.col("first_hash"))).select("text", "key", "root", "i", "j")
     links = (rows.mapInArrow(load, "key long, root long, i long, j long, shingles binary")
              .groupBy("root", "i", "j").applyInPandas(multiply, "a long, b long"))
     linked = connected(links)
-    member = groups.join(linked, F.col("key") == F.col("node"), "left").select(
-        "key", "first_id", F.coalesce("root", "key").alias("root"))
+    return known.drop("signatures"), groups.join(linked, F.col("key") == F.col("node"), "left").select(
+        "key", "first_id", "text_hash", F.coalesce("root", "key").alias("root"))
+
+
+def _hash_of_lowest(doc_id: str) -> Column:
+    """text_hash of a row with the smallest ``doc_id``, null ones counting only among themselves."""
+    return F.coalesce(F.min_by("text_hash", doc_id), F.min("text_hash")).alias("text_hash")
+
+
+def ngram_components(docs: DataFrame, percent: int = 90, size: int = 3,
+                     block_shingles: int = BLOCK_SHINGLES) -> DataFrame:
+    """One row per row of ``docs``: doc_id, n_shingles, component_id.
+
+    Two documents are linked if their sets of ``size``-word shingles share at least
+    ``percent`` of their union; component_id is the smallest doc_id that links lead
+    to. Documents without words (also null texts) are linked with nothing. Equal
+    rows give equal rows; a null doc_id counts only where its component has no other.
+    Sets are compared by 64-bit hashes of their shingles."""
+    known, member = _members(docs, percent, size, block_shingles)
     lowest = member.groupBy("root").agg(F.min("first_id").alias("component_id"))
     of_key = member.join(lowest, "root").select("key", "component_id")
     with_words = known.where("n_shingles > 0").join(of_key, "key").select("doc_id", "n_shingles", "component_id")
     return with_words.union(known.where("n_shingles = 0").select(
         "doc_id", "n_shingles", F.col("doc_id").alias("component_id")))
+
+
+def one_of_each(docs: DataFrame, percent: int = 80, size: int = 5) -> DataFrame:
+    """The rows of ``docs`` without near copies: of each component one row with its smallest
+    doc_id, also if rows share their doc_id or have none. Rows without words stay."""
+    known, member = _members(docs, percent, size, BLOCK_SHINGLES)
+    member = stored(member, "shingle_members")
+    first = member.groupBy("root").agg(F.min("first_id").alias("kept_id"), _hash_of_lowest("first_id"))
+    of_key = member.select("key", "root").join(first.withColumnRenamed("text_hash", "kept_hash"), "root")
+    is_kept = F.col("doc_id").eqNullSafe(F.col("kept_id")) & (F.col("text_hash") == F.col("kept_hash"))
+    rows = stored(known.where("n_shingles > 0").join(of_key, "key").groupBy(
+        F.col("doc_id").alias("__id"), F.col("text_hash").alias("__hash")).agg(
+        F.first(is_kept).alias("kept"), F.count("*").alias("n")).where("not kept or n > 1"), "near_copies")
+    same = F.col("doc_id").cast("long").eqNullSafe(F.col("__id")) & (F.xxhash64("text") == F.col("__hash"))
+    single = docs.join(rows, same, "left_anti")
+    repeated = rows.where("kept")
+    if repeated.isEmpty():
+        return single
+    return single.union(docs.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"]))

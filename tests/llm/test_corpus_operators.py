@@ -84,6 +84,16 @@ def test_pipeline_drops_copies_with_text_appended(spark):
     assert {r.doc_id for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()} == {0, 2}
 
 
+def test_near_copies_without_or_with_equal_ids(spark):
+    a, b, c = (" ".join(f"{w}{i}" for i in range(100)) for w in "abc")
+    rows = [(None, a), (None, a + " more"), (None, a), (None, b), (7, b + " more"), (7, c), (7, c), (8, c + " more"), (9, ""), (9, "")]
+    docs = spark.createDataFrame([(i, t, None, None, None) for i, t in rows], SCHEMA).repartition(3)
+    found = sorted((r.component_id or 0, r.n_shingles) for r in ngram_join.ngram_components(docs).collect())
+    assert found == [(0, 98), (0, 98), (0, 99), (7, 98), (7, 98), (7, 98), (7, 99), (7, 99), (9, 0), (9, 0)]
+    kept = [(r.doc_id, r.text[:1]) for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()]
+    assert sorted(kept, key=str) == [(7, "b"), (7, "c"), (9, ""), (9, ""), (None, "a")]
+
+
 def test_components_of_long_chains_and_stars(spark):
     edges = [(i, i + 1) for i in range(100, 160)] + [(7, i) for i in range(200, 260)] + [(5, 5), (300, 7), (160, 100)]
     found = {r.node: r.root for r in components.connected(spark.createDataFrame(edges, "a long, b long").repartition(5)).collect()}

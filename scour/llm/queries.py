@@ -10,12 +10,21 @@ from scour.llm import (curriculum, feature_digest, grammar_codec, licence_scan,
 from scour.llm.storage import read_corpus, stored
 from scour.llm.tokens import tokenizer_file
 
+# Words that tell gambling, advert and tracking hosts anywhere in a name, and those that do so only as a
+# part of it between dots and hyphens.
+BLOCKED_WORDS = ("casino", "poker", "roulette", "blackjack", "jackpot", "sportsbook", "bookmaker", "gambling",
+                 "doubleclick", "googlesyndication", "googleadservices", "google-analytics", "scorecardresearch",
+                 "adservice", "adserver", "adsystem", "adnxs", "taboola", "outbrain", "criteo")
+BLOCKED_PARTS = ("bet", "bets", "betting", "slots", "lotto", "lottery", "bingo", "wager",
+                 "ad", "ads", "advert", "adverts", "adtrack", "tracker", "tracking", "popunder")
+
 URL_RULES = [
     url_filter.prefix_rule("allow", "org", "/"), url_filter.prefix_rule("block", "example.org", "/es/"),
     url_filter.prefix_rule("block", "example.org", "/en/1"), url_filter.prefix_rule("allow", "com", "/fr/"),
     url_filter.prefix_rule("block", "com", "/de/"),
-    # without a name and below all others: hosts that announce gambling or advert tracking
-    *[url_filter.Rule(None, f"*{word}*/**", "block", 0) for word in ("casino", "free-bets", "ads-track")],
+    # without a name and below all others
+    *[url_filter.Rule(None, f"*{word}**", "block", 0) for word in BLOCKED_WORDS],
+    *[url_filter.Rule(None, f"*{a}{part}{b}**", "block", 0) for part in BLOCKED_PARTS for a in ".-" for b in ".-"],
 ]
 
 

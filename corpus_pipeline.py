@@ -14,6 +14,10 @@ from scour.llm import curriculum, ngram_join, packing, quality_rules, secret_sca
 from scour.llm.storage import read_corpus, stored
 from scour.llm.tokens import tokenizer_file
 
+MAX_PIECES = 16
+# Three quarters of what one text of 2048 tokens costs.
+MAX_ATTENTION = 2048 ** 2 * 3 // 4
+
 
 def reject_low_quality(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drop documents that the learned quality rules reject."""
@@ -42,8 +46,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFram
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Tokenize and pack the texts into sequences of at most 2048 tokens, numbered in training
-    order if the documents have positions."""
-    return packing.pack_documents(docs, tokenizer_file("word_bpe_49k.json"), in_order="position" in docs.columns)
+    order if the documents have positions. A sequence mixes at most MAX_PIECES texts, and
+    unless it holds a single piece, its attention cost stays within MAX_ATTENTION."""
+    return packing.pack_documents(docs, tokenizer_file("word_bpe_49k.json"), max_pieces=MAX_PIECES,
+                                  max_attention=MAX_ATTENTION, in_order="position" in docs.columns)
 
 
 STAGES = [

@@ -166,7 +166,9 @@ def test_sequences_follow_the_training_order(spark):
     spread = packed.groupby(packed["sequence_id"] // 2 ** 32)["position"].agg(["min", "max"])
     assert len(spread) == 10 and (spread["max"] - spread["min"]).max() < 0.13 and spread["min"].is_monotonic_increasing
     mixed = corpus_pipeline.mix_sources(spark, docs.selectExpr("doc_id", "text", "string(doc_id % 3) source"), "")
-    assert "position" in mixed.columns and "position" not in corpus_pipeline.pack_sequences(spark, mixed, "").columns
+    sequences = corpus_pipeline.pack_sequences(spark, mixed, "").toPandas().groupby("sequence_id")["length"]
+    assert "position" in mixed.columns and sequences.size().max() == corpus_pipeline.MAX_PIECES
+    assert sequences.apply(lambda x: len(x) == 1 or (x ** 2).sum() <= corpus_pipeline.MAX_ATTENTION).all()
 
 
 def test_digests_compare_with_the_edited_text_and_the_next_document(docs, rows):

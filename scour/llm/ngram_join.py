@@ -31,6 +31,8 @@ from scour.llm.tokens import ranges, slices
 
 # Shingles of all documents of one block, 8 bytes each.
 BLOCK_SHINGLES = 2_000_000
+# Characters hashed at once; the work arrays take some tens of bytes for each.
+SLICE_CHARS = 500_000
 
 
 @lru_cache(maxsize=1)
@@ -115,7 +117,7 @@ def _members(docs: DataFrame, percent: int, size: int, block_shingles: int) -> t
     def summarize(batches):
         for batch in batches:
             texts = batch.column("text").to_pylist()
-            for a, b in slices([t or "" for t in texts]):
+            for a, b in slices([t or "" for t in texts], SLICE_CHARS):
                 sets = _sets_of(batch, a, b, size)
                 keys = np.array([mix(np.atleast_1d(mix(h).sum() + np.uint64(len(h))))[0] for h in sets], np.uint64)
                 yield pa.RecordBatch.from_arrays(
@@ -149,9 +151,11 @@ def _members(docs: DataFrame, percent: int, size: int, block_shingles: int) -> t
         for batch in batches:
             # equal rows bring the same set to the same block: one of them will do
             rows = zip(*(batch.column(c).to_pylist() for c in ("key", "i", "j")), strict=True)
-            batch = batch.take(pa.array({row: n for n, row in enumerate(rows)}.values(), pa.int64()))
+            single = {row: n for n, row in enumerate(rows)}
+            if len(single) < batch.num_rows:
+                batch = batch.take(pa.array(single.values(), pa.int64()))
             texts = [t or "" for t in batch.column("text").to_pylist()]
-            for a, b in slices(texts):
+            for a, b in slices(texts, SLICE_CHARS):
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(c).slice(a, b - a) for c in ("key", "root", "i", "j")]
                     + [pa.array([h.tobytes() for h in _sets_of(batch, a, b, size)], pa.binary())],

@@ -1,8 +1,8 @@
 """Hashed words and word shingles of many texts at once.
 
-Words are maximal runs of bytes other than space, tab, line feed, vertical tab,
-form feed and carriage return. Everything works on arrays over a whole batch of
-texts, so that no Python code runs per word."""
+Words are maximal runs of bytes other than those between words, by default space, tab,
+line feed, vertical tab, form feed and carriage return. Everything works on arrays over a
+whole batch of texts, so that no Python code runs per word."""
 
 from __future__ import annotations
 
@@ -10,6 +10,8 @@ import numpy as np
 
 _BYTE_CODES = np.random.default_rng(7).integers(1, 2 ** 63, 256, dtype=np.uint64) | np.uint64(1)
 _BASE = np.uint64(0x9E3779B97F4A7C15)
+# For each byte, whether it stands between words.
+BLANK_BYTES = np.isin(np.arange(256), [32, *range(9, 14)])
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -25,11 +27,11 @@ def _powers(n: int) -> np.ndarray:
     return np.concatenate([[np.uint64(1)], np.cumprod(np.full(max(0, n - 1), _BASE))]).astype(np.uint64)
 
 
-def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(texts: list[bytes], between: np.ndarray = BLANK_BYTES) -> tuple[np.ndarray, np.ndarray]:
     """64-bit hashes of the words of all texts, A-Z read as a-z, and the number
-    of words of each text."""
+    of words of each text. ``between`` tells which bytes separate words; a line feed must."""
     data = np.frombuffer(b"\n".join(texts) + b"\n", np.uint8)
-    blank = (data == 32) | ((data >= 9) & (data <= 13))
+    blank = between[data]
     edges = np.flatnonzero(np.diff(blank, prepend=True))
     starts, ends = edges[::2], edges[1::2]
     ends_of_texts = np.cumsum(np.fromiter(map(len, texts), np.int64, len(texts)) + 1)

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scour.llm import (curriculum, feature_digest, grammar_codec, licence_scan, ngram_join, packing, quality_rules,
-                       secret_scan, site_tree, url_filter)
+from scour.llm import (curriculum, decontaminate, feature_digest, filter_audit, grammar_codec, licence_scan, ngram_join,
+                       packing, quality_rules, secret_scan, site_tree, url_filter, vector_cells)
 from scour.llm.storage import read_corpus, stored
 from scour.llm.tokens import tokenizer_file
+from scour.session import run_dir
 
 # Words that tell gambling, advert and tracking hosts anywhere in a name, and those that do so only as a
 # part of it between dots and hyphens.
@@ -86,3 +87,20 @@ def url_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of documents that share at least 90% of their three-word shingles."""
     return ngram_join.ngram_components(read_corpus(spark, base_dir, "documents"))
+
+
+def vector_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All complete embedding vectors in 16 clusters, with each cluster's spread."""
+    return vector_cells.cluster(read_corpus(spark, base_dir, "embeddings"))
+
+
+def filter_overlap(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """What each filter removes, for every source and every order of the filters. A second call with the same
+    ``out_dir`` reads only files that were added."""
+    return filter_audit.audit_filters(spark, f"{base_dir.rstrip('/')}/documents.parquet", read_corpus(spark, base_dir, "labels"),
+                                      out_dir or run_dir(spark, "filter_audit"))
+
+
+def benchmark_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Words of every document that repeat passages of the benchmark items."""
+    return decontaminate.contamination(read_corpus(spark, base_dir, "documents"), read_corpus(spark, base_dir, "benchmark"))

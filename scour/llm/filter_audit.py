@@ -6,137 +6,114 @@ how many only it catches.
 
 Four filters look at one text. The fifth removes repeats: documents whose text a document with
 a smaller id has. With it, a document's outcome can change when a later file brings a smaller
-id. Keyed state therefore holds, for each text, its smallest id so far and the row it came with.
-When a smaller one arrives, the earlier row is taken back from the counters and counted anew as
-a repeat. The counters are sums of such changes, so they are always those of all files so far.
+id. A state table keyed by text therefore holds each text's smallest id so far and what its row
+failed. When a smaller one arrives, the earlier row is taken back from the counters and counted
+anew as a repeat. The counters are sums of such changes, so they are always those of all files
+so far.
 """
 
 from __future__ import annotations
 
+import hashlib
 from itertools import permutations
 
-import pandas as pd
 import pyarrow as pa
-from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-from scour.llm.columns import let, text_words
+from pyspark.sql import Window as W
 
 FILTERS = "ABCDE"
 REPEAT = 16  # bit of filter E
 GOOD, TOXIC = 32, 64  # bits of the labels
+CAPITALS, SYMBOLS = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"#$%&*|"
 COUNTERS = "part string, flags int, n long"
-_ROW = "key string, doc_id long, part string, flags int, n long, counted boolean"
-_STATE = "doc_id long, part array<string>, flags array<int>, n array<long>"
+# Texts by hash: the smallest id in a batch (or in the state, then held), rows with it and rows in all,
+# and the smallest id after the batch.
+TEXTS = "key binary, part string, flags int, doc_id long, n_lowest long, n long, held boolean, lowest long"
 
 
-def text_flags(text: Column) -> Column:
-    """Bits of the filters A to D that a text fails: fewer than 50 words; under 65% distinct
-    words; over 5% capitals A-Z; any of the symbols ``#$%&*|``."""
-    text = F.coalesce(text, F.lit(""))
-    words = let(text_words(text), lambda w: F.when(F.size(w) < 50, 1).otherwise(0) + F.when(
-        100 * F.size(F.array_distinct(w)) < 65 * F.size(w), 2).otherwise(0))
-    return (words + F.when(100 * F.regexp_count(text, F.lit("[A-Z]")) > 5 * F.length(text), 4).otherwise(0)
-            + F.when(text.rlike("[#$%&*|]"), 8).otherwise(0)).cast("int")
+def text_flags(text: str | None) -> tuple[bytes, int]:
+    """Hash of a text, and the bits of the filters A to D that it fails: fewer than 50 words;
+    under 65% distinct words; over 5% capitals A-Z; any of ``SYMBOLS``. Words stand between
+    ASCII blanks."""
+    text = text or ""
+    data = text.encode()
+    words = data.split()
+    capitals = len(data) - len(data.translate(None, CAPITALS))
+    return hashlib.md5(data).digest(), ((len(words) < 50) + 2 * (100 * len(set(words)) < 65 * len(words))
+                                        + 4 * (100 * capitals > 5 * len(text)) + 8 * (len(data.translate(None, SYMBOLS)) < len(data)))
 
 
 def judged(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Per row of ``docs`` (doc_id, text, source; also a stream) its text's hash as key, doc_id,
-    part (the source, an empty string if null) and flags: the failed filters A to D and whether
-    ``labels`` (doc_id, quality, toxic; any row of the document counts) call it good or toxic."""
+    """Per row of ``docs`` (doc_id, text, source) its text's hash as key, doc_id, part (the source,
+    an empty string if null) and flags: the failed filters A to D and whether ``labels`` (doc_id,
+    quality, toxic; any row of the document counts) call it good or toxic. Rows without an id share
+    a null key and the id 0, so that none of them repeats another."""
+
+    def judge(batches):
+        for batch in batches:
+            keys, flags = zip(*map(text_flags, batch.column("text").to_pylist()), strict=True) if batch.num_rows else ((), ())
+            yield pa.RecordBatch.from_arrays([pa.array(keys, pa.binary()), batch.column("doc_id"), batch.column("part"), pa.array(flags, pa.int32())],
+                                             names=["key", "doc_id", "part", "flags"])
+
     of_doc = labels.groupBy(F.col("doc_id").cast("long").alias("labelled")).agg(
         (F.max(F.when(F.col("quality") == 1, GOOD).otherwise(0)) + F.max(F.when(F.col("toxic") == 1, TOXIC).otherwise(0))).alias("labels"))
-    rows = docs.select(F.md5(F.coalesce("text", F.lit(""))).alias("key"), F.col("doc_id").cast("long").alias("doc_id"),
-                       F.coalesce("source", F.lit("")).alias("part"), text_flags(F.col("text")).alias("flags"))
+    rows = docs.select("text", F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("source", F.lit("")).alias("part")).mapInArrow(
+        judge, "key binary, doc_id long, part string, flags int")
     return rows.join(of_doc, F.col("doc_id") == F.col("labelled"), "left").select(
-        "key", "doc_id", "part", (F.col("flags") + F.coalesce("labels", F.lit(0))).alias("flags"))
-
-
-def _combine(batches):
-    """One task's rows with as few rows for each text as possible.
-
-    Only rows with a text's smallest id in this task can still turn out not to be repeats; they keep
-    the text's key. The outcome of all others is known. They are counted here and go to a
-    key of the task's own, so that a text that very many documents share stays small."""
-    lowest: dict[str, tuple[int, dict]] = {}
-    known: dict[tuple[str, int], int] = {}
-
-    def count(counts: dict, row: tuple, n: int) -> None:
-        counts[row] = counts.get(row, 0) + n
-
-    for batch in batches:
-        for key, doc_id, part, flags in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-            if doc_id is None:
-                count(known, (part, flags), 1)
-                continue
-            low, holders = lowest.get(key, (None, None))
-            if low is None or doc_id < low:
-                lowest[key] = doc_id, {(part, flags): 1}
-                for (p, f), n in (holders or {}).items():
-                    count(known, (p, f | REPEAT), n)
-            elif doc_id == low:
-                count(holders, (part, flags), 1)
-            else:
-                count(known, (part, flags | REPEAT), 1)
-    own = f"task {TaskContext.get().partitionId()}"
-    rows = [(key, low, p, f, n, False) for key, (low, holders) in lowest.items() for (p, f), n in holders.items()]
-    rows += [(own, 0, p, f, n, True) for (p, f), n in known.items()]
-    schema = pa.schema([("key", pa.string()), ("doc_id", pa.int64()), ("part", pa.string()), ("flags", pa.int32()),
-                        ("n", pa.int64()), ("counted", pa.bool_())])
-    for i in range(0, len(rows), 10_000):
-        yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows[i:i + 10_000], strict=True), schema, strict=True)],
-                                         schema=schema)
-
-
-def changes(rows: list[tuple], held: tuple | None) -> tuple[list[tuple], tuple | None]:
-    """Changes (part, flags, n) of the counters that new rows (doc_id, part, flags, n, counted) of one text
-    bring, and the text's new state: smallest id, and the parts, flags and numbers of its rows.
-    ``held`` is the state before."""
-    out = []
-    low, holders = (held[0], list(zip(*held[1:], strict=True))) if held else (None, [])
-    for doc_id, part, flags, n, counted in rows:
-        if counted:
-            out.append((part, flags, n))
-        elif low is not None and doc_id > low:
-            out.append((part, flags | REPEAT, n))
-        else:
-            if low is not None and doc_id < low:
-                # taken back, and counted as repeats instead
-                out += [change for p, f, m in holders for change in ((p, f, -m), (p, f | REPEAT, m))]
-                holders = []
-            low = doc_id
-            holders.append((part, flags, n))
-            out.append((part, flags, n))
-    return out, (low, *map(list, zip(*holders, strict=True))) if holders else None
-
-
-def _update(key, frames, state):
-    rows = [row for f in frames for row in zip(*(f[c].tolist() for c in ("doc_id", "part", "flags", "n", "counted")), strict=True)]
-    held = state.get if state.exists else None
-    out, new = changes(rows, held)
-    if new is not None and new != held:
-        state.update(new)
-    yield pd.DataFrame(out, columns=["part", "flags", "n"])
+        F.when(F.col("doc_id").isNotNull(), F.col("key")).alias("key"), F.coalesce("doc_id", F.lit(0)).alias("doc_id"), "part",
+        (F.col("flags") + F.coalesce("labels", F.lit(0))).alias("flags"))
+
+
+def merge_texts(rows: DataFrame, state: DataFrame) -> DataFrame:
+    """``TEXTS`` of a batch of judged ``rows``, and those of the ``state``, the rows that earlier batches
+    left, whose text has a smaller id now.
+
+    Rows are counted per text, part and flags first, so a text that very many documents share
+    is a few rows when its smallest id is looked for."""
+    same = ["key", "part", "flags"]
+    new = rows.groupBy(*same, "doc_id").agg(F.count("*").alias("n")).groupBy(*same).agg(
+        F.min(F.struct("doc_id", "n")).alias("low"), F.sum("n").alias("n")).select(
+        *same, "low.doc_id", F.col("low.n").alias("n_lowest"), "n", F.lit(False).alias("held"))
+    held = state.where("not held and doc_id = lowest").select(*same, "doc_id", "n_lowest", F.lit(0).cast("long").alias("n"), F.lit(True).alias("held"))
+    text = W.partitionBy("key")
+    before = F.min(F.when(F.col("held"), F.col("doc_id"))).over(text)
+    return new.union(held).withColumns({"lowest": F.min("doc_id").over(text), "before": before}).where(
+        "not held or doc_id = before and doc_id > lowest").drop("before")
+
+
+def counter_changes(texts: DataFrame) -> DataFrame:
+    """How the merged texts of a batch change the counters: part, flags, n."""
+    first, repeats = F.col("doc_id") == F.col("lowest"), F.col("flags").bitwiseOR(F.lit(REPEAT))
+    change = lambda flags, n: F.struct(flags.cast("int").alias("flags"), n.alias("n"))
+    found = F.when(~F.col("held"), F.array(
+        change(F.col("flags"), F.when(first, F.col("n_lowest")).otherwise(0)),
+        change(repeats, F.col("n") - F.when(first, F.col("n_lowest")).otherwise(0)))).when(
+        # no longer the smallest id: taken back, and counted as repeats instead
+        ~first, F.array(change(F.col("flags"), -F.col("n_lowest")), change(repeats, F.col("n_lowest"))))
+    return texts.select("part", F.explode(found).alias("change")).groupBy("part", "change.flags").agg(F.sum("change.n").alias("n"))
 
 
 def count_stream(docs: DataFrame, labels: DataFrame, out_dir: str) -> DataFrame:
     """Process all files that the stream ``docs`` has now, and return the counters (part, flags, n)
-    of all files so far. ``out_dir`` keeps the stream's progress, its state and each batch's
+    of all files so far. ``out_dir`` keeps the stream's progress, the state and each batch's
     changes: a second call continues there, after a stop or when files were added."""
     spark = docs.sparkSession
-    counters = f"{out_dir.rstrip('/')}/counters"
-    spark.createDataFrame([], COUNTERS).write.mode("ignore").parquet(f"{counters}/batch=-1")
+    out_dir = out_dir.rstrip("/")
+    for name, schema in (("texts", TEXTS), ("counters", COUNTERS)):
+        spark.createDataFrame([], schema).write.mode("ignore").parquet(f"{out_dir}/{name}/batch=-1")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        # a batch that is repeated after a failure replaces its own changes
-        batch.groupBy("part", "flags").agg(F.sum("n").alias("n")).write.mode("overwrite").parquet(f"{counters}/batch={batch_id}")
-
-    updates = judged(docs, labels).mapInArrow(_combine, _ROW).groupBy("key").applyInPandasWithState(
-        _update, COUNTERS, _STATE, "update", "NoTimeout")
-    updates.writeStream.outputMode("update").foreachBatch(write).trigger(availableNow=True).option(
-        "checkpointLocation", f"{out_dir.rstrip('/')}/checkpoint").start().awaitTermination()
-    return spark.read.schema(COUNTERS).parquet(counters).groupBy("part", "flags").agg(F.sum("n").alias("n")).where("n != 0")
+        # a batch that is repeated after a failure replaces its own rows and ignores them as state
+        rows = judged(batch, labels)
+        state = spark.read.schema(f"{TEXTS}, batch long").parquet(f"{out_dir}/texts").where(F.col("batch") < batch_id)
+        texts = f"{out_dir}/texts/batch={batch_id}"
+        merge_texts(rows, state).write.mode("overwrite").parquet(texts)
+        counter_changes(spark.read.schema(TEXTS).parquet(texts)).write.mode("overwrite").parquet(f"{out_dir}/counters/batch={batch_id}")
+
+    docs.writeStream.foreachBatch(write).trigger(availableNow=True).option(
+        "checkpointLocation", f"{out_dir}/checkpoint").start().awaitTermination()
+    return spark.read.schema(COUNTERS).parquet(f"{out_dir}/counters").groupBy("part", "flags").agg(F.sum("n").alias("n")).where("n != 0")
 
 
 def every_order(counters: DataFrame) -> DataFrame:

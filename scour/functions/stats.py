@@ -5,13 +5,18 @@ The p-values need the regularised incomplete beta function. It is written as a
 Spark SQL expression (a continued fraction folded with ``aggregate`` over a
 fixed sequence of steps and a Lanczos log-gamma), so it is evaluated in the JVM
 on the already-aggregated rows (one per column pair, store or comparison); no
-Python worker is started and no SciPy is needed.
+Python worker is started and no SciPy is needed. Only the chi-squared tail, asked for once
+per pair of category columns, is a pandas function.
 """
 
 from __future__ import annotations
 
+import math
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 # Lanczos coefficients for log-gamma (g = 5, six terms; relative error < 2e-10).
 _LANCZOS = [76.18009172947146, -86.50532032941677, 24.01409824083091,
@@ -171,3 +176,17 @@ def importance_order(c: Column) -> Column:
     """Sort key of importance: high, medium, low, anything else."""
     return F.when(c == "high", 0).when(c == "medium", 1).when(c == "low", 2).otherwise(3)
 
+
+@F.pandas_udf(DoubleType())
+def chi_squared_tail(x: pd.Series, freedom: pd.Series) -> pd.Series:
+    """Upper tail of the chi-squared distribution at ``x`` with a whole number of degrees of freedom.
+    A finite sum; meant for aggregated rows, not for whole tables."""
+
+    def tail(x: float, k: int) -> float:
+        half = x / 2
+        if half <= 0:
+            return 1.0
+        terms = (math.exp(i * math.log(half) - math.lgamma(i + 1) - half) for i in (j + k % 2 / 2 for j in range(k // 2)))
+        return min(1.0, sum(terms) + (math.erfc(math.sqrt(half)) if k % 2 else 0.0))
+
+    return pd.Series([tail(float(a), int(k)) for a, k in zip(x, freedom, strict=True)])

@@ -16,9 +16,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from scour.operators.quantiles import quantiles
 from scour.functions import text as X
+from scour.operators.ordering import running_sum
 from scour.operators.profile import long_cells, present, string_columns
+from scour.operators.quantiles import quantiles
 
 
 def _long(df_one_row: DataFrame, col: str = "a") -> DataFrame:
@@ -89,15 +90,18 @@ def ambiguous_dates(df: DataFrame, key_cols: list[str]) -> DataFrame:
     return long.join(F.broadcast(gate), "column_name").select(*key_cols, "column_name", "value")
 
 
+def _number() -> Column:
+    """Value of a long cell read as a number: text only if it is a plain decimal number."""
+    s = X.trim_space(F.col("text"))
+    return F.when(F.col("kind") == "string", F.when(X.is_decimal_text(s), s.try_cast("double"))).otherwise(F.col("number"))
+
+
 def numeric_cells(df: DataFrame) -> DataFrame:
     """(column_name, value) for the checked numeric columns: integer and
     floating columns (NaN as null) and string columns whose trimmed values are
     plain decimal numbers; other values are dropped."""
     cells = long_cells(df).where(F.col("kind").isin("integer", "floating", "decimal", "string"))
-    s = X.trim_space(F.col("text"))
-    value = F.when(F.col("kind") == "string",
-                   F.when(X.is_decimal_text(s), s.try_cast("double"))).otherwise(F.col("number"))
-    return cells.select("column_name", value.alias("value")).where(F.col("value").isNotNull())
+    return cells.select("column_name", _number().alias("value")).where(F.col("value").isNotNull())
 
 
 def _outliers(values: DataFrame, bounds: DataFrame) -> DataFrame:
@@ -250,7 +254,7 @@ def _local(spark, rows, schema: str) -> DataFrame:
 
 
 def all_issues(df: DataFrame, content: list[str], order: list[str], keys: list[str],
-               duplicate_count: int | None = None) -> DataFrame:
+               duplicate_count: int | None = None, outliers: DataFrame | None = None) -> DataFrame:
     """All checks combined into one issue table (type, column, severity,
     affected rows, whether the cleaning job fixes it automatically).
 
@@ -259,7 +263,8 @@ def all_issues(df: DataFrame, content: list[str], order: list[str], keys: list[s
     white-space, encoding, currency and date-gate parts are derived from that
     small table, and the ambiguous-date scan unpivots only the columns that
     passed the gate. ``duplicate_count`` reuses a count of repeated contents
-    already known (the table profile's), saving the duplicate join."""
+    already known (the table profile's), saving the duplicate join; ``outliers`` reuses a
+    result of ``outliers_iqr``."""
     spark = df.sparkSession
     summary = column_checks(df).collect()
     rows = []
@@ -292,10 +297,49 @@ def all_issues(df: DataFrame, content: list[str], order: list[str], keys: list[s
         dates = long.where(X.is_ambiguous_date(F.col("value"))).groupBy("column_name").agg(
             F.count(F.lit(1)).alias("n"))
         parts.append(_issues(dates, "inconsistent_dates", "warning", "n", False))
-    parts.append(_issues(outliers_iqr(df), "outliers", "warning", "outlier_count", False))
+    parts.append(_issues(outliers_iqr(df) if outliers is None else outliers, "outliers", "warning", "outlier_count", False))
     return reduce(DataFrame.unionByName, parts)
 
 
+def issue_rows(df: DataFrame, issues: DataFrame, outliers: DataFrame, content: list[str], order: list[str],
+               keys: list[str]) -> DataFrame:
+    """Every row and value that an issue of ``all_issues`` counts: issue_type, column_name, severity,
+    ``keys``, and the value at fault as text_value (text columns, as stored) or number_value (numeric columns).
+    ``outliers`` has the bounds that the issues were found with.
+
+    One scan finds all of them: a cell meets the issues of its column and is kept for those whose
+    test it fails. The issue table has a few rows per column, so it is broadcast."""
+    found = issues.select("issue_type", "column_name", "severity").join(
+        outliers.select("column_name", "lower_bound", "upper_bound"), "column_name", "left")
+    text, number = F.col("text"), _number()
+    tests = {"missing_values": text.isNull(), "inconsistent_dates": X.is_ambiguous_date(text), "currency_values": X.is_currency_text(text),
+             "whitespace": X.has_edge_space(text), "encoding_issues": X.has_mojibake(text),
+             "outliers": (number < F.col("lower_bound")) | (number > F.col("upper_bound"))}
+    at_fault = reduce(lambda rest, issue: F.when(F.col("issue_type") == issue, tests[issue]).otherwise(rest), tests, F.lit(False))
+    cells = long_cells(df, keys).join(F.broadcast(found), "column_name").where(at_fault).select(
+        "issue_type", "column_name", "severity", *keys, F.when(F.col("kind") == "string", text).alias("text_value"),
+        F.col("number").alias("number_value"))
+    none = F.lit(None)
+    repeats = duplicate_rows(df, content, order, keys).select(
+        F.lit("duplicate_rows").alias("issue_type"), none.cast("string").alias("column_name"), F.lit("warning").alias("severity"),
+        *keys, none.cast("string").alias("text_value"), none.cast("double").alias("number_value"))
+    return cells.union(repeats)
+
+
+def line_ranges(rows: DataFrame, group: list[str], number: str) -> DataFrame:
+    """Whole numbers of each group as compact ranges ('2-4, 7, 9-10'): the group, row_count and ranges.
+
+    Consecutive numbers share their difference to their position in the group. The ranges of a group are
+    few compared with its rows, and only they are put together."""
+    distinct = rows.select(*group, number).distinct()
+    pos = running_sum(distinct, group, [number], out="pos", tie_break=False)
+    runs = pos.groupBy(*group, (F.col(number) - F.col("pos")).alias("g")).agg(
+        F.min(number).alias("a"), F.max(number).alias("b"), F.count(F.lit(1)).alias("n"))
+    text = F.when(F.col("b") > F.col("a"), F.concat_ws("-", F.col("a"), F.col("b"))).otherwise(F.col("a").cast("string"))
+    return runs.groupBy(*group).agg(F.sum("n").alias("row_count"), F.array_sort(F.collect_list(F.struct("a", text.alias("t")))).alias("parts")).select(
+        *group, "row_count", F.array_join(F.transform("parts", lambda p: p["t"]), ", ").alias("ranges"))
+
+
 def severity_totals(issues: DataFrame) -> DataFrame:
     """Issues and affected rows per severity."""
     return issues.groupBy("severity").agg(F.count(F.lit(1)).alias("issues"),

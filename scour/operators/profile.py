@@ -76,8 +76,8 @@ def _null(t: T.DataType) -> Column:
     return F.lit(None).cast(t)
 
 
-def long_cells(df: DataFrame) -> DataFrame:
-    """Every cell as (column_name, ordinal, kind, text, number): text is the
+def long_cells(df: DataFrame, keys: list[str] = ()) -> DataFrame:
+    """Every cell as (``keys``, column_name, ordinal, kind, text, number): text is the
     value as a string (NaN read as null), number the value of numeric columns.
     Evaluating per-column facts on this long form keeps one copy of each
     expression in the generated code however wide the table is."""
@@ -88,7 +88,7 @@ def long_cells(df: DataFrame) -> DataFrame:
         cells.append(F.struct(F.lit(name).alias("column_name"), F.lit(ordinal).alias("ordinal"),
                               F.lit(kind).alias("kind"), v.cast("string").alias("text"),
                               num.alias("number")))
-    return df.select(F.explode(F.array(*cells)).alias("c")).select("c.*")
+    return df.select(*keys, F.explode(F.array(*cells)).alias("c")).select(*keys, "c.*")
 
 
 def column_facts(df: DataFrame, exact_distinct: bool = True, numbers: bool = False) -> DataFrame:

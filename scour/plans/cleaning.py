@@ -4,13 +4,15 @@ returns a lazy DataFrame."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scour.functions import text as X
 from scour.operators import checks, clean, profile
 from scour.plans import steps
-from scour.sources.tables import EXPORT_LINEAGE, MONEY_COLUMNS, content_columns, read_table
+from scour.sources.tables import EXPORT_CATEGORIES, EXPORT_LINEAGE, MONEY_COLUMNS, content_columns, read_table
 
 # First row of a group of equal contents: earliest load, then file, then line.
 FIRST_LOADED = ["loaded_at", "source_file", "row_no"]
@@ -124,23 +126,33 @@ def check_all(spark, base_dir):
 
 
 def row_ranges(spark, base_dir):
-    """Ambiguous-date line numbers per file as compact ranges ('2-4, 7, 9-10').
-
-    Gaps and islands: consecutive numbers share ``row_no - position``; the
-    islands per file are few compared with the rows, and each file's list is
-    assembled from its islands only."""
-    from scour.operators.ordering import running_sum
-    rows = check_dates(spark, base_dir).select("source_file", "row_no").distinct()
-    pos = running_sum(rows, ["source_file"], ["row_no"], out="pos", tie_break=False)
-    islands = pos.groupBy("source_file", (F.col("row_no") - F.col("pos")).alias("g")).agg(
-        F.min("row_no").alias("a"), F.max("row_no").alias("b"), F.count(F.lit(1)).alias("n"))
-    text = F.when(F.col("b") > F.col("a"), F.concat_ws("-", F.col("a"), F.col("b"))).otherwise(
-        F.col("a").cast("string"))
-    per_file = islands.groupBy("source_file").agg(
-        F.sum("n").alias("row_count"),
-        F.array_sort(F.collect_list(F.struct("a", text.alias("t")))).alias("parts"))
-    return per_file.select("source_file", "row_count",
-                           F.array_join(F.transform("parts", lambda p: p["t"]), ", ").alias("ranges"))
+    """Ambiguous-date line numbers per file as compact ranges ('2-4, 7, 9-10')."""
+    return checks.line_ranges(check_dates(spark, base_dir), ["source_file"], "row_no")
+
+
+def issue_rows(spark, base_dir):
+    """Worklist of all checks: every line that an issue affects, with the value at fault. The worklist, its
+    issue table and the line numbers per issue and file are written."""
+    df = export(spark, base_dir)
+    content = content_columns(df)
+    out = steps.write(spark, "issue_rows", {"outliers": checks.outliers_iqr(df)})
+    outliers = spark.read.parquet(f"{out}/outliers")
+    checks.all_issues(df, content, FIRST_LOADED, KEYS, outliers=outliers).write.parquet(f"{out}/issues")
+    issues = spark.read.parquet(f"{out}/issues")
+    checks.issue_rows(df, issues, outliers, content, FIRST_LOADED, KEYS).write.parquet(f"{out}/rows")
+    rows = spark.read.parquet(f"{out}/rows")
+    checks.line_ranges(rows.fillna("", ["column_name"]), ["issue_type", "column_name", "source_file"], "row_no").write.parquet(f"{out}/row_ranges")
+    return rows
+
+
+def standardize_categories(spark, base_dir):
+    """Status, region and category with one spelling for all case and spacing variants of a value."""
+    df = export(spark, base_dir)
+    marked = clean.one_spelling(df, EXPORT_CATEGORIES)
+    steps.record_changes(spark, "standardize_categories", [clean.change_records(marked, [
+        ("standardize_case", c, ~F.col(c).eqNullSafe(F.col(f"{c}_spelling"))) for c in EXPORT_CATEGORIES])])
+    changed = reduce(lambda a, b: a | b, [~F.col(c).eqNullSafe(F.col(f"{c}_spelling")) for c in EXPORT_CATEGORIES])
+    return marked.select(*KEYS, *[F.col(f"{c}_spelling").alias(c) for c in EXPORT_CATEGORIES], changed.alias("changed"))
 
 
 # ----------------------------------------------------------- transforms ---
@@ -323,5 +335,4 @@ def user_change_log(spark, base_dir):
             F.lit("remove_duplicates").alias("operation"), F.lit(None).cast("string").alias("column_name"),
             "affected_count", F.lit("user").alias("decision")),
     ]
-    from functools import reduce
     return reduce(DataFrame.unionByName, parts).where(F.col("affected_count") > 0)

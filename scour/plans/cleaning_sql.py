@@ -349,7 +349,79 @@ SELECT source_file, count(*) AS lines, sum({" + ".join(f"({_missing(c)})::INT" f
 FROM order_export GROUP BY source_file
 """
 
+_FILLED_CATEGORIES = ("status", "region", "category")
+
+CHANGED_VALUES_SQL = f"""
+WITH v AS ({_per_string(lambda c: f"SELECT source_file, row_no, '{c}' AS column_name, {c} AS v, {_trim(c)} AS t FROM order_export")}),
+r AS (SELECT *, {_repair("t")} AS r FROM v),
+f AS (SELECT * REPLACE (coalesce(strftime({date_sql("order_date")}, '%Y-%m-%d'), order_date) AS order_date,
+                        {", ".join(f"coalesce({c}, 'Unknown') AS {c}" for c in _FILLED_CATEGORIES)}) FROM {_CLEANED})
+SELECT source_file, row_no, 'trim_whitespace' AS operation, column_name, v AS old_value, t AS new_value, NULL::DOUBLE AS amount FROM r WHERE v <> t
+UNION ALL SELECT source_file, row_no, 'fix_encoding', column_name, t, r, NULL FROM r WHERE t <> r
+UNION ALL SELECT source_file, row_no, 'parse_currency', column_name, r, NULL, m
+  FROM (SELECT *, {money_sql("r")} AS m FROM r WHERE column_name = 'amount') WHERE r <> CAST(m AS VARCHAR)
+UNION ALL SELECT source_file, row_no, 'normalize_dates', column_name, r, d, NULL
+  FROM (SELECT *, strftime({date_sql("r")}, '%Y-%m-%d') AS d FROM r WHERE column_name = 'order_date') WHERE r <> d
+UNION ALL SELECT source_file, row_no, 'fill_missing_custom', column_name, NULL, 'Unknown', NULL FROM r WHERE v IS NULL AND column_name IN {_FILLED_CATEGORIES}
+UNION ALL SELECT source_file, row_no, 'remove_duplicates', NULL, NULL, NULL, NULL
+  FROM (SELECT * FROM f QUALIFY row_number() OVER (PARTITION BY {_PART} ORDER BY loaded_at, source_file, row_no) > 1)
+UNION ALL SELECT source_file, row_no, 'flag_outliers', 'amount', NULL, NULL, amount FROM ({ALL_FIXES_SQL}) WHERE amount_is_outlier
+"""
+
+_NUMBERS = [f.name for f in ORDER_EXPORT.fields if f.dataType.typeName() in ("double", "long")]
+
+
+def _as_number(c: str) -> str:
+    if c in _STRINGS:
+        return f"CASE WHEN regexp_full_match({_trim(c)}, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?') THEN CAST({_trim(c)} AS DOUBLE) END"
+    return f"CASE WHEN NOT {_missing(c)} THEN CAST({c} AS DOUBLE) END"
+
+
+ROWS_AT_FAULT_SQL = f"""
+WITH c AS ({_per_column(lambda c: f"SELECT source_file, row_no, '{c}' AS column_name, {c if c in _STRINGS else 'NULL'} AS text_value, "
+                                 f"{_as_number(c) if c in _NUMBERS else 'NULL'} AS number_value, "
+                                 f"{_as_number(c) if c in _NUMBERS + _STRINGS else 'NULL'} AS number, {_missing(c)} AS missing FROM order_export")}),
+q AS (SELECT column_name, quantile_cont(number, 0.25) AS q1, quantile_cont(number, 0.75) AS q3 FROM c GROUP BY column_name HAVING count(number) >= 10)
+SELECT 'duplicate_rows' AS issue_type, NULL AS column_name, 'warning' AS severity, source_file, row_no, NULL AS text_value, NULL::DOUBLE AS number_value
+  FROM ({REPEATED_LINES_SQL})
+UNION ALL SELECT 'missing_values', column_name, severity, source_file, row_no, NULL, NULL FROM c JOIN ({MISSING_VALUES_SQL}) USING (column_name) WHERE missing
+UNION ALL SELECT 'inconsistent_dates', column_name, 'warning', source_file, row_no, value, NULL FROM ({AMBIGUOUS_DATES_SQL})
+UNION ALL SELECT 'currency_values', column_name, 'info', source_file, row_no, text_value, NULL
+  FROM c JOIN ({CURRENCY_TEXT_SQL}) USING (column_name) WHERE flagged AND {_is_currency("text_value")}
+UNION ALL SELECT 'whitespace', column_name, 'info', source_file, row_no, text_value, NULL FROM c WHERE regexp_matches(text_value, '^{_WS}|{_WS}$')
+UNION ALL SELECT 'encoding_issues', column_name, 'warning', source_file, row_no, text_value, NULL FROM c WHERE {_has_mojibake("text_value")}
+UNION ALL SELECT 'outliers', column_name, 'warning', source_file, row_no, text_value, number_value FROM c JOIN q USING (column_name)
+  WHERE number < q1 - 1.5 * (q3 - q1) OR number > q3 + 1.5 * (q3 - q1)
+"""
+
+
+def _one_spelling(c: str) -> str:
+    return f"""(SELECT lower(t) AS low, arg_min(t, {{'n': -n, 't': t}}) AS best
+                FROM (SELECT {_trim(c)} AS t, count(*) AS n FROM order_export WHERE {c} IS NOT NULL GROUP BY t) GROUP BY low)"""
+
+
+ONE_SPELLING_SQL = f"""
+SELECT source_file, row_no, s.best AS status, r.best AS region, c.best AS category,
+       s.best IS DISTINCT FROM e.status OR r.best IS DISTINCT FROM e.region OR c.best IS DISTINCT FROM e.category AS changed
+FROM order_export e LEFT JOIN {_one_spelling("status")} s ON lower({_trim("e.status")}) = s.low
+LEFT JOIN {_one_spelling("region")} r ON lower({_trim("e.region")}) = r.low
+LEFT JOIN {_one_spelling("category")} c ON lower({_trim("e.category")}) = c.low
+"""
+
+MEASURES_BY_ORDER_DAY_SQL = f"""
+WITH c AS (SELECT *, {date_sql("order_date")} AS order_day FROM {_CLEANED}),
+l AS ({" UNION ALL ".join(f"SELECT order_day, loaded_at, source_file, row_no, '{m}' AS measure, CASE WHEN NOT isnan({m}::DOUBLE) THEN {m}::DOUBLE END AS v FROM c WHERE order_day IS NOT NULL"
+                           for m in ("amount", "quantity", "unit_price", "discount"))})
+SELECT order_day, measure, count(v) AS value_count, avg(v) AS mean, coalesce(sum(v), 0) AS total,
+       arg_min(v, {{'l': loaded_at, 'f': source_file, 'r': row_no}}) FILTER (WHERE v IS NOT NULL) AS first_value
+FROM l GROUP BY order_day, measure
+"""
+
 REFERENCE_SQL = {
+    "change_details": CHANGED_VALUES_SQL,
+    "issue_rows": ROWS_AT_FAULT_SQL,
+    "standardize_categories": ONE_SPELLING_SQL,
+    "chart_series_data": MEASURES_BY_ORDER_DAY_SQL,
     "check_missing": MISSING_VALUES_SQL,
     "check_whitespace": EDGE_WHITESPACE_SQL,
     "check_encoding": MOJIBAKE_SQL,

@@ -19,11 +19,12 @@ from pyspark.sql import functions as F
 
 from scour.functions import text as X
 from scour.operators import analyze as AZ
-from scour.operators import chartdata, checks, clean, correlate, findings as FD, profile, segment, stats, trend
+from scour.operators import changes, chartdata, checks, clean, correlate, findings as FD, profile, segment, stats, trend
 from scour.operators.runs import CRITICAL_STAGES, STAGES
 from scour.plans.cleaning import FIRST_LOADED, KEYS
 from scour.session import run_dir, shared_dir
 from scour.sources import results as R
+from scour.sources import uploads
 from scour.sources.tables import EXPORT_CATEGORIES, EXPORT_LINEAGE, EXPORT_MEASURES, MONEY_COLUMNS, RUN_LOG, read_table
 
 
@@ -62,28 +63,57 @@ def clean_export_job(spark, base_dir):
     return spark.read.parquet(paths["cleaned"])
 
 
-def fix_all_job(spark, base_dir):
-    """Cleaning stage with every issue fixed: automatic fixes, ISO dates, missing categories
-    named, repeated content removed, unusual amounts flagged. Writes the table, one change log
-    and before/after metrics; returns the table as written."""
-    out = run_dir(spark, "fix_all_job")
-    export = read_table(spark, base_dir, "order_export")
+def run_all_fixes(spark: SparkSession, export: DataFrame, out: str) -> dict[str, str]:
+    """Clean an export with every issue fixed: automatic fixes, ISO dates, missing categories
+    named, repeated content removed, unusual amounts flagged. Writes the cleaned table, every
+    changed value, one change log with the first values of each change, and before/after metrics."""
+    fills = dict.fromkeys(EXPORT_CATEGORIES, "Unknown")
     cleaned = clean.clean_automatic(export, MONEY_COLUMNS)
-    iso = X.normalize_date_text("order_date")
-    filled = clean.fill_constant(cleaned.withColumn("order_date", iso), dict.fromkeys(EXPORT_CATEGORIES, "Unknown"))
+    filled = spark.read.parquet(_write(clean.fill_constant(
+        cleaned.withColumn("order_date", X.normalize_date_text("order_date")), fills), f"{out}/with_duplicates"))
     content = [c for c in filled.columns if c not in EXPORT_LINEAGE]
     kept = spark.read.parquet(_write(checks.first_of_groups(filled, content, FIRST_LOADED, EXPORT_LINEAGE).select(filled.columns),
                                      f"{out}/without_duplicates"))
-    fixed = spark.read.parquet(_write(clean.flag_outliers(kept, "amount", clean.iqr_bounds(kept, "amount")), f"{out}/cleaned"))
-    decided = clean.change_records(cleaned, [
-        ("normalize_dates", "order_date", ~iso.eqNullSafe(F.col("order_date"))),
-        *[("fill_missing_custom", c, F.col(c).isNull()) for c in EXPORT_CATEGORIES]])
-    removed = spark.createDataFrame([("remove_duplicates", None, export.count() - kept.count(), "user")], clean.CHANGE_LOG_COLUMNS)
-    flagged = clean.change_record(fixed, "flag_outliers", "amount", F.col("amount_is_outlier"))
-    log = reduce(DataFrame.unionByName, [clean.change_log(export, MONEY_COLUMNS), decided, removed, flagged])
-    _write(log.where(F.col("affected_count") > 0), f"{out}/change_log")
-    _write(clean.before_after(export, fixed), f"{out}/before_after")
-    return fixed
+    paths = {"cleaned": _write(clean.flag_outliers(kept, "amount", clean.iqr_bounds(kept, "amount")), f"{out}/cleaned")}
+    fixed = spark.read.parquet(paths["cleaned"])
+    repeats = checks.mark_first_rows(filled, content, FIRST_LOADED, KEYS).where("not __is_first")
+    details = reduce(DataFrame.unionByName, [
+        changes.value_changes(changes.text_cells(export, KEYS, MONEY_COLUMNS, ["order_date"], fills), KEYS),
+        changes.row_changes(repeats, KEYS, "remove_duplicates"),
+        changes.row_changes(fixed.where("amount_is_outlier"), KEYS, "flag_outliers", "amount", "amount")])
+    paths["change_details"] = _write(details, f"{out}/change_details")
+    paths["change_log"] = _write(changes.change_log(spark.read.parquet(paths["change_details"]), KEYS), f"{out}/change_log")
+    paths["before_after"] = _write(clean.before_after(export, fixed), f"{out}/before_after")
+    return paths
+
+
+def fix_all_job(spark, base_dir):
+    """Cleaning stage on the order export with every issue fixed; returns the cleaned table as written."""
+    paths = run_all_fixes(spark, read_table(spark, base_dir, "order_export"), run_dir(spark, "fix_all_job"))
+    return spark.read.parquet(paths["cleaned"])
+
+
+def change_details(spark, base_dir):
+    """Audit trail of the cleaning stage with every issue fixed: each changed value with its line."""
+    paths = run_all_fixes(spark, read_table(spark, base_dir, "order_export"), run_dir(spark, "change_details"))
+    return spark.read.parquet(paths["change_details"])
+
+
+def clean_uploads_job(spark, base_dir):
+    """Cleaning stage run unattended on all uploaded files, each with its own columns. Writes the cleaned
+    cells, a change log per file and column, and each file's metrics before and after; returns the cells."""
+    out = run_dir(spark, "clean_uploads_job")
+    lines = read_table(spark, base_dir, "upload_lines")
+    cells = spark.read.parquet(_write(uploads.cells(lines, ["csv"]), f"{out}/cells"))
+    names = uploads.header_names(uploads.with_extension(lines, ["csv"])).select("file_name", "position", "final_name")
+    cleaned = spark.read.parquet(_write(uploads.cleaned_cells(cells, names), f"{out}/cleaned"))
+    line = ["file_name", "row_no", "position"]
+    before = cells.select(*line, "value").join(cleaned.select(*line, "column_name", F.col("is_currency").alias("is_money")), line)
+    steps = changes.value_changes(before.withColumns({"is_date": F.lit(False), "fill": F.lit(None).cast("string")}), ["file_name"])
+    _write(changes.counted(steps, ["file_name"]), f"{out}/change_log")
+    after = uploads.file_metrics(cleaned).select("file_name", *[F.col(c).alias(f"{c}_after") for c in ("rows", "columns", "missing_values", "duplicate_rows")])
+    _write(uploads.file_metrics(cells).join(after, "file_name"), f"{out}/before_after")
+    return cleaned
 
 
 # ------------------------------------------------------------- analysis ---

@@ -83,3 +83,8 @@ def run_comparison(spark, base_dir):
 
 def latest_run_per_source(spark, base_dir):
     return runs.latest_run_per_source(read_table(spark, base_dir, "run_log"))
+
+
+def finding_history(spark, base_dir):
+    """Findings of each source file followed over its analysis runs."""
+    return FD.finding_history(R.findings(spark, base_dir), R.saved(spark, base_dir, "saved_results"))

@@ -256,7 +256,20 @@ SELECT run_id, column_name, source_file, mean, previous.id AS previous_run_id, p
 FROM c
 """
 
+FINDINGS_OVER_RUNS_SQL = f"""
+WITH r AS (SELECT DISTINCT run_id, source_file, created_at FROM saved_results),
+f AS (SELECT source_file, category, array_to_string(list_sort(list_distinct(affected_columns)), ', ') AS subject, run_id, created_at,
+             importance = 'high' AS high FROM {_F} JOIN r USING (run_id)),
+l AS (SELECT source_file, arg_max(run_id, (created_at, run_id)) AS latest FROM r GROUP BY source_file),
+g AS (SELECT source_file, category, subject, count(DISTINCT run_id) AS run_count, count(DISTINCT run_id) FILTER (WHERE high) AS high_runs,
+             arg_min(run_id, (created_at, run_id)) AS first_run_id, arg_max(run_id, (created_at, run_id)) AS last_run_id
+      FROM f GROUP BY source_file, category, subject)
+SELECT * EXCLUDE (latest), CASE WHEN last_run_id <> latest THEN 'gone' WHEN run_count = 1 THEN 'new' ELSE 'recurring' END AS status
+FROM g JOIN l USING (source_file)
+"""
+
 REFERENCE_SQL = {
+    "finding_history": FINDINGS_OVER_RUNS_SQL,
     "results_load": FINDINGS_WITH_DEFAULTS_SQL,
     "stats_load": STATS_AS_NUMBERS_SQL,
     "top_findings": TOP_THREE_FINDINGS_SQL,

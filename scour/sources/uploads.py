@@ -158,3 +158,26 @@ def typed_cells(cells: DataFrame) -> DataFrame:
     return cells.join(types, COLUMN).select(
         "file_name", "row_no", "position", "column_name", "value", "column_type",
         is_a("numeric", X.to_number("value")).alias("number_value"), is_a("date", X.parse_date_text("value")).alias("date_value"))
+
+
+def cleaned_cells(cells: DataFrame, names: DataFrame) -> DataFrame:
+    """The cell table with texts trimmed and repaired and columns named by ``names`` (file_name, position,
+    final_name). A column of a file of which at least half of the present values look like money is_currency;
+    its values are also read as amount."""
+    repaired = cells.withColumn("repaired", X.repair_mojibake(X.trim_space("value")))
+    money = repaired.groupBy(*COLUMN).agg(((F.count("repaired") > 0) & (
+        F.count_if(X.is_currency_text("repaired")) >= 0.5 * F.count("repaired"))).alias("is_currency"))
+    return repaired.join(money.join(names, COLUMN), COLUMN).select(
+        "file_name", "row_no", "position", F.col("final_name").alias("column_name"), F.col("repaired").alias("value"), "is_currency",
+        F.when(F.col("is_currency"), X.parse_currency("repaired")).alias("amount"))
+
+
+def file_metrics(cells: DataFrame) -> DataFrame:
+    """Per file: rows, columns, missing values, and rows that repeat all values of another. Rows are compared by two
+    independent sums of hashes of their cells, so that no row is put together."""
+    code = lambda seed: F.sum(F.xxhash64(F.lit(seed), "position", "value").cast("decimal(38,0)"))
+    rows = cells.groupBy("file_name", "row_no").agg(code("a").alias("a"), code("b").alias("b"), F.count("*").alias("cells"),
+                                                    F.count_if(F.col("value").isNull()).alias("missing"))
+    return rows.groupBy("file_name", "a", "b").agg(F.count("*").alias("n"), F.max("cells").alias("cells"), F.sum("missing").alias("missing")).groupBy(
+        "file_name").agg(F.sum("n").alias("rows"), F.max("cells").alias("columns"), F.sum("missing").alias("missing_values"),
+                         F.sum(F.col("n") - 1).alias("duplicate_rows"))

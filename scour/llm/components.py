@@ -41,7 +41,7 @@ def connected(edges: DataFrame) -> DataFrame:
     """Component of every node of ``edges`` (a long, b long; no nulls): columns
     node and root, root being the component's smallest node.
 
-    Alternates two steps until nothing changes. Each links the neighbours of a
+    Alternates two steps until every node has one link, to its component's smallest node. Each links the neighbours of a
     node to its smallest neighbour: first the larger ones, then the smaller ones
     with the node itself. Smallest neighbours are pre-aggregated, so that a node
     with very many links is no single task's work. Before each step every
@@ -51,13 +51,14 @@ def connected(edges: DataFrame) -> DataFrame:
     def linked(pairs: DataFrame) -> DataFrame:
         return stored(pairs.where("a != b").distinct().mapInArrow(_contract, "a long, b long"), "components")
 
-    def state(pairs: DataFrame):
-        return pairs.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+    def open_nodes(links: DataFrame) -> DataFrame:
+        """Nodes with two lower neighbours, or with a lower and a higher one."""
+        ends = links.select(F.col("a").alias("node"), F.col("b").alias("low")).union(links.select("b", F.lit(None)))
+        return ends.groupBy("node").agg(F.min("low").alias("low"), F.max("low").alias("high"), F.max(F.col("low").isNull()).alias("root")).where(
+            "low < high OR low IS NOT NULL AND root")
 
-    links = linked(edges.select("a", "b"))
-    before = None
-    while (now := state(links)) != before:
-        before = now
+    links = linked(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")))
+    while not open_nodes(links).isEmpty():
         both = links.union(links.select("b", "a"))
         least = both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.col("node")).alias("low"))
         links = linked(both.where("b > a").join(least, F.col("a") == F.col("node")).select(F.col("b").alias("a"),

@@ -8,10 +8,11 @@ sizes give. A link's end leaves the block at once, so that a group of near copie
 costs its links and not its pairs.
 
 Blocks come from an exact filter. Two sets of which at least ``percent`` of the
-union is shared differ in a bounded number of shingles. If all shingles are dealt
-by hash into more parts than that, at least one part holds the same shingles in
-both. Documents therefore meet over equal parts. Frequent shingles and passages
-don't bring documents together, since a part mixes shingles from all over a text.
+union is shared differ in a bounded number of shingles. All shingles are dealt by
+hash into about twice as many parts, so a good part of the parts hold the same
+shingles in both. Documents meet over equal parts, and only over the rarest ones of
+each document: passages that many documents share don't bring them together unless
+little else is left.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import Window as W
 
 from scour.llm.components import connected
 from scour.llm.shingles import mix, shingle_sets
@@ -31,6 +33,8 @@ from scour.llm.tokens import ranges, slices
 
 # Shingles of all documents of one block, 8 bytes each.
 BLOCK_SHINGLES = 2_000_000
+# Sets that may differ in fewer shingles than this meet over single shingles.
+SMALL_SETS = 8
 # Characters hashed at once; the work arrays take some tens of bytes for each.
 SLICE_CHARS = 500_000
 
@@ -44,14 +48,15 @@ def _size_classes() -> np.ndarray:
     return np.array(bounds)
 
 
-def signatures(sets: list[np.ndarray], percent: int) -> list[np.ndarray]:
-    """Hashes by which sets meet: any two different sets that share at least
-    ``percent`` (80 or more) of their union have one in common.
+def signatures(sets: list[np.ndarray], percent: int) -> list[list[tuple[np.ndarray, int]]]:
+    """For each set and each class of sizes in which it has partners, hashes by which sets meet
+    and how many of the rarest are enough: any two different sets that share at least ``percent``
+    (80 or more) of their union have one of those in common, in whatever order all hashes are ranked.
 
-    In a class with sizes below u, such sets differ in at most h = (100 - percent) /
-    (100 + percent) * 2 (u - 1) shingles. With h + 1 + s parts, 1 + s parts are equal.
-    A set with at most s empty parts has a shingle in one of them. The few sets with
-    more empty parts also give single shingles, enough for two of them to share one.
+    In a class with sizes below u, such sets differ in at most h = (100 - percent) / (100 + percent) * 2 (u - 1)
+    shingles. A part that differs has one of them, so of a set's filled parts all but h are equal in the other. The
+    rarest common one then comes after at most h others in both. If h parts or fewer are filled in both sets,
+    which is very unlikely, single shingles take their place. Small sets always use single shingles.
     A set also appears in the next class if its partners reach into it."""
     bounds, out = _size_classes(), []
     for h in sets:
@@ -59,16 +64,18 @@ def signatures(sets: list[np.ndarray], percent: int) -> list[np.ndarray]:
         own = int(np.searchsorted(bounds, n, side="right")) - 1 if n else 0
         for k in range(own, own + 1 + (n * 100 // percent >= bounds[own + 1])) if n else ():
             differ = (100 - percent) * 2 * (int(bounds[k + 1]) - 1) // (100 + percent)
-            spare = (differ + 2) // 64 + 1 if differ else 0
-            parts = differ + 1 + spare
-            part = (h % np.uint64(parts)).astype(np.int64)
-            sums = np.zeros(parts, np.uint64)
+            single = mix(h + np.uint64(k << 20))
+            if differ < SMALL_SETS:
+                found.append((single, differ + 1))
+                continue
+            part = (h % np.uint64(2 * differ)).astype(np.int64)
+            sums = np.zeros(2 * differ, np.uint64)
             np.add.at(sums, part, mix(h ^ np.uint64(k + 1)))
-            filled = np.flatnonzero(np.bincount(part, minlength=parts))
-            found.append(mix(sums[filled] + filled.astype(np.uint64)))
-            if parts - len(filled) > spare:
-                found.append(mix(h[:n - -(-n * percent // 100) + 1] + np.uint64(k << 20)))
-        out.append(np.concatenate(found) if found else np.empty(0, np.uint64))
+            filled = np.flatnonzero(np.bincount(part, minlength=2 * differ))
+            found.append((mix(sums[filled] + filled.astype(np.uint64)), differ + 1))
+            if len(filled) <= differ:
+                found.append((mix(single), differ + 1))
+        out.append(found)
     return out
 
 
@@ -123,20 +130,18 @@ def _members(docs: DataFrame, percent: int, size: int, block_shingles: int) -> t
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").slice(a, b - a), batch.column("text_hash").slice(a, b - a), pa.array([len(h) for h in sets], pa.int64()),
                      pa.array(keys.view(np.int64)),
-                     pa.array([x.view(np.int64) for x in signatures(sets, percent)], pa.list_(pa.int64()))],
+                     pa.array([[{"hashes": x.view(np.int64), "enough": enough} for x, enough in found] for found in signatures(sets, percent)],
+                              pa.list_(pa.struct([("hashes", pa.list_(pa.int64())), ("enough", pa.int32())])))],
                     names=["doc_id", "text_hash", "n_shingles", "key", "signatures"])
 
     docs = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_hash"))
     known = stored(docs.mapInArrow(summarize, "doc_id long, text_hash long, n_shingles long, key long, "
-                                              "signatures array<long>"), "shingle_keys")
+                                              "signatures array<struct<hashes:array<long>,enough:int>>"), "shingle_keys")
     # equal sets share a key and are one node from here on
     groups = stored(known.where("n_shingles > 0").groupBy("key").agg(
         F.min("doc_id").alias("first_id"), _hash_of_lowest("doc_id"), F.first("n_shingles").alias("n_shingles")), "shingle_groups")
 
-    met = known.select(F.explode("signatures").alias("signature"), "key")
-    shared = met.groupBy("signature").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low < high")
-    candidates = connected(met.join(shared, "signature").where("key > low").select(F.col("key").alias("a"),
-                                                                                   F.col("low").alias("b")))
+    candidates = connected(_meetings(known))
     wanted = candidates.join(groups, F.col("node") == F.col("key")).select("first_id", "text_hash", "key", "root", "n_shingles")
     mass = wanted.groupBy("root").agg(F.ceil(F.sum("n_shingles") / block_shingles).alias("parts"))
     # a large candidate group is cut into parts, and every two parts meet in one block
@@ -175,6 +180,21 @@ def _members(docs: DataFrame, percent: int, size: int, block_shingles: int) -> t
         "key", "first_id", "text_hash", F.coalesce("root", "key").alias("root"))
 
 
+def _meetings(known: DataFrame) -> DataFrame:
+    """Pairs (a, b) of keys that connect all sets which meet over one of their rarest signatures."""
+    met = known.select("key", F.posexplode("signatures").alias("class", "s")).select(
+        "key", "class", (F.col("s.enough") - F.size("s.hashes")).alias("spare"), F.explode("s.hashes").alias("signature"))
+    counts = met.groupBy("signature").agg(F.min("key").alias("low"), F.max("key").alias("high"), F.count("*").alias("n")).where(
+        "low < high").select("signature", "n")
+    # signatures of one set only come first, and those that are left follow from the rarest on
+    shared = met.join(counts, "signature").distinct()
+    of_set = W.partitionBy("key", "class")
+    rarest = shared.withColumns({"place": F.row_number().over(of_set.orderBy("n", "signature")), "shared": F.count("*").over(of_set)}).where(
+        F.col("place") <= F.col("spare") + F.col("shared")).select("signature", "key")
+    lowest = rarest.groupBy("signature").agg(F.min("key").alias("low"))
+    return rarest.join(lowest, "signature").where("key > low").select(F.col("key").alias("a"), F.col("low").alias("b"))
+
+
 def _hash_of_lowest(doc_id: str) -> Column:
     """text_hash of a row with the smallest ``doc_id``, null ones counting only among themselves."""
     return F.coalesce(F.min_by("text_hash", doc_id), F.min("text_hash")).alias("text_hash")

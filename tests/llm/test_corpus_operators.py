@@ -74,7 +74,8 @@ def test_similar_sets_always_meet(percent):
         most = n * (100 - percent) // 100
         b = np.unique(np.concatenate([a[rng.integers(0, most + 1):], rng.integers(0, 2 ** 63, n // 40, dtype=np.uint64)]))
         if 100 * len(np.intersect1d(a, b)) >= percent * len(np.union1d(a, b)):
-            assert len(np.intersect1d(*ngram_join.signatures([a, b], percent))), n
+            found = [[set(np.sort(x)[:enough].tolist()) for x, enough in s] for s in ngram_join.signatures([a, b], percent)]
+            assert any(x & y for x in found[0] for y in found[1]), n
 
 
 def test_pipeline_drops_copies_with_text_appended(spark):

@@ -84,36 +84,34 @@ def _export_stream(spark, base_dir):
     return ST.read_stream(spark, f"{base_dir.rstrip('/')}/order_export.parque[t]", ORDER_EXPORT)
 
 
-def orders_upsert(spark, base_dir):
+def orders_upsert(spark, base_dir, out_dir: str | None = None):
     """Export lines merged as they land into the current orders table keyed by
-    order number (latest load wins; lines without a number are quarantined)."""
-    out = run_dir(spark, "orders_upsert")
-    table = ST.upsert_stream(_export_stream(spark, base_dir), out, ["order_ref"], ORDER_VERSION)
-    return ST.current_version(spark, table).select(*ORDER_EXPORT.fieldNames())
+    order number (latest load wins; lines without a number are quarantined).
 
+    This and the streams below keep their progress in ``out_dir`` (a fresh folder by default); a later
+    call with the same one reads only the files that were added."""
+    return ST.upsert_stream(_export_stream(spark, base_dir), out_dir or run_dir(spark, "orders_upsert"), ["order_ref"], ORDER_VERSION)
 
-def stream_clean_orders(spark, base_dir):
-    out = run_dir(spark, "stream_clean_orders")
-    table = ST.clean_stream(_export_stream(spark, base_dir), out, MONEY_COLUMNS)
+
+def stream_clean_orders(spark, base_dir, out_dir: str | None = None):
+    table = ST.clean_stream(_export_stream(spark, base_dir), out_dir or run_dir(spark, "stream_clean_orders"), MONEY_COLUMNS)
     return spark.read.parquet(table).select(*ORDER_EXPORT.fieldNames())
 
 
-def stream_dedup_orders(spark, base_dir):
-    out = run_dir(spark, "stream_dedup_orders")
-    stream = _export_stream(spark, base_dir)
+def stream_dedup_orders(spark, base_dir, out_dir: str | None = None):
+    """First loaded copy of every content, while lines arrive; compared within each order month."""
     content = [c for c in ORDER_EXPORT.fieldNames() if c not in EXPORT_LINEAGE]
-    table = ST.dedup_stream(stream, out, content, FIRST_LOADED)
-    return spark.read.parquet(table).select(*ORDER_EXPORT.fieldNames())
+    month = F.date_format(upsert.order_day("order_date"), "yyyy-MM")
+    table = ST.dedup_stream(_export_stream(spark, base_dir), out_dir or run_dir(spark, "stream_dedup_orders"), content, FIRST_LOADED, month)
+    return spark.read.schema(ORDER_EXPORT).parquet(table).select(*ORDER_EXPORT.fieldNames())
 
 
-def stream_daily_revenue(spark, base_dir):
-    out = run_dir(spark, "stream_daily_revenue")
-    updates = ST.totals_stream(upsert.daily_totals(_export_stream(spark, base_dir)), out)
+def stream_daily_revenue(spark, base_dir, out_dir: str | None = None):
+    updates = ST.totals_stream(upsert.daily_totals(_export_stream(spark, base_dir)), out_dir or run_dir(spark, "stream_daily_revenue"))
     return ST.current_totals(spark, updates, ["order_day"]).select("order_day", "lines", "amount_lines", "total_amount")
 
 
-def stream_file_quality(spark, base_dir):
+def stream_file_quality(spark, base_dir, out_dir: str | None = None):
     """Running quality counts per export file while its lines arrive."""
-    out = run_dir(spark, "stream_file_quality")
-    updates = ST.totals_stream(checks.file_quality(_export_stream(spark, base_dir)), out)
+    updates = ST.totals_stream(checks.file_quality(_export_stream(spark, base_dir)), out_dir or run_dir(spark, "stream_file_quality"))
     return ST.current_totals(spark, updates, ["source_file"])

@@ -24,17 +24,32 @@ def test_stream_cleaning_equals_batch_cleaning(spark, odd):
                      cleaning.cleaned_export(spark, odd).toPandas())
 
 
-def test_stream_dedup_equals_batch_dedup_and_survives_restart(spark, odd):
-    out = run_dir(spark, "test_dedup")
-    content = [c for c in ORDER_EXPORT.fieldNames() if c not in ("source_file", "row_no", "loaded_at")]
-    order = ["loaded_at", "source_file", "row_no"]
-    table = ST.dedup_stream(ST.read_stream(spark, odd, ORDER_EXPORT, "order_export.parquet"), out, content, order)
-    first = spark.read.parquet(table).drop("batch_id").toPandas()
-    # a restart over the same checkpoint finds no new file and changes nothing
-    ST.dedup_stream(ST.read_stream(spark, odd, ORDER_EXPORT, "order_export.parquet"), out, content, order)
-    again = spark.read.parquet(table).drop("batch_id").toPandas()
-    assert_same_rows(again, first)
-    assert_same_rows(first[ORDER_EXPORT.fieldNames()], cleaning.dedup_orders(spark, odd).toPandas())
+@pytest.mark.parametrize("query, whole", [
+    ("stream_dedup_orders", cleaning.dedup_orders), ("stream_clean_orders", cleaning.cleaned_export),
+    ("stream_file_quality", None), ("stream_daily_revenue", None), ("orders_upsert", None)])
+def test_streams_go_on_where_they_stopped(spark, odd, tmp_path, query, whole):
+    """A second call reads the files that were added, a third finds none; the result is always that of all files."""
+    export = cleaning.export(spark, odd)
+    # lines land in the order in which they were loaded
+    middle = export.agg(F.sort_array(F.collect_list("loaded_at"))).first()[0]
+    middle = middle[len(middle) // 2]
+    base, out = str(tmp_path), run_dir(spark, "test_resume")
+    run = getattr(ingest, query)
+    for part in (export.where(F.col("loaded_at") < middle), export.where(F.col("loaded_at") >= middle)):
+        part.coalesce(2).write.mode("append").parquet(f"{base}/order_export.parquet")
+        run(spark, base, out)
+    found = run(spark, base, out).toPandas()
+    assert_same_rows(found, (whole or run)(spark, odd).toPandas())
+
+
+def test_upserts_are_merged_into_a_new_base(spark, odd, tmp_path):
+    """Many small batches with a merge after every second give the latest row of every order."""
+    export, out = cleaning.export(spark, odd), run_dir(spark, "test_upsert")
+    export.repartition(5, "row_no").write.parquet(str(tmp_path / "order_export.parquet"))
+    stream = ST.read_stream(spark, str(tmp_path / "order_export.parquet"), ORDER_EXPORT, max_files=1)
+    found = ST.upsert_stream(stream, out, ["order_ref"], ingest.ORDER_VERSION, merge_every=2)
+    assert spark.read.parquet(f"{out}/base").select("batch_id").distinct().count() == 2
+    assert_same_rows(found.toPandas(), upsert.latest_per_key(export.where("order_ref is not null"), ["order_ref"], ingest.ORDER_VERSION).toPandas())
 
 
 def test_merges_are_order_free_and_idempotent(spark, odd):

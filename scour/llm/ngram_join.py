@@ -17,8 +17,6 @@ little else is left.
 
 from __future__ import annotations
 
-from functools import lru_cache
-
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -39,31 +37,21 @@ SMALL_SETS = 8
 SLICE_CHARS = 500_000
 
 
-@lru_cache(maxsize=1)
-def _size_classes() -> np.ndarray:
-    """Lower bounds of the classes of set sizes, each 1.25 times the one before."""
-    bounds = [1]
-    while bounds[-1] < 2 ** 40:
-        bounds.append(max(bounds[-1] + 1, -(-bounds[-1] * 5 // 4)))
-    return np.array(bounds)
-
-
 def signatures(sets: list[np.ndarray], percent: int) -> list[list[tuple[np.ndarray, int]]]:
     """For each set and each class of sizes in which it has partners, hashes by which sets meet
     and how many of the rarest are enough: any two different sets that share at least ``percent``
     (80 or more) of their union have one of those in common, in whatever order all hashes are ranked.
 
-    In a class with sizes below u, such sets differ in at most h = (100 - percent) / (100 + percent) * 2 (u - 1)
+    Classes end at powers of two. In a class with sizes below u, such sets differ in at most h = (100 - percent) / (100 + percent) * 2 (u - 1)
     shingles. A part that differs has one of them, so of a set's filled parts all but h are equal in the other. The
     rarest common one then comes after at most h others in both. If h parts or fewer are filled in both sets,
     which is very unlikely, single shingles take their place. Small sets always use single shingles.
     A set also appears in the next class if its partners reach into it."""
-    bounds, out = _size_classes(), []
+    out = []
     for h in sets:
         n, found = len(h), []
-        own = int(np.searchsorted(bounds, n, side="right")) - 1 if n else 0
-        for k in range(own, own + 1 + (n * 100 // percent >= bounds[own + 1])) if n else ():
-            differ = (100 - percent) * 2 * (int(bounds[k + 1]) - 1) // (100 + percent)
+        for k in range(n.bit_length(), (n * 100 // percent).bit_length() + 1) if n else ():
+            differ = (100 - percent) * 2 * (2 ** k - 1) // (100 + percent)
             single = mix(h + np.uint64(k << 20))
             if differ < SMALL_SETS:
                 found.append((single, differ + 1))
@@ -182,15 +170,17 @@ def _members(docs: DataFrame, percent: int, size: int, block_shingles: int) -> t
 
 def _meetings(known: DataFrame) -> DataFrame:
     """Pairs (a, b) of keys that connect all sets which meet over one of their rarest signatures."""
+    # a few bytes less for each of very many rows; sets that meet by chance are compared like others
+    short = F.shiftrightunsigned("hash", 16)
     met = known.select("key", F.posexplode("signatures").alias("class", "s")).select(
-        "key", "class", (F.col("s.enough") - F.size("s.hashes")).alias("spare"), F.explode("s.hashes").alias("signature"))
-    counts = met.groupBy("signature").agg(F.min("key").alias("low"), F.max("key").alias("high"), F.count("*").alias("n")).where(
-        "low < high").select("signature", "n")
-    # signatures of one set only come first, and those that are left follow from the rarest on
+        "key", "class", (F.col("s.enough") - F.size("s.hashes")).alias("spare"), F.explode("s.hashes").alias("hash")).select(
+        "key", "class", "spare", short.alias("signature"))
+    counts = met.groupBy("signature").agg(F.count("*").alias("n")).where("n > 1")
+    # signatures of one row only come first, and those that are left follow from the rarest on
     shared = met.join(counts, "signature").distinct()
     of_set = W.partitionBy("key", "class")
-    rarest = shared.withColumns({"place": F.row_number().over(of_set.orderBy("n", "signature")), "shared": F.count("*").over(of_set)}).where(
-        F.col("place") <= F.col("spare") + F.col("shared")).select("signature", "key")
+    rarest = stored(shared.withColumns({"place": F.row_number().over(of_set.orderBy("n", "signature")), "shared": F.count("*").over(of_set)}).where(
+        F.col("place") <= F.col("spare") + F.col("shared")).select("signature", "key"), "rarest_signatures")
     lowest = rarest.groupBy("signature").agg(F.min("key").alias("low"))
     return rarest.join(lowest, "signature").where("key > low").select(F.col("key").alias("a"), F.col("low").alias("b"))
 

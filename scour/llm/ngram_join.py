@@ -109,27 +109,35 @@ def _members(docs: DataFrame, percent: int, size: int, block_shingles: int) -> t
     root of its component, with the smallest doc_id of the key and the text_hash of a row
     that has it."""
 
-    def summarize(batches):
+    def hashed(batches):
+        """Runs of rows with their shingle sets and a key that equal sets share."""
         for batch in batches:
             texts = batch.column("text").to_pylist()
             for a, b in slices([t or "" for t in texts], SLICE_CHARS):
                 sets = _sets_of(batch, a, b, size)
-                keys = np.array([mix(np.atleast_1d(mix(h).sum() + np.uint64(len(h))))[0] for h in sets], np.uint64)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").slice(a, b - a), batch.column("text_hash").slice(a, b - a), pa.array([len(h) for h in sets], pa.int64()),
-                     pa.array(keys.view(np.int64)),
-                     pa.array([[{"hashes": x.view(np.int64), "enough": enough} for x, enough in found] for found in signatures(sets, percent)],
-                              pa.list_(pa.struct([("hashes", pa.list_(pa.int64())), ("enough", pa.int32())])))],
-                    names=["doc_id", "text_hash", "n_shingles", "key", "signatures"])
+                yield batch.slice(a, b - a), sets, np.array([mix(np.atleast_1d(mix(h).sum() + np.uint64(len(h))))[0] for h in sets], np.uint64)
+
+    def summarize(batches):
+        for rows, sets, keys in hashed(batches):
+            yield pa.RecordBatch.from_arrays([rows.column("doc_id"), rows.column("text_hash"), pa.array([len(h) for h in sets], pa.int64()),
+                                              pa.array(keys.view(np.int64))], names=["doc_id", "text_hash", "n_shingles", "key"])
+
+    def sign(batches):
+        signed: set[int] = set()
+        for _, sets, keys in hashed(batches):
+            new = [i for i, k in enumerate(keys.tolist()) if k not in signed and not signed.add(k)]
+            found = [[{"hashes": x.view(np.int64), "enough": enough} for x, enough in s] for s in signatures([sets[i] for i in new], percent)]
+            yield pa.RecordBatch.from_arrays([pa.array(keys[new].view(np.int64)), pa.array(
+                found, pa.list_(pa.struct([("hashes", pa.list_(pa.int64())), ("enough", pa.int32())])))], names=["key", "signatures"])
 
     docs = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_hash"))
-    known = stored(docs.mapInArrow(summarize, "doc_id long, text_hash long, n_shingles long, key long, "
-                                              "signatures array<struct<hashes:array<long>,enough:int>>"), "shingle_keys")
+    known = stored(docs.mapInArrow(summarize, "doc_id long, text_hash long, n_shingles long, key long"), "shingle_keys")
     # equal sets share a key and are one node from here on
     groups = stored(known.where("n_shingles > 0").groupBy("key").agg(
         F.min("doc_id").alias("first_id"), _hash_of_lowest("doc_id"), F.first("n_shingles").alias("n_shingles")), "shingle_groups")
 
-    candidates = connected(_meetings(known))
+    # signatures take about as much room as the texts: they are made anew for each use instead of stored
+    candidates = connected(_meetings(docs.select("text").mapInArrow(sign, "key long, signatures array<struct<hashes:array<long>,enough:int>>")))
     wanted = candidates.join(groups, F.col("node") == F.col("key")).select("first_id", "text_hash", "key", "root", "n_shingles")
     mass = wanted.groupBy("root").agg(F.ceil(F.sum("n_shingles") / block_shingles).alias("parts"))
     # a large candidate group is cut into parts, and every two parts meet in one block
@@ -164,15 +172,16 @@ def _members(docs: DataFrame, percent: int, size: int, block_shingles: int) -> t
     links = (rows.mapInArrow(load, "key long, root long, i long, j long, shingles binary")
              .groupBy("root", "i", "j").applyInPandas(multiply, "a long, b long"))
     linked = connected(links)
-    return known.drop("signatures"), groups.join(linked, F.col("key") == F.col("node"), "left").select(
+    return known, groups.join(linked, F.col("key") == F.col("node"), "left").select(
         "key", "first_id", "text_hash", F.coalesce("root", "key").alias("root"))
 
 
-def _meetings(known: DataFrame) -> DataFrame:
-    """Pairs (a, b) of keys that connect all sets which meet over one of their rarest signatures."""
+def _meetings(signed: DataFrame) -> DataFrame:
+    """Pairs (a, b) of keys that connect all sets which meet over one of their rarest signatures.
+    Each key has its ``signatures`` at least once in ``signed``."""
     # a few bytes less for each of very many rows; sets that meet by chance are compared like others
     short = F.shiftrightunsigned("hash", 16)
-    met = known.select("key", F.posexplode("signatures").alias("class", "s")).select(
+    met = signed.select("key", F.posexplode("signatures").alias("class", "s")).select(
         "key", "class", (F.col("s.enough") - F.size("s.hashes")).alias("spare"), F.explode("s.hashes").alias("hash")).select(
         "key", "class", "spare", short.alias("signature"))
     counts = met.groupBy("signature").agg(F.count("*").alias("n")).where("n > 1")

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from scour.operators import findings as FD
 from scour.operators import runs
+from scour.session import run_dir
 from scour.sources import results as R
 from scour.sources.tables import read_table
 
@@ -88,3 +89,10 @@ def latest_run_per_source(spark, base_dir):
 def finding_history(spark, base_dir):
     """Findings of each source file followed over its analysis runs."""
     return FD.finding_history(R.findings(spark, base_dir), R.saved(spark, base_dir, "saved_results"))
+
+
+def result_documents(spark, base_dir):
+    """Every saved result set as one nested document, written as JSON and read back from there."""
+    path = f"{run_dir(spark, 'result_documents')}/results.json"
+    R.write_documents(R.documents(spark, base_dir), path)
+    return R.read_documents(spark, path)

@@ -1,14 +1,26 @@
 """Saved analysis result sets read back with declared schemas and the
 reader's defaults for absent fields. A set saved twice repeats all its rows;
-whole-row repeats are dropped here, once, before anything counts them."""
+whole-row repeats are dropped here, once, before anything counts them.
+
+A result set can also be kept as one JSON document per run, with its findings, statistics,
+correlations, trends and segments as lists. Documents and tables hold the same values."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from scour.functions.text import DECIMAL_RE
-from scour.sources.tables import read_table
+from scour.sources.tables import SCHEMAS, read_table
+
+# Lists of a result document and the tables that hold their entries.
+DOCUMENT_LISTS = {"findings": "saved_findings", "statistics": "saved_stats", "correlations": "saved_correlations",
+                  "trends": "saved_trends", "segments": "saved_segments"}
+DOCUMENT = T.StructType([*SCHEMAS["saved_results"], *[T.StructField(part, T.ArrayType(T.StructType(
+    [f for f in SCHEMAS[name] if f.name != "run_id"]))) for part, name in DOCUMENT_LISTS.items()]])
+# Times are written to the microsecond.
+JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
 def saved(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -20,8 +32,12 @@ def findings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Saved findings with defaults: category 'unknown', title 'Untitled
     Finding', description '', no affected columns, importance 'low',
     confidence 0.5, not actionable, supporting data '{}'."""
-    f = saved(spark, base_dir, "saved_findings")
-    return f.select(
+    return with_defaults(saved(spark, base_dir, "saved_findings"))
+
+
+def with_defaults(findings: DataFrame) -> DataFrame:
+    """Findings with the reader's defaults for fields that they lack."""
+    return findings.select(
         "run_id", "finding_no",
         F.coalesce("category", F.lit("unknown")).alias("category"),
         F.coalesce("title", F.lit("Untitled Finding")).alias("title"),
@@ -61,3 +77,32 @@ def stats(spark: SparkSession, base_dir: str) -> DataFrame:
         F.coalesce(F.col("iqr"), num["q75"] - num["q25"]).alias("iqr"),
         num["skewness"].alias("skewness"), num["kurtosis"].alias("kurtosis"),
         _text_number("cv").alias("cv"))
+
+
+def documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per run with its whole result set: the columns of DOCUMENT. A run's entries are gathered, which are
+    some tens to hundreds; each list is in the order of its position column."""
+    doc = saved(spark, base_dir, "saved_results")
+    for part, name in DOCUMENT_LISTS.items():
+        entry = F.struct(*[f.name for f in SCHEMAS[name] if f.name != "run_id"])
+        lists = saved(spark, base_dir, name).groupBy("run_id").agg(F.array_sort(F.collect_list(entry)).alias(part))
+        doc = doc.join(lists, "run_id", "left").withColumn(part, F.coalesce(part, F.array().cast(DOCUMENT[part].dataType)))
+    return doc.select(*DOCUMENT.fieldNames())
+
+
+def write_documents(docs: DataFrame, path: str) -> None:
+    """Write result documents as JSON, one to a line. Fields without a value are left out."""
+    docs.write.options(**JSON_OPTIONS).json(path)
+
+
+def read_documents(spark: SparkSession, path: str) -> DataFrame:
+    """Result documents of a JSON file or folder; what a document lacks is null."""
+    return spark.read.schema(DOCUMENT).options(**JSON_OPTIONS).json(path)
+
+
+def document_tables(docs: DataFrame) -> dict[str, DataFrame]:
+    """The saved-result tables that the documents hold."""
+    tables = {"saved_results": docs.select(*SCHEMAS["saved_results"].fieldNames())}
+    for part, name in DOCUMENT_LISTS.items():
+        tables[name] = docs.select("run_id", F.inline(part)).select(*SCHEMAS[name].fieldNames())
+    return tables

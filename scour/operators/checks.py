@@ -22,10 +22,6 @@ from scour.operators.profile import long_cells, present, string_columns
 from scour.operators.quantiles import quantiles
 
 
-def _long(df_one_row: DataFrame, col: str = "a") -> DataFrame:
-    return df_one_row.select(F.inline(col))
-
-
 def column_checks(df: DataFrame) -> DataFrame:
     """Per column, from one grouped aggregate over the long cell table: rows,
     non-null and missing values (NaN counts as missing), and for string

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from scour.functions import text as X
-from scour.operators import checks, clean
+from scour.operators import changes, checks, clean
 from scour.operators.quantiles import most_frequent, quantiles
 
 
@@ -47,6 +47,6 @@ def test_money_and_fill_edge_cases(spark):
     frame = spark.createDataFrame([("12,,5",), ("12,50",), ("1,2,50",), (None,)], "amount string")
     assert [r[0] for r in frame.select(X.parse_currency("amount")).collect()] == [125.0, 12.5, 1250.0, None]
     numbers = spark.createDataFrame([(12345678.9,), (-1e10,), (12.5,), (-500.0,)], "x double")
-    assert [r[0] for r in numbers.select(clean.shortest_text(numbers.x)).collect()] == ["12345678.9", "-10000000000.0", "12.5", "-500.0"]
+    assert [r[0] for r in numbers.select(changes.shortest_text(numbers.x)).collect()] == ["12345678.9", "-10000000000.0", "12.5", "-500.0"]
     filled = clean.fill_with_stats(spark.createDataFrame([("$10",), ("20",), (None,)], "amount string"), "amount", {"m": "mean"})
     assert [r.m for r in filled.collect()] == [10.0, 20.0, 15.0]

@@ -28,7 +28,29 @@ def total(values: Column) -> Column:
     return F.aggregate(values, F.lit(0).cast("long"), lambda a, x: a + x)
 
 
+def running(values: Column, step: Callable[[Column, Column], Column]) -> Column:
+    """``step`` over the whole numbers before each element and, last, over all, from 0. It must be
+    associative and keep x for (0, x), as sums and maxima of numbers from 0 do. An array of n is
+    worked in about sqrt(n) blocks, since adding to an array copies it."""
+    def fold(part: Column) -> Column:
+        return F.aggregate(part, F.array(F.lit(0).cast("long")),
+                           lambda a, x: F.concat(a, F.array(step(F.element_at(a, -1), x))))
+
+    def join(parts: Column) -> Column:
+        return let(fold(F.transform(parts, lambda part: F.element_at(part, -1))), lambda before: F.concat(
+            F.flatten(F.transform(parts, lambda part, k: F.transform(
+                F.slice(part, F.lit(1), F.size(part) - 1), lambda x: step(F.get(before, k), x)))),
+            F.array(F.element_at(before, -1))))
+
+    return let(values, lambda v: let(F.transform(blocks(v), fold), join))
+
+
+def blocks(values: Column) -> Column:
+    """An array cut into about as many parts as each of them has elements, the last ones shorter or empty."""
+    return let(values, lambda v: let(F.greatest(F.ceil(F.sqrt(F.size(v))), F.lit(1)).cast("int"), lambda n: F.transform(
+        F.sequence(F.lit(0), n - 1), lambda k: F.slice(v, k * n + 1, n))))
+
+
 def running_totals(values: Column) -> Column:
     """Sums of the values before each element and, last, of all."""
-    return F.aggregate(values, F.array(F.lit(0).cast("long")),
-                       lambda a, x: F.concat(a, F.array(F.element_at(a, -1) + x)))
+    return running(values, lambda a, x: a + x)

@@ -8,12 +8,13 @@ samples; their log-likelihood ratio per pair of neighbouring characters is one t
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scour.llm.columns import let, running_totals
+from scour.llm.columns import blocks, let, running, running_totals
 
 # Formats of credentials as they are searched for.
 ASSIGN = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -29,7 +30,8 @@ MASK = "[secret]"
 def labelled_samples(spark: SparkSession, docs: DataFrame, size: int = SAMPLE_TOKENS) -> DataFrame:
     """Training rows (token, random): ``size`` strings made from hashes, in the alphabets
     that keys use, and the words of six letters or more of about ``size`` documents picked
-    by a hash of their doc_id."""
+    by a hash of their doc_id, each also with a number of up to four digits as file names and
+    paths have it."""
     digest = F.sha2(F.col("id").cast("string"), 256)
     made = spark.range(size).select(F.when(F.col("id") % 4 == 0, digest).when(
         F.col("id") % 4 == 1, F.upper(F.translate(F.base64(F.unhex(digest)), "+/=", ""))).otherwise(
@@ -38,7 +40,10 @@ def labelled_samples(spark: SparkSession, docs: DataFrame, size: int = SAMPLE_TO
     words = F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(r"[A-Za-z_-]{6,}"), F.lit(0))))
     ordinary = (docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(share)) == 0).select(words.alias("token"))
                 .distinct().withColumn("random", F.lit(False)))
-    return made.union(ordinary)
+    mark = lambda k: F.get(F.array(*map(F.lit, "-_/")), F.pmod(F.xxhash64("token", F.lit(k)), F.lit(3)).cast("int"))
+    numbered = ordinary.select(F.concat(mark(0), "token", mark(1), F.pmod(F.xxhash64("token"), F.lit(2100)).cast("string"),
+                                        mark(2)).alias("token"), "random")
+    return made.union(ordinary).union(numbered)
 
 
 def train_ratio(samples: DataFrame) -> list[float]:
@@ -58,11 +63,13 @@ def train_ratio(samples: DataFrame) -> list[float]:
     return [a - b for a, b in zip(log_share(True), log_share(False), strict=True)]
 
 
-def _spans(text: Column, kind: str, order: int, pattern: str, group: int, least: int) -> Column:
-    """Matches of a pattern as (start, order, end, kind), in code points."""
+def _spans(text: Column, kind: str, order: int, pattern: str, group: int, least: int,
+           wanted: Callable[[Column], Column] | None = None) -> Column:
+    """Matches of a pattern as (start, order, end, kind), in code points, if ``wanted`` holds for what was matched."""
     empty = F.array().cast("array<struct<start:bigint,order:int,end:bigint,kind:string>>")
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     held = lambda m: F.regexp_extract_all(text, F.lit(pattern), F.lit(group)) if group else m
+    fits = lambda value: (F.length(value) >= least) & (wanted(value) if wanted else F.lit(True))
 
     def place(m: Column) -> Column:
         # the text between matches gives their places
@@ -72,12 +79,26 @@ def _spans(text: Column, kind: str, order: int, pattern: str, group: int, least:
             m, lambda x, i: F.struct(
                 (F.get(p, i) + F.length(F.get(g, i))).alias("start"), F.lit(order).alias("order"),
                 F.get(p, i + 1).alias("end"),
-                F.when(F.length(F.get(v, i)) >= least, F.lit(kind)).alias("kind"))))))
+                F.when(fits(F.get(v, i)), F.lit(kind)).alias("kind"))))))
         return F.filter(spans, lambda s: s["kind"].isNotNull())
 
     return let(found, lambda m: F.when(F.size(m) == 0, empty).otherwise(place(m)))
 
 
+def _number_below(ordered: Column, bound: Column) -> Column:
+    """How many numbers of a rising array are below ``bound``, by halving."""
+    span = F.struct(F.lit(0).alias("low"), F.size(ordered).alias("high"))
+
+    def halve(at: Column, _: Column) -> Column:
+        middle = F.floor((at["low"] + at["high"]) / 2).cast("int")
+        below = (at["low"] < at["high"]) & (F.get(ordered, middle) < bound)
+        return F.struct(F.when(below, middle + 1).otherwise(at["low"]).alias("low"),
+                        F.when(below, at["high"]).otherwise(F.least(middle, at["high"])).alias("high"))
+
+    steps = F.sequence(F.lit(0), F.ceil(F.log2(F.size(ordered) + 1.0)).cast("int"))
+    return F.aggregate(steps, span, halve, lambda at: at["low"])
+
+
 def _listed(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
@@ -93,13 +114,17 @@ def find_secrets(docs: DataFrame, ratio: list[float], least_ratio: float = 12.0)
     table = F.split(F.lit(",".join(f"{x:.4f}" for x in ratio)), ",").cast("array<double>")
     based = docs.drop("secrets").withColumn("__base", F.array_sort(reduce(F.concat, [
         _spans(text, kind, k, pattern, group, least) for k, (kind, pattern, group, least) in enumerate(PATTERNS)])))
-    score = lambda token: F.aggregate(F.sequence(F.lit(1), F.length(token) - 1), F.lit(0.0), lambda a, i: a + F.get(
-        table, F.ascii(F.substring(token, i, F.lit(1))) * 128 + F.ascii(F.substring(token, i + 1, F.lit(1)))))
-    tokens = _spans(text, "random", len(PATTERNS), TOKEN, 0, 20)
-    random = F.filter(tokens, lambda s: let(
-        F.substring(text, (s["start"] + 1).cast("int"), (s["end"] - s["start"]).cast("int")),
-        lambda token: token.rlike("[0-9]") & (score(token) >= least_ratio))
-        & ~F.exists("__base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
+    codes = lambda token: F.transform(F.split(token, ""), lambda c: F.ascii(c))
+    score = lambda token: let(codes(token), lambda c: F.aggregate(
+        F.sequence(F.lit(1), F.size(c) - 1), F.lit(0.0),
+        lambda a, i: a + F.get(table, F.get(c, i - 1) * 128 + F.get(c, i))))
+    tokens = _spans(text, "random", len(PATTERNS), TOKEN, 0, 20,
+                    lambda token: token.rlike("[0-9]") & (score(token) >= least_ratio))
+    # a span is free if as many others end before it as start before its end
+    side = lambda name: F.array_sort(F.transform("__base", lambda b: b[name]))
+    free = let(side("start"), lambda starts: let(side("end"), lambda ends: F.filter(tokens, lambda s: (
+        _number_below(starts, s["end"]) == _number_below(ends, s["start"] + 1)))))
+    random = F.when(F.size("__base") == 0, tokens).otherwise(free)
     return based.withColumn("secrets", F.array_sort(F.concat("__base", random))).drop("__base")
 
 
@@ -116,12 +141,18 @@ def secret_report(docs: DataFrame, ratio: list[float]) -> DataFrame:
 def mask_secrets(docs: DataFrame, ratio: list[float]) -> DataFrame:
     """Replace every secret in ``text`` by MASK, spans that overlap by one. Other texts,
     null ones too, stay as they are."""
-    reach = F.aggregate("secrets", F.array(F.lit(0).cast("long")),
-                        lambda a, s: F.concat(a, F.array(F.greatest(F.element_at(a, -1), s["end"]))))
-    cut = lambda start, end: F.substring(F.col("text"), (start + 1).cast("int"), F.greatest(end - start, F.lit(0)).cast("int"))
+    cut = lambda text, start, end: F.substring(text, (start + 1).cast("int"), F.greatest(end - start, F.lit(0)).cast("int"))
+    reach = running(F.transform("secrets", lambda s: s["end"]), F.greatest)
+    # what stands before each secret and is not part of an earlier one; null where they overlap
+    kept = lambda r: F.transform("secrets", lambda s, i: F.struct(
+        F.get(r, i).alias("start"), F.greatest(s["start"], F.get(r, i)).alias("end"), (s["start"] >= F.get(r, i)).alias("apart")))
+    # each block of pieces is cut from its own part of the text, as a piece is found by counting from the start
+    begin = lambda block: F.get(block, F.lit(0))["start"]
+    replaced = lambda block: let(cut(F.col("text"), begin(block), F.element_at(block, -1)["end"]), lambda part: F.array_join(
+        F.transform(block, lambda s: F.when(s["apart"], F.concat(
+            cut(part, s["start"] - begin(block), s["end"] - begin(block)), F.lit(MASK))).otherwise("")), ""))
     masked = let(reach, lambda r: F.concat(
-        F.array_join(F.transform("secrets", lambda s, i: F.when(s["start"] < F.get(r, i), "").otherwise(
-            F.concat(cut(F.get(r, i), s["start"]), F.lit(MASK)))), ""),
-        cut(F.element_at(r, -1), F.length("text").cast("long"))))
+        F.array_join(F.transform(F.filter(blocks(kept(r)), lambda b: F.size(b) > 0), replaced), ""),
+        cut(F.col("text"), F.element_at(r, -1), F.length("text").cast("long"))))
     found = find_secrets(docs, ratio)
     return found.withColumn("text", F.when(F.size("secrets") > 0, masked).otherwise(F.col("text"))).drop("secrets")

@@ -23,8 +23,15 @@ MAX_REPEATS = 3
 CELLS = 16384
 
 
-def mix_targets(sizes: DataFrame, weights: tuple = WEIGHTS, max_repeats: int = MAX_REPEATS) -> DataFrame:
-    """Add source_number and target to ``sizes`` (source, source_size; one row per source).
+def of_source(values: list[float]) -> Column:
+    """The value whose turn it is at a source's number."""
+    return F.get(F.array(*[F.lit(float(v)) for v in values]), F.col("source_number") % len(values))
+
+
+def mix_targets(sizes: DataFrame, weights: tuple = WEIGHTS, max_repeats: int = MAX_REPEATS,
+                schedules: tuple = SCHEDULES) -> DataFrame:
+    """Add source_number, target and start_rate to ``sizes`` (source, source_size; one row per source).
+    start_rate is the demand of all sources together at the start of the run, relative to its mean.
 
     Sources in code point order, null last, take the weights in turn and share all words
     by them. No target exceeds ``max_repeats`` times its source; what is above goes to the
@@ -33,7 +40,7 @@ def mix_targets(sizes: DataFrame, weights: tuple = WEIGHTS, max_repeats: int = M
     everything, by_level = W.partitionBy(), W.orderBy("level", "source_number")
     upto, above = by_level.rowsBetween(W.unboundedPreceding, 0), by_level.rowsBetween(1, W.unboundedFollowing)
     numbered = sizes.withColumn("source_number", F.row_number().over(W.orderBy(F.asc_nulls_last("source"))) - 1)
-    weight = F.get(F.array(*map(F.lit, weights)), F.col("source_number") % len(weights)).cast("double")
+    weight = of_source(weights)
     limited = numbered.withColumns({"weight": weight, "limit": F.col("source_size") * float(max_repeats)}).withColumn(
         "level", F.col("limit") / F.col("weight"))
     full = F.sum("limit").over(upto) + F.col("level") * F.coalesce(F.sum("weight").over(above), F.lit(0.0))
@@ -41,13 +48,16 @@ def mix_targets(sizes: DataFrame, weights: tuple = WEIGHTS, max_repeats: int = M
         "is_full", F.col("full") <= F.col("whole"))
     open_words = F.col("whole") - F.sum(F.when(F.col("is_full"), F.col("limit")).otherwise(0.0)).over(everything)
     open_weight = F.sum(F.when(F.col("is_full"), 0.0).otherwise(F.col("weight"))).over(everything)
-    return marked.withColumns({"open_words": open_words, "open_weight": open_weight}).select(
+    shared = marked.withColumns({"open_words": open_words, "open_weight": open_weight}).select(
         "source", "source_size", "source_number", F.when(F.col("is_full"), F.col("limit")).otherwise(
             F.col("open_words") * F.col("weight") / F.col("open_weight")).alias("target"))
+    at_start = F.sum(F.col("target") * of_source([2 * a / (a + b) for a, b in schedules])).over(everything)
+    return shared.withColumn("start_rate", F.coalesce(at_start / F.nullif(F.sum("target").over(everything), F.lit(0.0)), F.lit(1.0)))
 
 
-def mix_documents(docs: DataFrame, weights: tuple = WEIGHTS, max_repeats: int = MAX_REPEATS) -> DataFrame:
-    """Add size (words of the text, 0 for null), source_size, source_number, target, words_before
+def mix_documents(docs: DataFrame, weights: tuple = WEIGHTS, max_repeats: int = MAX_REPEATS,
+                  schedules: tuple = SCHEDULES) -> DataFrame:
+    """Add size (words of the text, 0 for null), source_size, source_number, target, start_rate, words_before
     (of the source, in its fixed random order) and taken to every row.
 
     ``taken`` counts the words that the mix takes from the document, repeats included. In a
@@ -55,16 +65,17 @@ def mix_documents(docs: DataFrame, weights: tuple = WEIGHTS, max_repeats: int =
     size only, so that reruns agree; equal rows share what falls to them. Columns of these names
     in the input are replaced."""
     order = F.xxhash64("doc_id", "size")
-    sized = docs.drop("source_size", "source_number", "target", "words_before", "taken").withColumn(
+    sized = docs.drop("source_size", "source_number", "target", "start_rate", "words_before", "taken").withColumn(
         "size", F.coalesce(F.regexp_count("text", F.lit(r"[^ \t-\r]+")), F.lit(0)).cast("long")).withColumn(
         "__cell", F.pmod(order, F.lit(CELLS)))
     cells = stored(sized.groupBy("source", "__cell").agg(F.sum("size").alias("words")), "mix_cells")
-    targets = mix_targets(cells.groupBy("source").agg(F.sum("words").alias("source_size")), weights, max_repeats)
+    targets = mix_targets(cells.groupBy("source").agg(F.sum("words").alias("source_size")), weights, max_repeats, schedules)
     earlier = F.coalesce(F.sum("words").over(W.partitionBy("source").orderBy("__cell").rowsBetween(W.unboundedPreceding, -1)),
                          F.lit(0))
     starts = cells.withColumn("__earlier", earlier).alias("c").join(
         F.broadcast(targets).alias("t"), F.col("c.source").eqNullSafe(F.col("t.source"))).select(
-        F.col("c.source").alias("__source"), F.col("__cell").alias("__of_cell"), "__earlier", "source_size", "source_number", "target")
+        F.col("c.source").alias("__source"), F.col("__cell").alias("__of_cell"), "__earlier", "source_size", "source_number", "target",
+        "start_rate")
     within = F.sum("size").over(W.partitionBy("source", "__cell").orderBy(order, "doc_id", "size")
                                 .rowsBetween(W.unboundedPreceding, W.currentRow)) - F.col("size")
     placed = sized.withColumn("words_before", within).join(
@@ -76,21 +87,22 @@ def mix_documents(docs: DataFrame, weights: tuple = WEIGHTS, max_repeats: int =
     return placed.withColumn("taken", passes * F.col("size") + rest).drop("__cell", "__source", "__of_cell", "__earlier")
 
 
-def position(share: Column, start: Column, end: Column) -> Column:
-    """Position in the run, 0 to 1, by which ``share`` of a source's words is due if its weight
-    changes evenly from ``start`` to ``end``."""
+def position(share: Column, start: Column, end: Column, start_rate: Column) -> Column:
+    """Position in the run, as the share of all sources' words that come before it, at which
+    ``share`` of a source's words is due if its weight changes evenly from ``start`` to ``end``."""
     level = F.sqrt(start * start + (end * end - start * start) * share)
-    return F.when(start == end, share).otherwise((level - start) / (end - start))
+    time = F.when(start == end, share).otherwise((level - start) / (end - start))
+    return time * (start_rate + (1 - start_rate) * time)
 
 
 def mix_schedule(docs: DataFrame, weights: tuple = WEIGHTS, schedules: tuple = SCHEDULES) -> DataFrame:
     """The columns of ``mix_documents`` and positions: where in the training run each copy of the
     document that the mix takes has its place, rising; empty if none is taken."""
-    chosen = lambda k: F.get(F.array(*[F.lit(float(s[k])) for s in schedules]), F.col("source_number") % len(schedules))
+    start, end = (of_source(side) for side in zip(*schedules, strict=True))
     share = lambda copy: F.least((copy * F.col("source_size") + F.col("words_before")) / F.col("target"), F.lit(1.0))
     copies = F.sequence(F.lit(0).cast("long"), F.floor((F.col("taken") - 1) / F.col("size")))
-    return mix_documents(docs, weights).withColumn("positions", F.when(F.col("taken") > 0, F.transform(
-        copies, lambda copy: position(share(copy), chosen(0), chosen(1)))).otherwise(F.array().cast("array<double>")))
+    return mix_documents(docs, weights, schedules=schedules).withColumn("positions", F.when(F.col("taken") > 0, F.transform(
+        copies, lambda copy: position(share(copy), start, end, F.col("start_rate")))).otherwise(F.array().cast("array<double>")))
 
 
 def training_order(docs: DataFrame, weights: tuple = WEIGHTS, schedules: tuple = SCHEDULES) -> DataFrame:
@@ -104,4 +116,4 @@ def training_order(docs: DataFrame, weights: tuple = WEIGHTS, schedules: tuple =
     begun = F.array_join(F.slice(pieces, F.lit(1), (words + F.when(F.col("text").rlike(r"\A[ \t-\r]"), 1).otherwise(0)).cast("int")), "")
     ordered = copies.withColumns({
         "text": F.when(words < F.col("size"), begun).otherwise(F.col("text")), "position": F.col("__position")})
-    return ordered.select(*[c for c in docs.columns if c != "position"], "position").orderBy("position")
+    return ordered.select(*[c for c in docs.columns if c != "position"], "position").orderBy("position", "doc_id")

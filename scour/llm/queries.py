@@ -48,7 +48,7 @@ def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     documents that are not taken have none and come last."""
     planned = curriculum.mix_schedule(read_corpus(spark, base_dir, "documents")).select(
         "doc_id", "size", "source_size", "target", "taken", F.get("positions", F.lit(0)).alias("position"), "positions")
-    return stored(planned, "mix_schedule").orderBy(F.asc_nulls_last("position"))
+    return stored(planned, "mix_schedule").orderBy(F.asc_nulls_last("position"), "doc_id")
 
 
 def document_digests(spark: SparkSession, base_dir: str) -> DataFrame:

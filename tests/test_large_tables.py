@@ -2,6 +2,7 @@
 
 import pytest
 
+from scour.functions import text as X
 from scour.operators import checks, profile
 from scour.operators.quantiles import quantiles
 
@@ -35,3 +36,19 @@ def test_repeats_are_found_without_moving_the_content(lines):
     assert "coalesce(note" not in plan(found)
     # a null in another place is another content
     assert [tuple(r) for r in found.collect()] == [(4, 1)]
+
+
+def test_the_date_axis_is_found_without_moving_values(spark):
+    # made up for the test: only "day" holds nothing but dates, "update_note" has one other text
+    rows = [(" 2021-04-30", "May 3, 2021", None), ("Jun 1, 2021 ", "yes", None), (None, None, None)]
+    frame = spark.createDataFrame(rows, "day string, update_note string, created string")
+    found = profile.date_column_scores(frame)
+    assert "text" not in "".join(line for line in plan(found).splitlines() if "Exchange hashpartitioning" in line)
+    assert [(r.column_name, r.score, r.chosen) for r in found.orderBy("ordinal").collect()] == [
+        ("day", 50, True), ("update_note", 30, False), ("created", 30, False)]
+
+
+def test_figures_are_told_from_text_by_more_than_the_first_letter(spark):
+    texts = [("$5",), (" $5 ",), ("\u00a0€1,000.50",), ("a $5",), ("5 £",), ("",), (None,), ("Å5",), ("(7)",)]
+    found = spark.createDataFrame(texts, "x string").select(X.is_currency_text("x")).collect()
+    assert [r[0] for r in found] == [True, True, True, False, True, False, None, False, True]

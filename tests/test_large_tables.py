@@ -3,8 +3,9 @@
 import pytest
 
 from scour.functions import text as X
-from scour.operators import checks, profile
+from scour.operators import analyze, chartdata, checks, profile, stats
 from scour.operators.quantiles import quantiles
+from scour.plans import jobs
 
 
 @pytest.fixture
@@ -48,6 +49,22 @@ def test_the_date_axis_is_found_without_moving_values(spark):
         ("day", 50, True), ("update_note", 30, False), ("created", 30, False)]
 
 
+def test_column_facts_and_moments_are_computed_once_for_a_run(spark, tmp_path, monkeypatch):
+    frame = spark.createDataFrame([(i % 5, float(i), "ab"[i % 2]) for i in range(60)], "a long, b double, c string")
+    calls = []
+    for module, name in ((profile, "column_facts"), (stats, "moments")):
+        made = getattr(module, name)
+        counted = lambda *a, name=name, made=made, **k: calls.append(name) or made(*a, **k)
+        for user in (profile, stats, analyze, chartdata):
+            if hasattr(user, name):
+                monkeypatch.setattr(user, name, counted)
+    facts = profile.column_facts(frame)
+    jobs.run_analysis(spark, frame, f"{tmp_path}/analysis", 1, "made", "standard", facts)
+    assert calls == ["column_facts", "moments"]
+    assert [c["column_name"] for c in chartdata.column_classes(frame, facts)] == ["a", "b", "c"]
+    assert calls == ["column_facts", "moments"]
+
+
 def test_figures_are_told_from_text_by_more_than_the_first_letter(spark):
     texts = [("$5",), (" $5 ",), ("\u00a0€1,000.50",), ("a $5",), ("5 £",), ("",), (None,), ("Å5",), ("(7)",)]
     found = spark.createDataFrame(texts, "x string").select(X.is_currency_text("x")).collect()

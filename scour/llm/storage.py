@@ -7,7 +7,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scour.session import run_dir
+from scour.session import stored
+
+__all__ = ["BROADCAST_ROWS", "lookup", "read_corpus", "stored"]
 
 # Rows of a lookup table that still fit comfortably in every executor
 # (at some tens of bytes a row, below 50 MB). Larger tables are joined by shuffle.
@@ -18,14 +20,6 @@ def read_corpus(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 
 
-def stored(df: DataFrame, job: str) -> DataFrame:
-    """Write ``df`` once below the shared folder and read it back: later steps
-    neither repeat its work nor depend on the executors that did it."""
-    path = run_dir(df.sparkSession, job)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def lookup(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
     """``df`` marked for broadcast if it has at most ``rows`` rows, else as it
     is, so that a join with it shuffles. Pass a stored table: it is counted."""

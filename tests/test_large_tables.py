@@ -39,6 +39,34 @@ def test_repeats_are_found_without_moving_the_content(lines):
     assert [tuple(r) for r in found.collect()] == [(4, 1)]
 
 
+def test_only_rows_with_repeated_content_are_ordered(spark, lines):
+    found = checks.duplicate_rows(lines, ["day", "note", "price"], ["source_file", "row_no"], ["row_no"])
+    ordered = spark.read.parquet(*found.inputFiles())
+    assert sorted(r.row_no for r in ordered.collect()) == [1, 4]
+
+
+def test_numbers_are_taken_out_of_the_table_once_for_fences(spark, lines):
+    found = checks.outliers_iqr(lines, min_values=1)
+    numbers = spark.read.parquet(*found.inputFiles())
+    assert sorted((r.column_name, r.value) for r in numbers.collect()) == [
+        ("price", 1.5), ("price", 1.5), ("price", 1.5), *[("row_no", float(i)) for i in range(1, 5)]]
+
+
+def test_line_ranges_need_no_order_over_all_lines(spark):
+    numbers = [0, 1, 2, 62, 63, 64, 65, 65, 99_999, 100_000, 127, 128, 200, -1, -70] + list(range(1000, 1300))
+    rows = spark.createDataFrame([("f", n) for n in numbers] + [("g", 5)], "file string, n long")
+    found = checks.line_ranges(rows, ["file"], "n")
+    assert "rangepartitioning" not in plan(found)
+    assert {tuple(r) for r in found.collect()} == {("f", 314, "-70, -1-2, 62-65, 127-128, 200, 1000-1299, 99999-100000"), ("g", 1, "5")}
+
+
+@pytest.mark.parametrize("text", ["", " ", "a", " a", "a\u00a0", "\u3000b c", "é", "é ", "\x01a", "\na\t", "a b", None])
+def test_columns_are_trimmed_like_any_text(spark, text):
+    frame = spark.createDataFrame([(text,)], "x string")
+    fast, plain = frame.select(X.trim_column("x"), X.trim_space("x")).first()
+    assert fast == plain
+
+
 def test_the_date_axis_is_found_without_moving_values(spark):
     # made up for the test: only "day" holds nothing but dates, "update_note" has one other text
     rows = [(" 2021-04-30", "May 3, 2021", None), ("Jun 1, 2021 ", "yes", None), (None, None, None)]

@@ -3,7 +3,7 @@
 import pytest
 
 from scour.functions import text as X
-from scour.operators import analyze, chartdata, checks, profile, stats
+from scour.operators import analyze, changes, chartdata, checks, profile, stats
 from scour.operators.quantiles import quantiles
 from scour.plans import jobs
 
@@ -60,6 +60,16 @@ def test_line_ranges_need_no_order_over_all_lines(spark):
     assert {tuple(r) for r in found.collect()} == {("f", 314, "-70, -1-2, 62-65, 127-128, 200, 1000-1299, 99999-100000"), ("g", 1, "5")}
 
 
+def test_values_that_stay_are_dropped_before_changes_are_listed(spark):
+    # made up for the test
+    texts = spark.createDataFrame([(1, "plain", "$5"), (2, " padded", None), (3, None, "7.0")], "n long, a string, b string")
+    found = changes.value_changes(changes.text_cells(texts, ["n"], ["b"]), ["n"])
+    steps = plan(found)
+    assert "Filter" in steps[steps.index("repaired"):]
+    assert sorted(tuple(r) for r in found.select("n", "operation", "old_value", "amount").collect()) == [
+        (1, "parse_currency", "$5", 5.0), (2, "trim_whitespace", " padded", None)]
+
+
 @pytest.mark.parametrize("text", ["", " ", "a", " a", "a\u00a0", "\u3000b c", "é", "é ", "\x01a", "\na\t", "a b", None])
 def test_columns_are_trimmed_like_any_text(spark, text):
     frame = spark.createDataFrame([(text,)], "x string")

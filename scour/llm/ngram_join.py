@@ -27,7 +27,7 @@ from pyspark.sql import Window as W
 from scour.llm.components import connected
 from scour.llm.shingles import mix, shingle_sets
 from scour.llm.storage import lookup, stored
-from scour.llm.tokens import ranges, slices
+from scour.llm.tokens import ranges, release_encoders, slices
 
 # Shingles of all documents of one block, 8 bytes each.
 BLOCK_SHINGLES = 2_000_000
@@ -101,6 +101,7 @@ def links_in_block(keys: np.ndarray, sets: list[np.ndarray], percent: int) -> tu
 
 
 def _sets_of(batch, a: int, b: int, size: int) -> list[np.ndarray]:
+    release_encoders()
     return shingle_sets([(t or "").encode() for t in batch.column("text").slice(a, b - a).to_pylist()], size)
 
 

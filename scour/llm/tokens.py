@@ -104,10 +104,16 @@ class TextEncoder:
 
 @lru_cache(maxsize=2)
 def encoder(path: str) -> TextEncoder:
-    """One encoder per tokenizer file and Python worker."""
+    """One encoder per tokenizer file and Python worker, which keeps it from task to task."""
     return TextEncoder(path)
 
 
+def release_encoders() -> None:
+    """Free the encoders of this Python worker. Spark gives idle workers to later steps, so a step
+    that needs much memory itself calls this before it starts."""
+    encoder.cache_clear()
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """Path of a tokenizer file in ``folder``, by default the one that the
     environment variable TOKENIZER_DIR names."""

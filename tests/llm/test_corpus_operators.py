@@ -9,11 +9,12 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
 from scour.llm import components, curriculum, feature_digest, grammar_codec, ngram_join, packing, queries
-from scour.llm.tokens import TextEncoder, tokenizer_file
+from scour.llm.tokens import TextEncoder, encoder, tokenizer_file
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, source string, key string, root string"
@@ -113,6 +114,12 @@ def test_cached_tokens_equal_direct_ones(name, rows):
             assert ids.tolist() == encoder.plain.encode(text, add_special_tokens=False).ids, repr(text)
 
 
+def test_shingle_sets_do_not_share_a_worker_with_an_encoder():
+    encoder(tokenizer_file("word_bpe_49k.json")).encode(["a text of the step before"])
+    ngram_join._sets_of(pa.RecordBatch.from_pydict({"text": ["one two three"]}), 0, 1, 2)
+    assert encoder.cache_info().currsize == 0
+
+
 def test_token_files_read_back_exactly(docs, rows):
     path = tokenizer_file("byte_bpe_50k.json")
     files = grammar_codec.write_token_files(docs, path, shard_ids=1500)

@@ -185,9 +185,11 @@ def _meetings(signed: DataFrame) -> DataFrame:
     met = signed.select("key", F.posexplode("signatures").alias("class", "s")).select(
         "key", "class", (F.col("s.enough") - F.size("s.hashes")).alias("spare"), F.explode("s.hashes").alias("hash")).select(
         "key", "class", "spare", short.alias("signature"))
-    counts = met.groupBy("signature").agg(F.count("*").alias("n")).where("n > 1")
-    # signatures of one row only come first, and those that are left follow from the rarest on
-    shared = met.join(counts, "signature").distinct()
+    # all signatures are dealt out once, since they take more room than the texts. Those of one set only
+    # come first, and those that are left follow from the rarest on
+    of_signature = W.partitionBy("signature")
+    shared = met.withColumns({"n": F.count("*").over(of_signature), "low": F.min("key").over(of_signature),
+                              "high": F.max("key").over(of_signature)}).where("low < high").drop("low", "high").distinct()
     of_set = W.partitionBy("key", "class")
     rarest = stored(shared.withColumns({"place": F.row_number().over(of_set.orderBy("n", "signature")), "shared": F.count("*").over(of_set)}).where(
         F.col("place") <= F.col("spare") + F.col("shared")).select("signature", "key"), "rarest_signatures")

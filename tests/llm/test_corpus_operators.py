@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import uuid
 import zlib
 
 import numpy as np
@@ -96,6 +97,22 @@ def test_near_copies_without_or_with_equal_ids(spark):
     assert sorted(kept, key=str) == [(7, "b"), (7, "c"), (9, ""), (9, ""), (None, "a")]
 
 
+def test_signatures_are_made_and_dealt_out_once(spark, tmp_path):
+    def sign(batches):
+        (tmp_path / uuid.uuid4().hex).touch()
+        for batch in batches:
+            keys = batch.column("id").to_pylist()
+            # neighbours 2k and 2k + 1 share a signature, and each set has one of its own
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(
+                [[{"hashes": [k // 2 << 16, k + 100 << 16], "enough": 2}] for k in keys],
+                pa.list_(pa.struct([("hashes", pa.list_(pa.int64())), ("enough", pa.int32())])))], names=["key", "signatures"])
+
+    signed = spark.range(0, 20, 1, 2).mapInArrow(sign, "key long, signatures array<struct<hashes:array<long>,enough:int>>")
+    pairs = ngram_join._meetings(signed.union(signed.where("key = 3")))
+    assert sorted(map(tuple, pairs.collect())) == [(k + 1, k) for k in range(0, 20, 2)]
+    assert len(list(tmp_path.iterdir())) == 4  # two partitions, and again for the repeated set
+
+
 def test_components_of_long_chains_and_stars(spark):
     edges = [(i, i + 1) for i in range(100, 160)] + [(7, i) for i in range(200, 260)] + [(5, 5), (300, 7), (160, 100)]
     found = {r.node: r.root for r in components.connected(spark.createDataFrame(edges, "a long, b long").repartition(5)).collect()}

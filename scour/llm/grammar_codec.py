@@ -26,7 +26,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from scour.llm.storage import stored
-from scour.llm.tokens import encoder, slices
+from scour.llm.tokens import encoder, ranges, slices
 
 END_ID = 0
 # Larger shards repeat more of their pairs; a shard's tables take some tens of bytes an id.
@@ -35,13 +35,13 @@ SHARDS = ("file_no int, ids_before long, doc_ids array<long>, counts array<long>
           "rules binary, lengths binary, symbols binary")
 
 
-def _frequent_pairs(seq: np.ndarray, least: int, salt: int) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs that occur ``least`` times or more, most frequent first, and for each
-    position the rank of the pair that starts there (or a large number). Pairs are
+def _frequent_pairs(pair: np.ndarray, least: int, salt: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Pairs that occur ``least`` times or more, most frequent first; for each element of
+    ``pair`` its rank among them (or a large number); and whether it was not counted. Pairs are
     counted in a hash table with one pair per slot; a pair that another one hides has
     its chance in the next pass, under another ``salt``."""
-    pair = seq[:-1].astype(np.uint64) << np.uint64(32) | seq[1:]
-    bits = len(seq).bit_length()
+    none = np.int32(len(pair))
+    bits = len(pair).bit_length()
     slot = (pair * np.uint64(0x9E3779B97F4A7C15 + 2 * salt) >> np.uint64(64 - bits)).astype(np.int32)
     table = np.zeros(1 << bits, np.uint64)
     table[slot] = pair
@@ -49,16 +49,13 @@ def _frequent_pairs(seq: np.ndarray, least: int, salt: int) -> tuple[np.ndarray,
     counts = np.bincount(slot[held], minlength=len(table))
     often = np.flatnonzero(counts >= least)
     if not len(often):  # a frequent pair may still be hidden
-        kinds, each, counts = np.unique(pair, return_inverse=True, return_counts=True)
+        table, slot, counts = np.unique(pair, return_inverse=True, return_counts=True)
+        held = np.ones(len(pair), bool)
         often = np.flatnonzero(counts >= least)
-        often = often[np.argsort(-counts[often], kind="stable")]
-        rank_of = np.full(len(kinds), len(seq), np.int32)
-        rank_of[often] = np.arange(len(often))
-        return kinds[often], rank_of[each]
     often = often[np.argsort(-counts[often], kind="stable")]
-    rank_of = np.full(len(table), len(seq), np.int32)
+    rank_of = np.full(len(table), none, np.int32)
     rank_of[often] = np.arange(len(often))
-    return table[often], np.where(held, rank_of[slot], np.int32(len(seq)))
+    return table[often], np.where(held, rank_of[slot], none), ~held
 
 
 def compress(ids: np.ndarray, least: int = 12) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
@@ -67,13 +64,19 @@ def compress(ids: np.ndarray, least: int = 12) -> tuple[int, np.ndarray, np.ndar
     seq = ids.astype(np.uint32)
     first = int(seq.max(initial=0)) + 1
     rules, size = np.empty((0, 2), np.uint32), np.ones(first, np.int64)
+    # Where a frequent pair may start. A pair gets rarer from pass to pass, so once it is too rare
+    # only pairs with a new symbol are counted in its place.
+    places = np.arange(len(seq) - 1)
     for salt in itertools.count():
-        if len(seq) < 2:
+        if not len(places):
             break
-        pairs, rank = _frequent_pairs(seq, least, salt)
+        pairs, ranks, hidden = _frequent_pairs(seq[places].astype(np.uint64) << np.uint64(32) | seq[places + 1], least, salt)
         if not len(pairs):
             break
         # a pair gives way to a better one that overlaps it; of a run of equal ones every second is taken
+        rank = np.full(len(seq) - 1, len(seq), np.int32)
+        often = ranks < len(places)
+        rank[places[often]] = ranks[often]
         take = rank < len(seq)
         take[1:] &= rank[1:] <= rank[:-1]
         take[:-1] &= rank[:-1] <= rank[1:]
@@ -83,8 +86,13 @@ def compress(ids: np.ndarray, least: int = 12) -> tuple[int, np.ndarray, np.ndar
         used, number = np.unique(rank[at], return_inverse=True)
         new = np.stack([pairs[used] >> np.uint64(32), pairs[used] & np.uint64(0xFFFFFFFF)], axis=1).astype(np.uint32)
         seq[at] = (first + len(rules) + number).astype(np.uint32)
-        seq = np.delete(seq, at + 1)
         rules, size = np.concatenate([rules, new]), np.concatenate([size, size[new].sum(axis=1)])
+        again, keep = np.zeros(len(seq), bool), np.ones(len(seq), bool)
+        again[places[often | hidden]] = True
+        again[at] = again[np.maximum(at - 1, 0)] = True
+        keep[at + 1] = False
+        seq = seq[keep]
+        places = np.flatnonzero(again[keep][:-1])
     return first, rules, size[first:], seq
 
 
@@ -100,6 +108,16 @@ def expand(symbols: np.ndarray, first: int, rules: np.ndarray) -> np.ndarray:
     return symbols
 
 
+def read_all(shard: dict) -> np.ndarray:
+    """All ids of a shard. Each rule is expanded once and copied to where its symbol stands."""
+    first = shard["first_rule"]
+    rules, lengths, symbols = (np.frombuffer(shard[c], "<u4") for c in ("rules", "lengths", "symbols"))
+    known = np.concatenate([np.arange(first, dtype=np.uint32), expand(np.arange(first, first + len(lengths), dtype=np.uint32),
+                                                                      first, rules.reshape(-1, 2))])
+    sizes = np.concatenate([np.ones(first, np.int64), lengths])
+    return known[ranges((np.cumsum(sizes) - sizes)[symbols], sizes[symbols])]
+
+
 def read_ids(shard: dict, start: int, count: int) -> np.ndarray:
     """``count`` ids of a shard from position ``start``, expanding only symbols that
     reach into that range."""
@@ -163,8 +181,7 @@ def read_token_files(files: DataFrame) -> DataFrame:
     def decode(batches):
         for batch in batches:
             for s in batch.to_pylist():
-                ids = expand(np.frombuffer(s["symbols"], "<u4"), s["first_rule"],
-                             np.frombuffer(s["rules"], "<u4").reshape(-1, 2)).astype("<u4")
+                ids = read_all(s).astype("<u4")
                 counts = np.array(s["counts"])
                 starts = np.cumsum(counts) - counts
                 yield pa.RecordBatch.from_arrays([

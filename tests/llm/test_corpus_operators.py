@@ -155,6 +155,7 @@ def test_any_range_of_a_shard_can_be_read(size, kinds):
     first, rules, lengths, symbols = grammar_codec.compress(ids)
     assert (grammar_codec.expand(symbols, first, rules) == ids).all()
     shard = {"first_rule": first, "rules": rules.tobytes(), "lengths": lengths.astype("<u4").tobytes(), "symbols": symbols.tobytes()}
+    assert (grammar_codec.read_all(shard) == ids).all()
     for start in range(0, size, max(1, size // 20)):
         assert (grammar_codec.read_ids(shard, start, 7) == ids[start:start + 7]).all()
 
@@ -166,6 +167,13 @@ def test_no_frequent_pair_is_left(ids):
     assert (grammar_codec.expand(symbols, first, rules) == ids).all()
 
 
+def test_later_passes_count_only_pairs_that_may_be_frequent(monkeypatch):
+    counted, count = [], grammar_codec._frequent_pairs
+    monkeypatch.setattr(grammar_codec, "_frequent_pairs", lambda seq, *args: counted.append(len(seq)) or count(seq, *args))
+    grammar_codec.compress((np.random.default_rng(5).zipf(1.3, 50_000) % 3000).astype(np.uint32))
+    assert len(counted) > 3 and sum(counted) < 2 * 50_000
+
+
 def test_packing_places_every_piece_once_within_capacity(docs, rows):
     path = tokenizer_file("word_bpe_49k.json")
     pieces = packing.stored(packing.token_pieces(docs, path, 256), "test_pieces")
